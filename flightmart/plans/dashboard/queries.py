@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.operators.profiling import row_counts
 from flightmart.operators.sizing import reusable
 from flightmart.plans.audited.flights import distinct_flights
 from flightmart.plans.dashboard import bookings, overview, revenue, routes
+from flightmart.plans.dashboard.run import build_dashboard
 from flightmart.plans.layered.gold import fact_bookings
 from flightmart.plans.layered.kpis import avg_duration
 from flightmart.plans.layered.queries import (
+    gold_build,
     gold_dim_flight,
     gold_fact_bookings,
     silver_bookings,
@@ -15,13 +18,23 @@ from flightmart.plans.layered.queries import (
     silver_payments,
 )
 from flightmart.schemas import ROUTE, ROW_ID
-from flightmart.sources.scratch import output_folder
-from flightmart.sources.tables import read_delivered
+from flightmart.sources.scratch import materialize, output_folder
+from flightmart.sources.storage import join_path
+from flightmart.sources.tables import read_delivered, write_tables
+
+
+def dashboard_build(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write silver, gold and then every dashboard table, and count the rows of the last."""
+    root = output_folder(spark, "dashboard", output_root)
+    gold_build(spark, data_dir, root)
+    return row_counts(build_dashboard(spark, join_path(root, "gold"), join_path(root, "dashboard")))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI cards: total bookings, revenue, mean flight duration and cancellation rate."""
-    return overview.executive_cards(*_flights_bookings_payments(spark, data_dir))
+    return overview.executive_cards(
+        gold_dim_flight(spark, data_dir), silver_bookings(spark, data_dir), silver_payments(spark, data_dir)
+    )
 
 
 def duration_by_airline_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +49,9 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airlines side by side: market share, mean duration, cancellation rate and revenue."""
-    flights, *bookings_and_payments = _flights_bookings_payments(spark, data_dir)
-    flights = reusable(flights)
-    return overview.airline_comparison(flights, revenue.flight_sales(flights, *bookings_and_payments))
+    flights = reusable(gold_dim_flight(spark, data_dir))
+    sales = revenue.flight_sales(_paid_bookings(spark, data_dir), flights)
+    return overview.airline_comparison(flights, sales)
 
 
 def airline_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +66,10 @@ def route_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_matrix(spark: SparkSession, data_dir: str, matrix_dir: str | None = None) -> DataFrame:
     """Write the source by destination matrices of bookings and revenue, and return their cells."""
-    return routes.publish_matrix(_route_totals(spark, data_dir), output_folder(spark, "matrix", matrix_dir))
+    totals = materialize(_route_totals(spark, data_dir))
+    destinations = routes.destinations_of(totals)
+    write_tables(spark, routes.wide_matrices(totals, destinations), output_folder(spark, "matrix", matrix_dir))
+    return routes.matrix_cells(totals, destinations)
 
 
 def approx_route_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,15 +99,15 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.reconcile(payments, silver_bookings(spark, data_dir), gold_dim_flight(spark, data_dir))
 
 
-def _flights_bookings_payments(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [table(spark, data_dir) for table in (gold_dim_flight, silver_bookings, silver_payments)]
+def _paid_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.with_revenue(silver_bookings(spark, data_dir), silver_payments(spark, data_dir))
 
 
 def _route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routes.route_totals(revenue.flight_sales(*_flights_bookings_payments(spark, data_dir)))
+    sales = revenue.flight_sales(_paid_bookings(spark, data_dir), gold_dim_flight(spark, data_dir))
+    return routes.route_totals(sales)
 
 
 def _facts_with_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    flights, clean_bookings, payments = _flights_bookings_payments(spark, data_dir)
-    paid = revenue.with_revenue(clean_bookings, payments)
-    return fact_bookings(reusable(paid.select(ROW_ID, "flight_id", "passenger_id", "status", "revenue")), flights)
+    paid = _paid_bookings(spark, data_dir).select(ROW_ID, "flight_id", "passenger_id", "status", "revenue")
+    return fact_bookings(reusable(paid), gold_dim_flight(spark, data_dir))

@@ -20,9 +20,9 @@ def with_revenue(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     return bookings.join(paid, "booking_id", "left")
 
 
-def flight_sales(flights: DataFrame, bookings: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each booked flight with its booking tallies and ``total_revenue``."""
-    return tally_by_flight(with_revenue(bookings, payments), flights, total_revenue=total("revenue"))
+def flight_sales(paid_bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    """Each booked flight with its booking tallies and ``total_revenue``, given bookings ``with_revenue``."""
+    return tally_by_flight(paid_bookings, flights, total_revenue=total("revenue"))
 
 
 def reconcile(raw_payments: DataFrame, bookings: DataFrame, flights: DataFrame) -> DataFrame:

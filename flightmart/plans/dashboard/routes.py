@@ -13,8 +13,7 @@ from flightmart.operators.ordering import with_ranks
 from flightmart.operators.sizing import reusable
 from flightmart.operators.sketches import distinct_sketch
 from flightmart.schemas import ROUTE
-from flightmart.sources.scratch import materialize
-from flightmart.sources.tables import Tables, write_tables
+from flightmart.sources.tables import Tables
 
 MEASURES = ("total_bookings", "total_revenue")
 
@@ -33,29 +32,27 @@ def rank_routes(totals: DataFrame) -> DataFrame:
     return with_ranks(totals, ROUTE, measures)
 
 
-def publish_matrix(totals: DataFrame, folder: str) -> DataFrame:
-    """Write each measure as a source by destination table, and return all cells, the empty ones as zero.
+def destinations_of(totals: DataFrame) -> list[str]:
+    """The columns of the route matrix, in order.
 
-    A wide table needs its columns in advance. Spark finds them and refuses more than
-    ``spark.sql.pivotMaxValues``, which also bounds the cells per source.
+    Spark finds them as it does for any pivot and refuses more than ``spark.sql.pivotMaxValues``. That
+    bounds both this list and the cells per source.
     """
-    totals = materialize(totals)
-    destinations = totals.groupBy("source").pivot("destination").count().columns[1:]
-    cells = (
-        totals.select("source")
-        .distinct()
-        .withColumn("destination", F.explode(F.lit(destinations).cast("array<string>")))
-        .join(totals, list(ROUTE), "left")
-        .fillna(0)
-    )
-    write_tables(totals.sparkSession, wide_tables(cells, destinations), folder)
-    return cells
+    return totals.groupBy("source").pivot("destination").count().columns[1:]
+
+
+def wide_matrices(totals: DataFrame, destinations: list[str]) -> Tables:
+    """Per measure, a table with one row per source and one column per destination; empty cells are zero."""
+    by_destination = totals.groupBy("source").pivot("destination", destinations)
+    names = _column_names(destinations)
+    return {f"route_matrix_{name}": by_destination.sum(name).toDF(*names).fillna(0) for name in MEASURES}
 
 
-def wide_tables(cells: DataFrame, destinations: Sequence[str]) -> Tables:
-    """Per measure, one row per source and one column per destination."""
-    by_destination = cells.groupBy("source").pivot("destination", list(destinations))
-    return {name: by_destination.sum(name).toDF(*_column_names(destinations)) for name in MEASURES}
+def matrix_cells(totals: DataFrame, destinations: list[str]) -> DataFrame:
+    """The same matrices in long form: one row per cell, with both measures."""
+    matrix_row = F.explode(F.lit(destinations).cast("array<string>"))
+    cells = totals.select("source").distinct().withColumn("destination", matrix_row)
+    return cells.join(totals, list(ROUTE), "left").fillna(0)
 
 
 def _column_names(destinations: Sequence[str]) -> list[str]:

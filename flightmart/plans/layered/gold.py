@@ -7,11 +7,12 @@ from flightmart.operators.joins import lookup, stack
 from flightmart.operators.sizing import reusable
 from flightmart.plans.layered import kpis
 from flightmart.schemas import ROUTE
-from flightmart.sources.tables import Tables, read_layer, write_tables
+from flightmart.sources.tables import Tables, read_layer, table_path, write_tables
 from flightmart.sources.workbooks import EXTRA_COLUMNS
 
 LONG_HAUL_HOURS = 4.0
 
+STAR_TABLES = ("dim_flight", "dim_passenger", "fact_bookings", "fact_payments")
 FLIGHT_ATTRIBUTES = ("airline", "source", "destination", "calculated_duration_hours")
 
 
@@ -72,6 +73,11 @@ def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str, redact: bool
     return star | write_tables(spark, kpi_tables(star), gold_dir)
 
 
+def read_star(spark: SparkSession, gold_dir: str) -> Tables:
+    """The stored dimensions and facts."""
+    return {name: spark.read.parquet(table_path(gold_dir, name)) for name in STAR_TABLES}
+
+
 def kpi_overview(gold: Tables) -> DataFrame:
     """The rows of all KPI tables in one: ``kpi``, up to two grouping values, and ``value``."""
     rows = {}

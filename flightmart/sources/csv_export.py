@@ -3,6 +3,8 @@
 Quotes are doubled as in RFC 4180, padding is kept, and null (no text) differs from empty text (``""``).
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,4 +23,6 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back, line breaks within values included."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    # With the default null marker, the empty string, the reader would take "" for null as well.
+    unused_marker = uuid.uuid4().hex
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, nullValue=unused_marker).csv(path)
