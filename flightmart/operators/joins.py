@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.sizing import fits_broadcast, has_small_inputs
@@ -22,40 +22,30 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = (ROW_ID,),
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension that has one row per key; a null key never matches.
 
-    If the dimension's size checks out, Spark broadcasts it and the facts stay where they are. Otherwise
-    the hot keys are salted. ``how`` is left, inner, left_semi or left_anti. ``spread_by`` names fact
-    columns that vary among the rows of a key.
+    If the dimension's size checks out, Spark broadcasts it and the facts stay where they are. Otherwise the
+    hot keys are salted. ``how`` is left, inner, left_semi or left_anti. ``spread_by`` names fact columns that
+    vary among the rows of a key. Finding the hot keys reads the facts' keys once more; where the facts are
+    costly to compute, ``keys_like`` can name a table with much the same keys, such as their raw input.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if has_small_inputs(facts) or fits_broadcast(dimension):
         joined = facts.join(dimension, keys, how)
     else:
-        joined = salted_join(facts, dimension, keys, how, spread_by)
+        hot = hot_keys(facts if keys_like is None else keys_like, keys)
+        joined = salted_join(facts, dimension, keys, how, spread_by, hot)
     return joined.select(*facts.columns, *[name for name in joined.columns if name not in facts.columns])
 
 
-def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    spread_by: Sequence[str],
-    min_rows_per_slice: int = MIN_ROWS_PER_SLICE,
-) -> DataFrame:
-    """Cut each hot key's facts into slices and give every slice its own copy of the dimension row.
-
-    Adaptive execution cannot be relied on here: it splits a skewed join only if both sides come straight
-    from a shuffle, and a dimension that was just deduplicated by its key does not. Hot keys are found by
-    counting key hashes, so a hot null is spread too. The salt is a hash, so a retried task repeats it.
-    """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
+def hot_keys(table: DataFrame, keys: Sequence[str], min_rows_per_slice: int = MIN_ROWS_PER_SLICE) -> DataFrame:
+    """The hashes of the heaviest keys, null included, and into how many slices to cut each."""
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = F.least(F.ceil(F.col("count") / min_rows_per_slice), F.lit(partitions * SLICES_PER_PARTITION))
-    hot_keys = F.broadcast(
-        facts.groupBy(key_hash.alias("_hot_key"))
+    return (
+        table.groupBy(F.xxhash64(*keys).alias("_hot_key"))
         .count()
         .where(F.col("count") > min_rows_per_slice)
         .orderBy(F.desc("count"), "_hot_key")
@@ -63,13 +53,24 @@ def salted_join(
         .select("_hot_key", slices.cast("int").alias("_slices"))
     )
 
-    def salted(side: DataFrame, salt) -> DataFrame:
-        sliced = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
+
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str], hot: DataFrame
+) -> DataFrame:
+    """Cut the facts of each of the ``hot_keys`` into slices and give every slice a copy of the dimension row.
+
+    Adaptive execution cannot be relied on here: it splits a skewed join only if both sides come straight from
+    a shuffle, and a dimension that was just deduplicated by its key does not. The salt is a hash rather than
+    a random number, so a retried task sends each row to the same place.
+    """
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sliced = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
         return sliced.select(*side.columns, salt.alias("_salt"))
 
-    slice_count = F.coalesce("_slices", F.lit(1))
-    salted_facts = salted(facts, F.pmod(F.hash(*spread_by), slice_count))
-    salted_dimension = salted(dimension, F.explode(F.sequence(F.lit(0), slice_count - 1)))
+    slices = F.coalesce("_slices", F.lit(1))
+    salted_facts = salted(facts, F.pmod(F.hash(*spread_by), slices))
+    salted_dimension = salted(dimension, F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -3,7 +3,8 @@
 A window over a key sends all of the key's rows to one task. Here the order is cut into blocks, and the
 blocks are gathered into regions. Rows are ordered within their block, block totals within their region,
 and region totals within the group; the three partial sums add up to the running total. With the block
-functions below, no window holds more than about four million rows, whatever the data.
+functions below, a window's size is bounded whatever the data: by 2^22 rows for doubles and for whole numbers
+that span up to 2^60.
 """
 
 import sys
@@ -20,13 +21,13 @@ from flightmart.sources.scratch import materialize
 BEFORE = "weight_before"
 GROUP_TOTAL = "group_weight"
 
-VALUES_PER_BLOCK = 2**22
-BLOCKS_PER_REGION = 2**21
+INTEGERS_PER_BLOCK = 2**16
+BLOCKS_PER_REGION = 2**22
 
 
 def integer_block(position: Column) -> Column:
     """Blocks of consecutive whole numbers."""
-    return F.floor(position / VALUES_PER_BLOCK)
+    return F.floor(position / INTEGERS_PER_BLOCK)
 
 
 def double_block(value: Column) -> Column:

@@ -47,7 +47,7 @@ def copy_findings(raw_flights: DataFrame, kept: DataFrame) -> DataFrame:
     return _entries(dropped_rows(raw_flights, kept), "flights", EXACT_COPY)
 
 
-def flight_findings(identified: DataFrame) -> DataFrame:
+def kept_flight_findings(identified: DataFrame) -> DataFrame:
     """An entry per new id, missing airline and shifted arrival, from one pass over the kept flights."""
 
     def finding(applies: Column, key: str, issue: str, detail: Column | str = "") -> Column:
@@ -91,15 +91,23 @@ def national_id_findings(canonical: DataFrame) -> DataFrame:
     return _entries(invalid, "passengers", INVALID_NATIONAL_ID, _detail("len=%s", length.cast("string")))
 
 
+def flight_findings(raw_flights: DataFrame, identified: DataFrame) -> DataFrame:
+    """All entries about flights."""
+    return copy_findings(raw_flights, identified).unionByName(kept_flight_findings(identified))
+
+
+def passenger_findings(canonical: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """All entries about passengers."""
+    return national_id_findings(canonical).unionByName(conflict_findings(conflicts))
+
+
 def anomaly_log(raw: Tables, flights: DataFrame, canonical: DataFrame, conflicts: DataFrame) -> DataFrame:
     """All entries, given the raw tables, the identified flights, and both parts of the passengers."""
     return union_all(
         [
-            copy_findings(raw["flights"], flights),
-            flight_findings(flights),
+            flight_findings(raw["flights"], flights),
             status_findings(raw["bookings"]),
             amount_findings(raw["payments"]),
-            conflict_findings(conflicts),
-            national_id_findings(canonical),
+            passenger_findings(canonical, conflicts),
         ]
     )

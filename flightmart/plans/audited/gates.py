@@ -1,5 +1,6 @@
 """The two checks that block publication: flight ids are unique, and no duration is negative."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from flightmart.operators.joins import stack
 from flightmart.operators.profiling import duplicate_keys
 from flightmart.plans.audited.flights import identified_flights, reported_hours
 
+log = logging.getLogger(__name__)
+
 UNIQUE_FLIGHT_ID = "unique_flight_id"
 NON_NEGATIVE_DURATION = "non_negative_duration"
 
@@ -40,6 +43,17 @@ def count_violations(clean_flights: DataFrame) -> dict[str, int]:
 
 def enforce(violations: Mapping[str, int]) -> None:
     """Stop the calling job if any check has violations, naming each such check."""
-    failed = [f"{check} ({count} violations)" for check, count in violations.items() if count]
-    if failed:
-        raise QualityGateError(f"The cleaned flights fail {' and '.join(failed)}")
+    if any(violations.values()):
+        raise QualityGateError(_failure(violations))
+
+
+def report(violations: Mapping[str, int]) -> bool:
+    """Log a failure instead of stopping on it, and say whether all checks passed."""
+    if failed := any(violations.values()):
+        log.error("%s", _failure(violations))
+    return not failed
+
+
+def _failure(violations: Mapping[str, int]) -> str:
+    checks = " and ".join(f"{check} ({count} violations)" for check, count in violations.items() if count)
+    return f"The cleaned flights fail {checks} and must not be published"

@@ -4,19 +4,16 @@ Jobs that write take an optional output root, and otherwise use a new folder on
 hash personal data need the masking salt; see ``flightmart.settings``.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.concurrency import together
 from flightmart.operators.ordering import preview
 from flightmart.operators.sizing import reusable
 from flightmart.plans.audited import anomalies, flights, gates, kpis, records, reviews, run
 from flightmart.schemas import ROUTE, ROW_ID
 from flightmart.settings import mask_salt
 from flightmart.sources.scratch import materialize, output_folder
-from flightmart.sources.tables import read_delivered, read_layer, read_sheets
-
-log = logging.getLogger(__name__)
+from flightmart.sources.tables import Tables, read_delivered, read_layer, read_sheets, write_tables
 
 
 def audited_run(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -30,42 +27,60 @@ def audited_run_from_workbooks(spark: SparkSession, data_dir: str, output_root:
     return run.run_audit_on_workbooks(workbooks, output_folder(spark, "audit", output_root)).manifest()
 
 
-def workbook_ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the complete workbooks into typed tables and return the flights."""
-    return run.accept_workbooks(read_delivered(spark, data_dir, "workbooks"))["flights"].drop(ROW_ID)
+def workbook_ingest_typed(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store the complete workbooks as four typed tables, report the other files, and return the flights."""
+    folder = output_folder(spark, "typed", output_root)
+    accepted = run.accept_workbooks(read_delivered(spark, data_dir, "workbooks"), folder)
+    return write_tables(spark, accepted, folder)["flights"].drop(ROW_ID)
 
 
-def audited_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights fact: copies dropped, shared ids split, arrivals repaired and outliers flagged."""
-    return flights.fact_flights(flights.audit_flights(read_delivered(spark, data_dir, "flights")))
+def audited_flights(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The flights fact, checked and logged: copies dropped, ids split, arrivals repaired, outliers flagged."""
+    raw = read_delivered(spark, data_dir, "flights")
+    audited = materialize(flights.audit_flights(raw))
+    together(
+        spark,
+        lambda: gates.report(gates.count_violations(audited)),
+        lambda: _export(spark, {"flight_anomalies": anomalies.flight_findings(raw, audited)}, output_root),
+    )
+    return flights.fact_flights(audited)
 
 
-def audited_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every booking, with missing statuses flagged, the passport hashed and no emergency contact."""
-    return records.dim_bookings(read_delivered(spark, data_dir, "bookings"), mask_salt(spark))
+def audited_bookings(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Every booking, with missing statuses flagged and logged, a hashed passport and no emergency contact."""
+    raw, salt = read_delivered(spark, data_dir, "bookings"), mask_salt(spark)
+    _export(spark, {"booking_anomalies": anomalies.status_findings(raw)}, output_root)
+    return records.dim_bookings(raw, salt)
 
 
-def audited_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment, with the amounts flagged that cannot count as revenue."""
-    return records.fact_payments(read_delivered(spark, data_dir, "payments"))
+def audited_payments(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Every payment, with the amounts that cannot count as revenue flagged and logged."""
+    raw = read_delivered(spark, data_dir, "payments")
+    _export(spark, {"payment_anomalies": anomalies.amount_findings(raw)}, output_root)
+    return records.fact_payments(raw)
 
 
-def audited_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per passenger id, with the national id checked and hashed, and email and phone masked."""
-    canonical = records.canonical_passengers(read_delivered(spark, data_dir, "passengers"))
-    return records.dim_passengers(canonical, mask_salt(spark))
+def audited_passengers(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """One masked row per passenger id; later rows are set aside, and they and bad national ids are logged."""
+    raw, salt = read_delivered(spark, data_dir, "passengers"), mask_salt(spark)
+    canonical, conflicts = reusable(records.canonical_passengers(raw)), reusable(records.passenger_conflicts(raw))
+    findings = anomalies.passenger_findings(canonical, conflicts)
+    _export(spark, {"passenger_anomalies": findings, run.CONFLICTS_TABLE: conflicts}, output_root)
+    return records.dim_passengers(canonical, salt)
 
 
 def passenger_conflicts_export(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Export the passenger rows that lost an id conflict, unmasked, and return them."""
     conflicts = reusable(records.passenger_conflicts(read_delivered(spark, data_dir, "passengers")))
-    return run.export_for_governance(conflicts, output_folder(spark, "audit", output_root), run.CONFLICTS_TABLE)
+    _export(spark, {run.CONFLICTS_TABLE: conflicts}, output_root)
+    return conflicts
 
 
 def anomaly_log(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Export the log of every cleaning decision in the four tables, and return it."""
     entries = materialize(_log_entries(spark, data_dir))
-    return run.export_for_governance(entries, output_folder(spark, "audit", output_root), run.LOG_TABLE)
+    _export(spark, {run.LOG_TABLE: entries}, output_root)
+    return entries
 
 
 def flight_quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,15 +170,19 @@ def kpi_booking_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_revenue_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, mean amount and valid transactions per payment method."""
-    return kpis.revenue_by_method(audited_payments(spark, data_dir))
+    return kpis.revenue_by_method(records.fact_payments(read_delivered(spark, data_dir, "payments")))
 
 
 def kpi_load_by_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean flight with its number of bookings."""
-    clean = reusable(audited_flights(spark, data_dir))
+    clean = reusable(flights.fact_flights(flights.audit_flights(read_delivered(spark, data_dir, "flights"))))
     return kpis.load_by_flight(clean, read_delivered(spark, data_dir, "bookings"))
 
 
+def _export(spark: SparkSession, tables: Tables, output_root: str | None) -> None:
+    run.export_for_governance(spark, tables, output_folder(spark, "audit", output_root))
+
+
 def _distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.distinct_flights(read_delivered(spark, data_dir, "flights"))
 

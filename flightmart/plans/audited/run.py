@@ -5,16 +5,16 @@
     <output root>/cleaned_dataset/<table>.parquet   masked tables for analysts
     <output root>/kpi_summary/<table>.parquet       KPIs to check the dashboard against
     <output root>/anomaly_logs/<table>/             CSV for data governance; holds personal data
+    <output root>/rejected_workbooks.parquet        files that were left out, when run on workbooks
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.concurrency import for_each, together
-from flightmart.errors import MissingInputError, QualityGateError
+from flightmart.errors import MissingInputError
 from flightmart.functions.numbers import total
 from flightmart.functions.privacy import mask_email_ends
 from flightmart.operators.joins import side_by_side, stack
@@ -24,16 +24,15 @@ from flightmart.plans.audited.flights import audit_flights, fact_flights
 from flightmart.plans.quality.profile import log_profile, log_shapes
 from flightmart.schemas import SHEETS
 from flightmart.settings import mask_salt
-from flightmart.sources import workbooks as workbook_source
 from flightmart.sources.csv_export import write_csv
 from flightmart.sources.scratch import materialize
 from flightmart.sources.storage import join_path
-from flightmart.sources.tables import Tables, write_tables
-
-log = logging.getLogger(__name__)
+from flightmart.sources.tables import Tables, write_table, write_tables
+from flightmart.sources.workbooks import decode, delivery_problems, log_problems, typed_tables
 
 CLEANED_DATASET, KPI_SUMMARY, ANOMALY_LOGS = "cleaned_dataset", "kpi_summary", "anomaly_logs"
 LOG_TABLE, CONFLICTS_TABLE = "anomaly_log", "passenger_id_conflicts"
+REJECTIONS_TABLE = "rejected_workbooks"
 
 CHECK_METRICS = {
     gates.UNIQUE_FLIGHT_ID: "repeated_flight_ids",
@@ -113,12 +112,8 @@ def run_audit(raw: Tables, output_root: str, redact: bool = False) -> AuditRun:
             CONFLICTS_TABLE: records.mask_passengers(conflicts, salt) if redact else conflicts,
         },
     }
-    try:
-        gates.enforce(violations)
-    except QualityGateError as failure:
-        log.error("%s; nothing is published", failure)
-        return AuditRun(raw, bundles, violations, published=False)
-    return AuditRun(raw, _publish(spark, bundles, output_root), violations, published=True)
+    passed = gates.report(violations)
+    return AuditRun(raw, _publish(spark, bundles, output_root) if passed else bundles, violations, passed)
 
 
 def kpi_summary(cleaned: Tables, anomaly_log: DataFrame) -> Tables:
@@ -135,27 +130,26 @@ def kpi_summary(cleaned: Tables, anomaly_log: DataFrame) -> Tables:
     }
 
 
-def export_for_governance(table: DataFrame, output_root: str, name: str) -> DataFrame:
-    """Replace a CSV export in the governance folder, apart from the analytics outputs."""
-    write_csv(table, join_path(output_root, ANOMALY_LOGS, name))
-    return table
+def export_for_governance(spark: SparkSession, tables: Tables, output_root: str) -> Tables:
+    """Replace CSV exports in the governance folder, apart from the analytics outputs."""
+    for_each(spark, tables, lambda name: write_csv(tables[name], join_path(output_root, ANOMALY_LOGS, name)))
+    return tables
 
 
 def _publish(spark: SparkSession, bundles: dict[str, Tables], output_root: str) -> dict[str, Tables]:
     def write(bundle: str) -> Tables:
-        tables = bundles[bundle]
         if bundle == ANOMALY_LOGS:
-            return for_each(spark, tables, lambda name: export_for_governance(tables[name], output_root, name))
-        return write_tables(spark, tables, join_path(output_root, bundle))
+            return export_for_governance(spark, bundles[bundle], output_root)
+        return write_tables(spark, bundles[bundle], join_path(output_root, bundle))
 
     return for_each(spark, bundles, write)
 
 
-def accept_workbooks(workbooks: DataFrame) -> Tables:
-    """The four typed tables of the complete workbooks. All other files are rejected and reported."""
-    decoded = materialize(workbook_source.decode(workbooks), partition_by=["sheet"])
-    workbook_source.log_problems(workbook_source.delivery_problems(decoded))
-    tables = workbook_source.typed_tables(decoded)
+def accept_workbooks(workbooks: DataFrame, report_dir: str) -> Tables:
+    """The four typed tables of the complete workbooks. Why each other file is rejected goes to a report."""
+    decoded = materialize(decode(workbooks), partition_by=["sheet"])
+    log_problems(write_table(delivery_problems(decoded), report_dir, REJECTIONS_TABLE))
+    tables = typed_tables(decoded)
     log_shapes(tables, "Accepted")
     return tables
 
@@ -164,4 +158,4 @@ def run_audit_on_workbooks(workbooks: DataFrame, output_root: str, redact: bool
     """Audit all complete workbooks as one data set, in delivery order."""
     # Without a salt the run cannot finish, so fail before decoding anything.
     mask_salt(workbooks.sparkSession)
-    return run_audit(accept_workbooks(workbooks), output_root, redact)
+    return run_audit(accept_workbooks(workbooks, output_root), output_root, redact)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.numbers import total
+from flightmart.operators.cube import cube_with_distinct_count
 from flightmart.operators.joins import lookup
 from flightmart.operators.missing import with_all
 from flightmart.plans.layered.gold import is_long_haul
@@ -16,23 +16,13 @@ SLICERS = ("airline", "source", "destination", "status")
 def slicer_cube(facts: DataFrame) -> DataFrame:
     """Bookings, distinct passengers and revenue for every combination of the slicers.
 
-    ``facts`` are booking facts with ``revenue``. ``rolled_up`` has a bit per slicer that is left out, the
-    first slicer's being the highest. Adding up per passenger first shrinks what the cube copies 16 times,
-    and the distinct count shuffles by passenger, so even the grand total is spread over all tasks.
+    ``facts`` are booking facts with ``revenue``. ``rolled_up`` says which slicers a row leaves out: it adds 8
+    for the airline, 4 for the source, 2 for the destination and 1 for the status.
     """
-    per_passenger = facts.groupBy(*SLICERS, "passenger_id").agg(
-        F.count("*").alias("bookings"), F.sum("revenue").alias("revenue")
-    )
-    return (
-        per_passenger.cube(*SLICERS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("bookings").alias("total_bookings"),
-            F.count_distinct("passenger_id").alias("passenger_count"),
-            total("revenue").alias("total_revenue"),
-        )
-        .select("rolled_up", *SLICERS, "total_bookings", "passenger_count", "total_revenue")
-    )
+    sums = {"total_bookings": F.lit(1), "total_revenue": F.col("revenue")}
+    cube = cube_with_distinct_count(facts, SLICERS, "passenger_id", sums)
+    passengers = F.col("distinct_count").alias("passenger_count")
+    return cube.select("rolled_up", *SLICERS, "total_bookings", passengers, "total_revenue")
 
 
 def activity_per_passenger(passengers: DataFrame, facts: DataFrame) -> DataFrame:

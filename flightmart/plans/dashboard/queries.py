@@ -17,7 +17,7 @@ from flightmart.plans.layered.queries import (
     silver_passengers,
     silver_payments,
 )
-from flightmart.schemas import ROUTE, ROW_ID
+from flightmart.schemas import ROUTE
 from flightmart.sources.scratch import materialize, output_folder
 from flightmart.sources.storage import join_path
 from flightmart.sources.tables import read_delivered, write_tables
@@ -109,5 +109,5 @@ def _route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts_with_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    paid = _paid_bookings(spark, data_dir).select(ROW_ID, "flight_id", "passenger_id", "status", "revenue")
-    return fact_bookings(reusable(paid), gold_dim_flight(spark, data_dir))
+    raw = read_delivered(spark, data_dir, "bookings")
+    return fact_bookings(_paid_bookings(spark, data_dir), gold_dim_flight(spark, data_dir), raw)

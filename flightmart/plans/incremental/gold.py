@@ -27,7 +27,7 @@ class BookingMart:
 
     def add_bookings(self, delivery: DataFrame) -> None:
         """Store raw bookings as facts, with whatever is known of their flights so far."""
-        facts = fact_bookings(clean_bookings(delivery), self.dim_flight.read())
+        facts = fact_bookings(clean_bookings(delivery), self.dim_flight.read(), delivery)
         merge_first(self.fact_bookings, facts, "booking_id")
 
     def add_flights(self, delivery: DataFrame) -> None:
@@ -39,8 +39,7 @@ class BookingMart:
         with cached(_dimension_rows(delivery)) as delivered:
             merge_first(self.dim_flight, delivered, "flight_id")
             current = self.dim_flight.read().join(delivered, "flight_id", "left_semi")
-            with cached(_refreshed_facts(self.fact_bookings.read(), current)) as refreshed:
-                self.fact_bookings.commit(added=refreshed, removed=refreshed.select(ROW_ID))
+            self.fact_bookings.upsert(_refreshed_facts(self.fact_bookings.read(), current))
 
 
 def _dimension_rows(raw_flights: DataFrame) -> DataFrame:

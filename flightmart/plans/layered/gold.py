@@ -31,9 +31,12 @@ def flag_long_haul(facts: DataFrame) -> DataFrame:
     return facts.withColumn("is_long_haul_anomaly", F.when(is_long_haul(), "Yes").otherwise("No"))
 
 
-def fact_bookings(bookings: DataFrame, flights: DataFrame) -> DataFrame:
-    """Each clean booking with its flight's attributes, null without a flight, and the long-haul flag."""
-    return flag_long_haul(lookup(bookings, dim_flight(flights), "flight_id"))
+def fact_bookings(bookings: DataFrame, flights: DataFrame, raw_bookings: DataFrame | None = None) -> DataFrame:
+    """Each clean booking with its flight's attributes, null without a flight, and the long-haul flag.
+
+    If the clean bookings are not stored, pass the raw ones too: hot flights are then found without cleaning twice.
+    """
+    return flag_long_haul(lookup(bookings, dim_flight(flights), "flight_id", keys_like=raw_bookings))
 
 
 def fact_payments(payments: DataFrame) -> DataFrame:

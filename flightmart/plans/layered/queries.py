@@ -70,7 +70,8 @@ def gold_dim_flight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking with its flight's attributes and the long-haul flag."""
-    return gold.fact_bookings(silver_bookings(spark, data_dir), silver_flights(spark, data_dir))
+    raw = read_delivered(spark, data_dir, "bookings")
+    return gold.fact_bookings(silver.clean_bookings(raw), silver_flights(spark, data_dir), raw)
 
 
 def gold_fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def predict_cancellations(raw_bookings: DataFrame, flights: DataFrame) -> DataFr
     the bookings themselves would, so they are read once rather than once per iteration.
     """
     status = fold_label(F.col("status"))
-    facts = fact_bookings(keep_first(raw_bookings, "booking_id"), flights).select(
+    facts = fact_bookings(keep_first(raw_bookings, "booking_id"), flights, raw_bookings).select(
         ROW_ID,
         "booking_id",
         F.when(status == CANCELLED, 1).when(status == CONFIRMED, 0).alias("label"),

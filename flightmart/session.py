@@ -4,11 +4,15 @@ from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Coalesced shuffle partitions of 64 MB, and split skewed ones even if that costs a further shuffle.
-    "spark.sql.adaptive.enabled": "true",
+    # Split skewed join partitions even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A hash join needs no sort; it is chosen only when every partition of one side is measured this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streaming state goes to disk rather than onto the heap, and each batch uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The salt is a literal of the hashing expression; keep it out of plans in logs.
     "spark.sql.redaction.string.regex": r"(?<=sha2\(cast\(concat\().*?(?=, \w+#\d+\))",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -28,7 +28,7 @@ CHANGES, SNAPSHOTS = "changes", "snapshots"
 ADDED, REMOVED = "added", "removed"
 NO_VERSION = -1
 
-_VERSION = "_version"
+_CHANGE, _VERSION = "change", "_version"
 
 
 @dataclass(frozen=True)
@@ -78,18 +78,17 @@ class VersionedTable:
         A stream passes its batch id as ``version``: a batch that was already committed is then ignored.
         Without one, the next version is taken, unless nothing changes.
         """
-        latest = self.version()
-        target = latest + 1 if version is None else version
-        if target <= latest:
-            return
-        rows = added.select(*self.schema.names, F.lit(ADDED).alias("change"))
+        rows = added.select(*self.schema.names, F.lit(ADDED).alias(_CHANGE))
         if removed is not None:
-            rows = rows.unionByName(removed.withColumn("change", F.lit(REMOVED)), allowMissingColumns=True)
-        self._write(rows, CHANGES, target, partition_by=["change"])
-        if version is not None or self._change_folders([target], "*"):
-            self._mark(CHANGES, target)
-            if self.snapshot_interval and (target + 1) % self.snapshot_interval == 0:
-                self.take_snapshot()
+            rows = rows.unionByName(removed.withColumn(_CHANGE, F.lit(REMOVED)), allowMissingColumns=True)
+        self._commit_changes(rows, version)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Like ``commit``, with each row withdrawing any stored one of its identity. Reads nothing stored."""
+        values = [name for name in self.schema.names if name not in self.identity]
+        twice = rows.select(*self.schema.names, F.explode(F.lit([ADDED, REMOVED])).alias(_CHANGE))
+        only_if_added = {name: F.when(F.col(_CHANGE) == ADDED, F.col(name)) for name in values}
+        self._commit_changes(twice.withColumns(only_if_added), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table, unless that version was already committed."""
@@ -104,6 +103,17 @@ class VersionedTable:
             self._write(self.read(), SNAPSHOTS, latest)
             self._mark(SNAPSHOTS, latest)
 
+    def _commit_changes(self, rows: DataFrame, version: int | None) -> None:
+        latest = self.version()
+        target = latest + 1 if version is None else version
+        if target <= latest:
+            return
+        self._write(rows, CHANGES, target, partition_by=[_CHANGE])
+        if version is not None or self._change_folders([target], "*"):
+            self._mark(CHANGES, target)
+            if self.snapshot_interval and (target + 1) % self.snapshot_interval == 0:
+                self.take_snapshot()
+
     def _folder(self, kind: str, version: int) -> str:
         return storage.join_path(self.path, kind, f"{version:010d}")
 
@@ -111,7 +121,7 @@ class VersionedTable:
         return list(self._entries(kind, MARKER))
 
     def _change_folders(self, versions: Sequence[int], change: str) -> list[str]:
-        folders = self._entries(CHANGES, f"change={change}") if versions else {}
+        folders = self._entries(CHANGES, f"{_CHANGE}={change}") if versions else {}
         return [folders[version] for version in versions if version in folders]
 
     def _entries(self, kind: str, name: str) -> dict[int, str]:

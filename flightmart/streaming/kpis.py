@@ -7,19 +7,38 @@ from flightmart.functions.labels import canonical_status
 from flightmart.functions.numbers import percent
 from flightmart.operators.dedup import keep_first
 from flightmart.operators.joins import lookup
-from flightmart.operators.merge import add_to_totals, merge_first, upsert
+from flightmart.operators.merge import add_to_totals, merge_first
 from flightmart.operators.missing import with_all
-from flightmart.operators.sizing import cached, reusable
+from flightmart.operators.sizing import reusable
 from flightmart.plans.audited.flights import repair_arrivals
 from flightmart.plans.audited.kpis import revenue_by_method
 from flightmart.plans.layered.kpis import tally_bookings
 from flightmart.plans.layered.silver import clean_flights, parse_payments
 from flightmart.schemas import ROUTE, ROW_ID
 from flightmart.sources.tables import read_delivered
+from flightmart.sources.versioned import VersionedTable
 from flightmart.streaming.job import StreamingJob
 
 
-class RevenueByMethod(StreamingJob):
+class RunningAggregate(StreamingJob):
+    """A job whose stream is an aggregation in Spark's state store, mirrored in the table ``kpi``."""
+
+    kpi: VersionedTable
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= self.kpi.version():
+            # The table has this replayed batch, but Spark advances its state only by computing it.
+            batch.write.format("noop").mode("append").save()
+        elif self.output_mode == "complete":
+            self.kpi.replace(batch, batch_id)
+        else:
+            self.kpi.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.kpi.read()
+
+
+class RevenueByMethod(RunningAggregate):
     """Keeps the revenue per payment method current. Spark's state holds one running sum per method."""
 
     output_mode = "complete"
@@ -29,14 +48,8 @@ class RevenueByMethod(StreamingJob):
         self.kpi = self.table("revenue_by_method", revenue.schema, identity=["payment_method"])
         return revenue
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.kpi.replace(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.kpi.read()
 
-
-class DailyRouteTraffic(StreamingJob):
+class DailyRouteTraffic(RunningAggregate):
     """Keeps the flights per day and route current; a late flight corrects the day on which it left.
 
     Spark's state remembers every distinct flight, since a copy may come at any time. Use the RocksDB state
@@ -59,12 +72,6 @@ class DailyRouteTraffic(StreamingJob):
         self.kpi = self.table("daily_route_traffic", daily.schema, identity=["departure_date", *ROUTE])
         return daily
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.kpi, batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.kpi.read()
-
 
 class CancellationRate(StreamingJob):
     """Keeps each airline's cancellation rate current, against the flights as they are when the job starts.
@@ -84,9 +91,8 @@ class CancellationRate(StreamingJob):
         return bookings
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(keep_first(batch, "booking_id")) as firsts:
-            enriched = lookup(firsts, self.airlines, "flight_id")
-            merge_first(self.counted, enriched, "booking_id", batch_id, remember=["airline", "status"])
+        enriched = lookup(keep_first(batch, "booking_id"), self.airlines, "flight_id", keys_like=batch)
+        merge_first(self.counted, enriched, "booking_id", batch_id, remember=["airline", "status"])
         gained, lost = _tally(self.counted.added(batch_id)), _tally(self.counted.removed(batch_id))
         self.kpi.replace(_with_rate(add_to_totals(self.kpi, gained, lost, batch_id)), batch_id)
 

@@ -9,14 +9,16 @@ from flightmart.sources import storage
 
 
 @contextmanager
-def stopped_before_commit(table: str):
-    """Expect the block to die after writing a version of that table, but before marking it complete."""
+def stopped_at_commit(table: str, *, committed: bool = False):
+    """Expect the block to die after writing a version of that table, just before or after marking it."""
     create_marker = storage.create_marker
 
-    def fail_for_table(spark, path):
-        if f"/{table}/" in path:
+    def mark_or_die(spark, path):
+        doomed = f"/{table}/" in path
+        if committed or not doomed:
+            create_marker(spark, path)
+        if doomed:
             raise OSError("stopped by the test")
-        create_marker(spark, path)
 
-    with patch.object(storage, "create_marker", fail_for_table), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(storage, "create_marker", mark_or_die), pytest.raises(Exception, match="stopped by the test"):
         yield

@@ -4,13 +4,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from flightmart.cli import main
-from flightmart.operators.merge import upsert
 from flightmart.plans.incremental.gold import BookingMart
 from flightmart.plans.incremental.silver import merge_delivery
 from flightmart.sources.versioned import VersionedTable
 from flightmart.sql_definitions import definition
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.failures import stopped_before_commit
+from tests.failures import stopped_at_commit
 from tests.odd_data import odd_tables, write_rows
 
 
@@ -28,8 +27,8 @@ def test_versions_snapshots_and_replays(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), schema, identity=["key"], snapshot_interval=3)
     assert (table.version(), rows_of(table.read())) == (-1, [])
     for version in range(5):
-        upsert(table, spark.createDataFrame([("always", version), (f"once {version}", 0)], schema), version)
-    upsert(table, spark.createDataFrame([("always", 99)], schema), 4)
+        table.upsert(spark.createDataFrame([("always", version), (f"once {version}", 0)], schema), version)
+    table.upsert(spark.createDataFrame([("always", 99)], schema), 4)
     assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["0000000002"]
     for version in range(5):
         expected = [("always", version), *[(f"once {earlier}", 0) for earlier in range(version + 1)]]
@@ -46,7 +45,7 @@ def test_merged_silver_equals_a_rebuild(spark, odd_dir, tmp_path, sheet, source)
     before = rows_of(table.read())
 
     assert main(["merge", sheet, str(tmp_path / f"{source}-0.parquet"), folder]) == 0
-    with stopped_before_commit("silver"):
+    with stopped_at_commit("silver"):
         merge_delivery(sheet, third, folder)
     assert table.version() == 1
     assert_same_rows(table.read(), before)
@@ -62,7 +61,7 @@ def test_late_flights_reach_their_bookings(spark, odd_dir, tmp_path, as_if_large
     mart.add_flights(flights[0])
     mart.add_bookings(bookings[1].union(bookings[2]))
     mart.add_flights(flights[1])
-    with stopped_before_commit("fact_bookings"):
+    with stopped_at_commit("fact_bookings"):
         mart.add_flights(flights[2])
     mart.add_flights(flights[2])
     assert_matches_sql(mart.fact_bookings.read(), definition("gold_fact_bookings"), odd_dir)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from flightmart.catalog import QUERIES
 from flightmart.cli import main
@@ -14,7 +15,8 @@ from flightmart.errors import ConfigurationError
 from flightmart.schemas import SHEET_COLUMNS
 from flightmart.settings import SALT_SETTING, SALT_VARIABLE, mask_salt
 from flightmart.sources.csv_export import read_csv
-from tests.comparison import assert_same_rows
+from flightmart.sql_definitions import definition
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.conftest import SALT
 from tests.odd_data import write_tables
 from tests.spreadsheets import workbook
@@ -158,6 +160,16 @@ def test_exports_lose_nothing(spark, odd_dir, tmp_path, name, export):
     assert_same_rows(read_csv(spark, str(folder), table.schema), rows)
 
 
+@pytest.mark.parametrize("table", SHEET_COLUMNS)
+def test_each_audited_table_logs_its_own_findings(spark, odd_dir, tmp_path, caplog, table):
+    QUERIES[f"audited_{table}"](spark, odd_dir, str(tmp_path))
+    folder = tmp_path / "anomaly_logs" / f"{table.removesuffix('s')}_anomalies"
+    schema = StructType.fromDDL("table_name string, row_id long, record_key string, issue string, detail string")
+    expected = f"FROM ({definition('anomaly_log')}) WHERE table_name = '{table}'"
+    assert_matches_sql(read_csv(spark, str(folder), schema), expected, odd_dir)
+    assert ("fail unique_flight_id" in caplog.text) == (table == "flights")
+
+
 def test_wide_matrices_hold_the_same_cells(spark, odd_dir, tmp_path):
     cells = sorted(QUERIES["route_matrix"](spark, odd_dir, str(tmp_path)).collect())
     for measure in ("total_bookings", "total_revenue"):

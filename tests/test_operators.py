@@ -62,7 +62,8 @@ def test_salted_join_equals_plain_join(skewed, as_if_large, how):
 
 def test_salted_join_spreads_hot_and_null_keys(skewed, as_if_large, setting):
     setting("spark.sql.adaptive.enabled", "false")
-    joined = joins.salted_join(*skewed, ["key"], "left", ["row_id"], min_rows_per_slice=100)
+    hot = joins.hot_keys(skewed[0], ["key"], min_rows_per_slice=100)
+    joined = joins.salted_join(*skewed, ["key"], "left", ["row_id"], hot)
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("twice")).collect()
     assert max(task[1] for task in per_task) < 90_000 / 5
 

@@ -13,7 +13,7 @@ from flightmart.streaming.kpis import CancellationRate, DailyRouteTraffic, Reven
 from flightmart.streaming.layers import SilverBookings, WorkbookIngest
 from flightmart.streaming.monitors import AnomalyCounts, OrphanPayments
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.failures import stopped_before_commit
+from tests.failures import stopped_at_commit
 from tests.odd_data import PASSPORTS, PHONES, odd_tables, write_rows
 
 # Per query: its job, the SQL that defines its result, and the last table that a batch writes.
@@ -39,7 +39,10 @@ def deliver(folder: Path, wave: int) -> None:
 
 
 def run_with_a_crash(spark, tmp_path, job, last_table, check):
-    """Run a job on three deliveries, as a new instance each time; the second batch first dies half done."""
+    """Run a job on three deliveries, as a new instance each time.
+
+    The second batch dies twice: half done, and then with all tables written but Spark not yet told.
+    """
     inbox = tmp_path / "inbox"
 
     def restarted():
@@ -49,8 +52,9 @@ def run_with_a_crash(spark, tmp_path, job, last_table, check):
     after_first = restarted().catch_up()
     check(after_first, str(inbox))
     deliver(inbox, 1)
-    with stopped_before_commit(last_table):
-        restarted().catch_up()
+    for committed in (False, True):
+        with stopped_at_commit(last_table, committed=committed):
+            restarted().catch_up()
     deliver(inbox, 2)
     finished = restarted()
     check(finished.catch_up(), str(inbox))

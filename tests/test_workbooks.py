@@ -207,4 +207,5 @@ def test_audit_of_workbooks_equals_that_of_the_extracted_rows(spark, data_dir, t
     expected = [(*output, len(database.sql(definition(name)).fetchall()), passed) for output, name in outputs.items()]
     manifest = QUERIES["audited_run_from_workbooks"](spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(rows_of(manifest), expected)
-    assert (tmp_path / "out").exists() == passed
+    bundles = {bundle for bundle, _ in outputs} if passed else set()
+    assert {path.name for path in (tmp_path / "out").iterdir()} == bundles | {"rejected_workbooks.parquet"}
