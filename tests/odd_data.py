@@ -28,7 +28,9 @@ PHONES = ["+99-9715022922", "+99-9000000001", "123456789", "12345678", "1234", "
 NAMES = ["d'avo-ren", " ANNE  MARIE ", "élan\xa0", "कगटकरी", "a𝓀bc", 'said "hi", \\ and\r\nleft\r', "#1", "100%s"]
 EMAILS = ["jo@x.test", "j@x.test", "@x.test", "a@b@c", "plain", "joan@", " Joan@X.test", "joan@x.test", "𝓀@x.test"]
 NATIONAL_IDS = ["000000000001", "00000000001", "0000 0000 0001", "ABCDEFGHIJKL", "𝓀" * 12, "٠" * 12]
-AMOUNTS = ["0", "-5", " 12.5 ", ".5", "5.", "+1e3", "2E-2", "7\n", "1e999", "12d", "0x1p3", "1,200", "\xa05", "٥", "inf"]
+AMOUNTS = ["0", "-5", " 12.5 ", ".5", "5.", "+1e3", "2E-2", "7\n"]
+BAD_AMOUNTS = ["1e999", "12d", "0x1p3", "1,200", "\xa05", "٥", "inf"]
+HUB_MANAGERS = [("ann", "AAA")] * 2 + [("ann", "BBB"), ("bo", "BBB"), ("cy", "CCC "), (None, "A"), ("di", None)]
 METHODS = ["CARD", "CARD", "UPI", "card", "", None]
 
 
@@ -60,7 +62,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return key("B", 400), key("F", 100), key("P", 60), pick(STATUSES + ABSENT), *personal
 
     def payment() -> tuple:
-        amount = pick([str(chance.randrange(1, 40_000) / 4), pick(AMOUNTS + ABSENT + ["INVALID"])])
+        amount = pick([str(chance.randrange(1, 40_000) / 4), pick(AMOUNTS + BAD_AMOUNTS + ABSENT + ["INVALID"])])
         return key("Y", 600), key("B", 420), amount, "VOUCHER" if amount == "INVALID" else pick(METHODS)
 
     def passenger() -> tuple:
@@ -81,7 +83,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "bookings": table(booking, 600),
         "payments": table(payment, 600),
         "passengers": table(passenger, 300),
-        "hub_managers": [("ann", "AAA")] * 2 + [("ann", "BBB"), ("bo", "BBB"), ("cy", "CCC "), (None, "A"), ("di", None)],
+        "hub_managers": HUB_MANAGERS,
     }
     return tables | {"workbooks": _as_workbooks(tables)}
 

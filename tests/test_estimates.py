@@ -45,7 +45,8 @@ def assert_ranks_within(estimates, levels, values, error):
 def test_distinct_profile(spark, data_dir):
     sql = f"""SELECT table_name, column_name, count(value), count(DISTINCT value)
               FROM ({definition("raw_values")}) GROUP BY ALL"""
-    assert_counts_and_close_estimates(estimated(spark, data_dir, "approx_distinct_profile", 2), exactly(data_dir, sql, 2))
+    found = estimated(spark, data_dir, "approx_distinct_profile", 2)
+    assert_counts_and_close_estimates(found, exactly(data_dir, sql, 2))
 
 
 def test_route_passengers(spark, data_dir):
@@ -53,7 +54,8 @@ def test_route_passengers(spark, data_dir):
                      coalesce(source, ''), coalesce(destination, ''), count(*), count(DISTINCT passenger_id)
               FROM ({definition("gold_fact_bookings")}) WHERE source || destination IS NOT NULL
               GROUP BY ROLLUP (source, destination)"""
-    assert_counts_and_close_estimates(estimated(spark, data_dir, "approx_route_passengers", 3), exactly(data_dir, sql, 3))
+    found = estimated(spark, data_dir, "approx_route_passengers", 3)
+    assert_counts_and_close_estimates(found, exactly(data_dir, sql, 3))
 
 
 def test_amount_quartiles(spark, data_dir):
@@ -80,7 +82,8 @@ def test_route_duration_quartiles(spark, data_dir):
 def test_frequent_keys(spark, data_dir):
     bookings = read_rows(data_dir, "bookings")
     counts = Counter((column, row[column]) for row in bookings for column in ("flight_id", "passenger_id"))
-    expected = [(*key, n, len(bookings)) for key, n in counts.items() if key[1] is not None and 100 * n >= len(bookings)]
+    rows = len(bookings)
+    expected = [(*key, n, rows) for key, n in counts.items() if key[1] is not None and 100 * n >= rows]
     assert_same_rows(QUERIES["approx_frequent_keys"](spark, data_dir), expected)
 
 
@@ -90,7 +93,8 @@ def test_bounds_hold_once_the_summaries_are_full(spark):
         "IF(id < 4000, 'just enough', string(id)) AS key", "double(id * id) AS value", "'' AS blank"
     )
     distinct = {row[:1]: row[1:] for row in distinct_estimates(table).collect()}
-    assert_counts_and_close_estimates(distinct, {("key",): (rows, rows - 3999), ("value",): (rows, rows), ("blank",): (rows, 1)})
+    exact = {("key",): (rows, rows - 3999), ("value",): (rows, rows), ("blank",): (rows, 1)}
+    assert_counts_and_close_estimates(distinct, exact)
     assert_same_rows(frequent_values(table, ["key"], 0.01), [("key", "just enough", 4000, rows)])
     median = estimated_quantiles(table, ["blank"], "value", {"p50": 0.5}, 0.001).first().p50
     assert_ranks_within([median], [0.5], np.arange(rows, dtype=float) ** 2, 0.001)

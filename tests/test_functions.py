@@ -35,8 +35,20 @@ CASES = {
         None: None,
     },
     text.null_if_missing_word: {"N/A": None, "": None, "none": "none", " nan": " nan", "  ": "  ", None: None},
-    labels.canonical_airline: {"AeroJet": "Aerojet", "UNKNOWN": "Unknown", " nAn": "Unknown", "": "Unknown", None: "Unknown"},
-    labels.canonical_status: {" invalid": "CANCELLED", "pending": "PENDING", "nan": "UNKNOWN", " ": "UNKNOWN", None: "UNKNOWN"},
+    labels.canonical_airline: {
+        "AeroJet": "Aerojet",
+        "UNKNOWN": "Unknown",
+        " nAn": "Unknown",
+        "": "Unknown",
+        None: "Unknown",
+    },
+    labels.canonical_status: {
+        " invalid": "CANCELLED",
+        "pending": "PENDING",
+        "nan": "UNKNOWN",
+        " ": "UNKNOWN",
+        None: "UNKNOWN",
+    },
     numbers.parse_amount: {" 12.5\t": 12.5, "1e3": 1000.0, "-5": -5.0, "+.5": 0.5, "5.": 5.0, "0": 0.0}
     | dict.fromkeys(["INVALID", "", ".", "1,200", "12d", "0x1p3", "NaN", "inf", "1e999", "\xa05", "٥", "1e", None]),
     times.clock_seconds: {"12:00:00 AM": 0, "12:00:01 pm": 43201, "9:5:0 Pm": 75900, "23:59:59": 86399, "0:0:0": 0}
@@ -62,9 +74,21 @@ CASES = {
         "": "***",
         None: None,
     },
-    privacy.mask_phone_fixed: {"+99-9876545678": "+99-XXXXX5678", "1234": "1234XXXXX1234", "123": "XXXXX", "  ": "  ", None: None},
+    privacy.mask_phone_fixed: {
+        "+99-9876545678": "+99-XXXXX5678",
+        "1234": "1234XXXXX1234",
+        "123": "XXXXX",
+        "  ": "  ",
+        None: None,
+    },
     privacy.mask_keep_last_four: {"123456789": "XXXXX6789", "1234": "1234", "𝓀𝓀𝓀": "XXXX", "\xa0": "\xa0", None: None},
-    privacy.mask_phone_middle: {"+99-9876545678": "+99-98******78", "123456789": "123456*89", "12345678": "********", "  ": "**", None: None},
+    privacy.mask_phone_middle: {
+        "+99-9876545678": "+99-98******78",
+        "123456789": "123456*89",
+        "12345678": "********",
+        "  ": "**",
+        None: None,
+    },
     privacy.hash_plain: {
         "123456789012": "2a33349e7e606a8ad2e30e3c84521f9377450cf09083e162e0a9b1480ce0f972",
         " ": " ",

@@ -36,7 +36,8 @@ def exact_page_rank(weights: dict, damping: float) -> list[tuple]:
     matrix = np.array([[weights.get((a, b), 0) for b in nodes] for a in nodes])
     outgoing = matrix.sum(axis=1, keepdims=True)
     passed_on = np.where(outgoing > 0, matrix / np.maximum(outgoing, 1), 1 / len(nodes))
-    scores = np.linalg.solve(np.eye(len(nodes)) - damping * passed_on.T, np.full(len(nodes), (1 - damping) / len(nodes)))
+    base_score = np.full(len(nodes), (1 - damping) / len(nodes))
+    scores = np.linalg.solve(np.eye(len(nodes)) - damping * passed_on.T, base_score)
     return list(zip(nodes, matrix.sum(axis=1).tolist(), matrix.sum(axis=0).tolist(), scores.tolist()))
 
 
@@ -68,7 +69,7 @@ def test_a_long_detour_can_beat_a_direct_edge(spark):
 @pytest.mark.parametrize("edges_per_block", [100, 3])
 def test_page_rank_in_one_block_and_in_several(spark, edges_per_block):
     weights = {("a", "b"): 9, ("b", "a"): 1, ("b", "b"): 2, ("b", "end"): 3, ("c", "d"): 1, ("d", "c"): 1, ("", "a"): 4}
-    edges = spark.createDataFrame([(*p, w) for p, w in weights.items()], "source string, destination string, weight long")
+    edges = spark.createDataFrame([(*pair, weight) for pair, weight in weights.items()], [*graphs.ENDS, "weight"])
     ranks = graphs.page_rank(edges, damping=0.2, edges_per_block=edges_per_block)
     assert_same_rows(ranks, exact_page_rank(weights, 0.2))
 
@@ -97,8 +98,8 @@ def test_passenger_identity_clusters(spark, data_dir):
     links = []
     for row_id, row in rows.items():
         email, national_id = (row["email"] or "").strip().lower(), row["aadhaar_id"] or ""
-        usable = [value for value, form in ((email, "[^@]+@[^@]+"), (national_id, "[0-9]{12}")) if re.fullmatch(form, value)]
-        links.append((row_id, *usable))
+        usable = [re.fullmatch("[^@]+@[^@]+", email), re.fullmatch("[0-9]{12}", national_id)]
+        links.append((row_id, *[match[0] for match in usable if match]))
     expected = []
     for component in components(links):
         members = component & rows.keys()

@@ -56,7 +56,11 @@ def exported(folder: Path) -> list[dict]:
 
 @pytest.fixture
 def inbox(spark, tmp_path):
-    sheets = {sheet: [(*SHEET_COLUMNS[sheet], "Email"), *[(*row, "joan@x.test") for row in rows]] for sheet, rows in ROWS.items()}
+    """One workbook, in which every sheet also has an unexpected column with personal data."""
+    sheets = {
+        sheet: [(*SHEET_COLUMNS[sheet], "Email"), *[(*row, "joan@x.test") for row in rows]]
+        for sheet, rows in ROWS.items()
+    }
     (tmp_path / "delivery.xlsx").write_bytes(workbook(sheets))
     return tmp_path / "delivery.xlsx"
 
@@ -151,7 +155,9 @@ def test_the_salt_is_hidden_in_plans(spark, odd_dir, capsys):
     assert "sha2" in plan and SALT not in plan
 
 
-@pytest.mark.parametrize(("name", "export"), [("anomaly_log",) * 2, ("passenger_conflicts_export", "passenger_id_conflicts")])
+@pytest.mark.parametrize(
+    ("name", "export"), [("anomaly_log", "anomaly_log"), ("passenger_conflicts_export", "passenger_id_conflicts")]
+)
 def test_exports_lose_nothing(spark, odd_dir, tmp_path, name, export):
     table = QUERIES[name](spark, odd_dir, str(tmp_path))
     rows, folder = table.collect(), tmp_path / "anomaly_logs" / export

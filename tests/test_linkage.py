@@ -43,7 +43,7 @@ def links(spark, tmp_path_factory):
     ]
     tables = {
         "passengers": [tuple(row.values()) for row in rows] + [(3000, *[None] * 6)],
-        "bookings": [(n, f"B{n}", None, who, None, number, None, None) for n, (who, number) in enumerate(passports.items())],
+        "bookings": [(n, f"B{n}", None, who, None, passports[who], None, None) for n, who in enumerate(passports)],
     }
     return passenger_fuzzy_linkage(spark, write_tables(tmp_path_factory.mktemp("people"), tables)).collect()
 

@@ -64,7 +64,11 @@ def test_durations_ignore_held_out_rows_and_use_the_return_route(spark, tmp_path
     def flight(row_id, source, destination, hours):
         return row_id, f"F{row_id}", "Aero", source, destination, start, start + timedelta(hours=hours), None
 
-    flights = [flight(n, "A", "BC"[n % 2], 7.5 if n % 7 == 0 else 1 + 3 * (n % 2) + chance.random() / 50) for n in range(200)]
+    usual_hours = {"B": 1, "C": 4}
+    flights = [
+        flight(n, "A", destination, usual_hours[destination] + chance.random() / 50 if n % 7 else 7.5)
+        for n, destination in enumerate("BC" * 100)
+    ]
     data_dir = write_tables(tmp_path, {"flights": [*flights, flight(700, "C", "A", 7.5), flight(707, "X", "Y", 7.5)]})
     predicted = {row.row_id: row.predicted_hours for row in flight_duration_model(spark, data_dir).collect()}
     assert [predicted[row] for row in (14, 21, 700, 707)] == pytest.approx([1, 4, 4, 2.5], abs=0.05)

@@ -17,6 +17,7 @@ from tests.comparison import assert_same_rows, database_of, rows_of
 from tests.odd_data import odd_tables, read_rows, write_tables
 from tests.spreadsheets import Raw, styled, with_part, workbook, zipped
 
+RICH_TEXT = "<is><r><rPr><b/></rPr><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></is>"
 COMPLETE = {sheet: [columns] for sheet, columns in SHEET_COLUMNS.items()}
 
 
@@ -29,7 +30,7 @@ def delivered(folder, *contents: bytes) -> str:
     [
         (" padded\t\r\n<&> ", " padded\t\r\n<&> "),
         ("007", "007"),
-        (Raw("<is><r><rPr><b/></rPr><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></is>", 't="inlineStr"'), "rich"),
+        (Raw(RICH_TEXT, 't="inlineStr"'), "rich"),
         (Raw("<v>1</v>", 't="b"'), "True"),
         (Raw("<v>0</v>", 't="b"'), "False"),
         (Raw("<v>#DIV/0!</v>", 't="e"'), None),
@@ -79,7 +80,8 @@ def test_bronze_keeps_extra_columns_and_reports_problems(spark, tmp_path, caplog
     data_dir = delivered(tmp_path, workbook({"notes": [["a"], ["b"]], "PAYMENTS": payments}), b"no workbook")
     cells = QUERIES["bronze_ingest"](spark, data_dir, str(tmp_path / "bronze"))
     first_row = {"amount": "5.5", "remarks": "late", "payment_id": "Y1", "remarks.1": "very"}
-    assert_same_rows(cells, [(1, "payments", 2, *cell) for cell in first_row.items()] + [(1, "payments", 5, "remarks", " nan")])
+    expected = [(1, "payments", 2, *cell) for cell in first_row.items()]
+    assert_same_rows(cells, [*expected, (1, "payments", 5, "remarks", " nan")])
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "bronze" / "payments.parquet")).drop("row_id"),
         [
@@ -154,7 +156,8 @@ def extract(data_dir: str, complete_only: bool) -> dict[str, list[tuple]]:
 
 
 def typed(flight: tuple) -> tuple:
-    times = [datetime.fromisoformat(t) if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", t or "") else None for t in flight[6:8]]
+    form = re.compile(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")
+    times = [datetime.fromisoformat(text) if form.fullmatch(text or "") else None for text in flight[6:8]]
     return *flight[:6], *times, flight[8]
 
 
