@@ -43,8 +43,8 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``weight_before``, the weight of the group's earlier rows, and ``group_weight``, that of all.
 
-    ``keys`` must not be null, ``order`` must be unique within a group, and ``block`` must never decrease
-    along it. Each row weighs 1 by default.
+    A group's rows are ordered by ``block``, a whole number, and within a block by ``order``, which must tell
+    them apart. ``keys`` must not be null. Each row weighs 1 by default.
     """
 
     def before(within: Sequence[str], by: Sequence[str]) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.missing import with_all
 from flightmart.operators.ordering import BEFORE, GROUP_TOTAL, double_block, with_running_total
+from flightmart.operators.sizing import for_sketching
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -40,7 +41,7 @@ def estimated_quantiles(
     """
     sketch = F.percentile_approx(value, list(levels.values()), round(1 / rank_error))
     summary = (
-        with_all(table, value, *keys)
+        for_sketching(with_all(table, value, *keys))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("value_count"),

@@ -10,20 +10,31 @@ from pyspark.sql import DataFrame
 
 from flightmart.sources.scratch import materialize
 
+MAX_SKETCHING_TASKS = 10_000
 
-def _within_threshold(table: DataFrame, plan) -> bool:
-    return int(str(plan.stats().sizeInBytes())) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _threshold(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's upper estimate of the table's size lets it broadcast the table in a join."""
-    return _within_threshold(table, table._jdf.queryExecution().optimizedPlan())
+    """Whether Spark's estimate of the table's size lets it broadcast the table in a join."""
+    return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= _threshold(table)
+
+
+def largest_input_bytes(table: DataFrame) -> int:
+    """The size of the largest source behind the table. A source of unknown size counts as huge."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return max(_estimated_bytes(sources.apply(at)) for at in range(sources.size()))
 
 
 def has_small_inputs(table: DataFrame) -> bool:
     """Whether every source behind the table is so small that neither skew nor rereading can hurt."""
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    return all(_within_threshold(table, sources.apply(at)) for at in range(sources.size()))
+    return largest_input_bytes(table) <= _threshold(table)
 
 
 def reusable(table: DataFrame) -> DataFrame:
@@ -31,6 +42,11 @@ def reusable(table: DataFrame) -> DataFrame:
     return table if has_small_inputs(table) else materialize(table)
 
 
+def for_sketching(table: DataFrame) -> DataFrame:
+    """Bound the number of tasks, without a shuffle: each makes a sketch, and one task must merge them all."""
+    return table.coalesce(MAX_SKETCHING_TASKS)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for the length of a block. Lost parts are recomputed."""

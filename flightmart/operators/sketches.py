@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.profiling import per_column
+from flightmart.operators.sizing import for_sketching
 from flightmart.schemas import data_columns
 
 # HyperLogLog with 2^14 registers: 8 KB per sketch and a standard error of 0.8%.
@@ -23,7 +24,7 @@ def distinct_sketch(column: str) -> Column:
 def distinct_estimates(table: DataFrame) -> DataFrame:
     """The exact ``value_count`` and estimated ``approx_distinct`` of each column, in one pass."""
     return per_column(
-        table,
+        for_sketching(table),
         {
             name: {
                 "value_count": F.count(name),
@@ -41,7 +42,7 @@ def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float)
     value. A second pass counts only those. Gives ``column_name``, ``key_value``, ``approx_count`` and
     ``total_rows``.
     """
-    candidates = table.freqItems(list(columns), min_share / 2).first()
+    candidates = for_sketching(table).freqItems(list(columns), min_share / 2).first()
     narrowed = table.select(
         *[F.when(F.col(name).isin(found), F.col(name)).alias(name) for name, found in zip(columns, candidates)]
     )

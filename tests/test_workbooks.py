@@ -121,8 +121,9 @@ def test_files_are_numbered_by_arrival(spark, tmp_path):
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(name.encode())
         os.utime(path, (arrived, arrived))
+    (tmp_path / "failed upload.xlsx").touch()
     numbered = read_workbooks(spark, str(tmp_path)).selectExpr("workbook_id", "string(content)")
-    assert_same_rows(numbered, [(1, "b.xlsx"), (2, "c.xlsx"), (3, "sub folder/a.XLSX")])
+    assert_same_rows(numbered, [(1, ""), (2, "b.xlsx"), (3, "c.xlsx"), (4, "sub folder/a.XLSX")])
     assert read_workbooks(spark, str(tmp_path / "c.xlsx")).count() == 1
 
 
