@@ -1,4 +1,4 @@
-"""Checks on what was delivered: the layout of each workbook, and damaged flight references."""
+"""Checks on what was delivered: the layout of each workbook, resent files, and damaged flight references."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,24 @@ def check_workbooks(workbooks: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(workbooks: DataFrame) -> DataFrame:
+    """File names that were delivered more than once, and in how many different versions.
+
+    The first row per id wins, so the corrections in a later version never reach silver. Only digests of the
+    files are shuffled.
+    """
+    return (
+        workbooks.groupBy("file_name")
+        .agg(
+            F.count("*").alias("delivery_count"),
+            F.count_distinct(F.sha2("content", 256)).alias("version_count"),
+            F.min("workbook_id").alias("first_workbook_id"),
+            F.max("workbook_id").alias("last_workbook_id"),
+        )
+        .where(F.col("delivery_count") > 1)
+    )
+
+
 def recover_flight_matches(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     """Match every raw booking to the first flight whose id is the same without case, padding and symbols.
 

@@ -7,7 +7,7 @@ from flightmart.operators.quantiles import QUARTILES, estimated_quantiles
 from flightmart.operators.sketches import frequent_values
 from flightmart.plans.audited.flights import audit_flights, fact_flights
 from flightmart.plans.layered.silver import parse_payments
-from flightmart.plans.quality import deliveries, privacy, profile
+from flightmart.plans.quality import deliveries, privacy, profile, side_effects
 from flightmart.settings import mask_salt
 from flightmart.sources.scratch import materialize
 from flightmart.sources.tables import read_delivered, read_sheets
@@ -20,6 +20,11 @@ def workbook_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.check_workbooks(read_delivered(spark, data_dir, "workbooks"))
 
 
+def resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were delivered again, and whether their content changed."""
+    return deliveries.resent_files(read_delivered(spark, data_dir, "workbooks"))
+
+
 def duplicate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw table's shape, and how many of its rows repeat a key."""
     return profile.key_profile(read_sheets(spark, data_dir))
@@ -51,6 +56,22 @@ def dedup_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.dedup_loss_profile(read_sheets(spark, data_dir, ["bookings", "payments", "passengers"]))
 
 
+def lost_payment_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid retries that silver drops in favour of a failed first try: revenue that gold lacks."""
+    return side_effects.lost_retries(read_delivered(spark, data_dir, "payments"))
+
+
+def booking_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings by their kept and their latest status, to show how stale the cancellation rate is."""
+    return side_effects.status_changes(read_delivered(spark, data_dir, "bookings"))
+
+
+def flight_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the clock-text feed and the timestamp feed agree on flights and their durations."""
+    feeds = read_sheets(spark, data_dir, ["flights_clock", "flights"])
+    return side_effects.feed_agreement(feeds["flights_clock"], feeds["flights"])
+
+
 def describe_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the valid payment amounts, with exact quartiles."""
     return describe_numbers(parse_payments(read_delivered(spark, data_dir, "payments")), "amount")
