@@ -1,44 +1,50 @@
 """KPIs, fed by streams."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.labels import canonical_status
-from flightmart.functions.numbers import percent
+from flightmart.functions.numbers import percent, total
 from flightmart.operators.dedup import keep_first
 from flightmart.operators.joins import lookup
 from flightmart.operators.merge import add_to_totals, merge_first
 from flightmart.operators.missing import with_all
-from flightmart.operators.sizing import reusable
+from flightmart.operators.sizing import cached, reusable
 from flightmart.plans.audited.flights import repair_arrivals
 from flightmart.plans.audited.kpis import revenue_by_method
 from flightmart.plans.layered.kpis import tally_bookings
 from flightmart.plans.layered.silver import clean_flights, parse_payments
-from flightmart.schemas import ROUTE, ROW_ID
+from flightmart.schemas import ROUTE, ROW_ID, data_columns
 from flightmart.sources.tables import read_delivered
 from flightmart.sources.versioned import VersionedTable
 from flightmart.streaming.job import StreamingJob
 
+DAY_AND_ROUTE = ["departure_date", *ROUTE]
+
 
-class RunningAggregate(StreamingJob):
-    """A job whose stream is an aggregation in Spark's state store, mirrored in the table ``kpi``."""
+class StatefulKpi(StreamingJob):
+    """A job whose stream is an aggregation in Spark's state store, and whose result is the table ``kpi``."""
 
     kpi: VersionedTable
 
+    @abstractmethod
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the table's next version from a batch that it does not have yet."""
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.kpi.version():
+        if batch_id > self.kpi.version():
+            self.update(batch, batch_id)
+        else:
             # The table has this replayed batch, but Spark advances its state only by computing it.
             batch.write.format("noop").mode("append").save()
-        elif self.output_mode == "complete":
-            self.kpi.replace(batch, batch_id)
-        else:
-            self.kpi.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.kpi.read()
 
 
-class RevenueByMethod(RunningAggregate):
+class RevenueByMethod(StatefulKpi):
     """Keeps the revenue per payment method current. Spark's state holds one running sum per method."""
 
     output_mode = "complete"
@@ -48,29 +54,41 @@ class RevenueByMethod(RunningAggregate):
         self.kpi = self.table("revenue_by_method", revenue.schema, identity=["payment_method"])
         return revenue
 
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.kpi.replace(batch, batch_id)
+
 
-class DailyRouteTraffic(RunningAggregate):
+class DailyRouteTraffic(StatefulKpi):
     """Keeps the flights per day and route current; a late flight corrects the day on which it left.
 
-    Spark's state remembers every distinct flight, since a copy may come at any time. Use the RocksDB state
-    store for that. Only the days that a batch changes are written.
+    Spark's state remembers every distinct flight, since a copy may come at any time; use the RocksDB state store
+    for that. A flight is new if all its sightings carry one batch's timestamp. Unlike ``dropDuplicates``, this
+    aggregation collapses copies before the shuffle, so a flood of them does not fill one task. New flights are
+    added to the stored totals, and only the days that they change are written.
     """
 
     output_mode = "update"
 
     def declare(self) -> DataFrame:
-        flights = with_all(self.feed("flights"), "departure_time", *ROUTE).drop(ROW_ID).dropDuplicates()
-        daily = (
-            repair_arrivals(flights)
-            .groupBy(F.col("departure_time").cast("date").alias("departure_date"), *ROUTE)
-            .agg(
-                F.count("*").alias("flight_count"),
-                F.count_if("is_overnight").alias("overnight_count"),
-                F.avg("duration_hours").alias("avg_duration_hours"),
-            )
+        flights = with_all(self.feed("flights"), "departure_time", *ROUTE)
+        seen = (
+            flights.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*data_columns(flights))
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
-        self.kpi = self.table("daily_route_traffic", daily.schema, identity=["departure_date", *ROUTE])
-        return daily
+        schema = _with_mean_duration(_daily_totals(flights)).schema
+        self.kpi = self.table("daily_route_traffic", schema, identity=DAY_AND_ROUTE)
+        return seen.where("is_new")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(_daily_totals(batch)) as gained:
+            # Fill the cache first, so that the two readers below do not both run the stateful step.
+            gained.count()
+            touched = self.kpi.read().join(gained, DAY_AND_ROUTE, "left_semi")
+            self.kpi.upsert(_with_mean_duration(add_to_totals(touched, DAY_AND_ROUTE, gained)), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.kpi.read().drop("timed_flights", "total_hours")
 
 
 class CancellationRate(StreamingJob):
@@ -94,12 +112,30 @@ class CancellationRate(StreamingJob):
         enriched = lookup(keep_first(batch, "booking_id"), self.airlines, "flight_id", keys_like=batch)
         merge_first(self.counted, enriched, "booking_id", batch_id, remember=["airline", "status"])
         gained, lost = _tally(self.counted.added(batch_id)), _tally(self.counted.removed(batch_id))
-        self.kpi.replace(_with_rate(add_to_totals(self.kpi, gained, lost, batch_id)), batch_id)
+        tallies = add_to_totals(self.kpi.read(as_of=batch_id - 1), ["airline"], gained, lost)
+        self.kpi.replace(_with_rate(tallies), batch_id)
 
     def result(self) -> DataFrame:
         return self.kpi.read()
 
 
+def _daily_totals(flights: DataFrame) -> DataFrame:
+    return (
+        repair_arrivals(flights)
+        .groupBy(F.col("departure_time").cast("date").alias("departure_date"), *ROUTE)
+        .agg(
+            F.count("*").alias("flight_count"),
+            F.count_if("is_overnight").alias("overnight_count"),
+            F.count("duration_hours").alias("timed_flights"),
+            total("duration_hours").alias("total_hours"),
+        )
+    )
+
+
+def _with_mean_duration(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("avg_duration_hours", F.try_divide("total_hours", "timed_flights"))
+
+
 def _tally(bookings: DataFrame) -> DataFrame:
     return tally_bookings(with_all(bookings, "airline"), "airline")
 

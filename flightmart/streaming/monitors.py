@@ -84,7 +84,8 @@ class AnomalyCounts(StreamingJob):
         volumes = batch.agg(F.array(*[seen(*monitored) for monitored in MONITORED_ISSUES.items()]).alias("seen"))
         gained = union_all([volumes.select(F.inline("seen")), found(self.log.added(batch_id))])
         lost = found(self.log.removed(batch_id))
-        self.counts.replace(add_to_totals(self.counts, gained, lost, batch_id), batch_id)
+        counts = add_to_totals(self.counts.read(as_of=batch_id - 1), self.counts.identity, gained, lost)
+        self.counts.replace(counts, batch_id)
 
 
 class OrphanPayments(StreamingJob):
