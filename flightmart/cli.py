@@ -19,7 +19,7 @@ from flightmart.plans.layered.bronze import build_bronze
 from flightmart.plans.layered.gold import build_gold
 from flightmart.plans.layered.run import STAGES, run_layers
 from flightmart.plans.layered.silver import build_silver
-from flightmart.plans.quality.profile import log_report
+from flightmart.reporting import log_report
 from flightmart.schemas import SHEETS
 from flightmart.session import build_session
 from flightmart.sources.tables import read_layer
@@ -49,6 +49,7 @@ ARGUMENTS = {
     "job": {"choices": STREAMING_JOBS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the list command"},
     "--flights-table": {"default": "flights", "help": "name of the all-text flights table"},
+    "--clock-format": {"action": "append", "default": [], "help": "further pattern for flight times, such as H:mm"},
     "--start-at": {"choices": STAGES, "default": STAGES[0], "help": "stage at which to restart"},
     "--redact": {"action": "store_true", "help": "also withhold or mask what is otherwise left readable"},
     "--interval": {"help": 'keep running, with a batch every so often, such as "5 minutes"'},
@@ -63,7 +64,7 @@ def bronze(spark: SparkSession, args: Namespace) -> None:
 
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Clean, mask and deduplicate bronze into silver."""
-    log_report("Silver", build_silver(spark, args.bronze_dir, args.silver_dir, args.flights_table))
+    log_report("Silver", build_silver(spark, args.bronze_dir, args.silver_dir, args.flights_table, args.clock_format))
 
 
 def gold(spark: SparkSession, args: Namespace) -> None:
@@ -73,7 +74,8 @@ def gold(spark: SparkSession, args: Namespace) -> None:
 
 def layers(spark: SparkSession, args: Namespace) -> None:
     """Run bronze, silver and gold in order."""
-    tables = run_layers(read_workbooks(spark, args.workbooks), args.output_root, args.start_at, args.redact)
+    workbooks = read_workbooks(spark, args.workbooks)
+    tables = run_layers(workbooks, args.output_root, args.start_at, args.redact, args.clock_format)
     log_report("Gold", row_counts(tables))
 
 
@@ -126,9 +128,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     bronze: ("workbooks", "bronze_dir"),
-    silver: ("bronze_dir", "silver_dir", "--flights-table"),
+    silver: ("bronze_dir", "silver_dir", "--flights-table", "--clock-format"),
     gold: ("silver_dir", "gold_dir", "--redact"),
-    layers: ("workbooks", "output_root", "--start-at", "--redact"),
+    layers: ("workbooks", "output_root", "--start-at", "--redact", "--clock-format"),
     dashboard: ("gold_dir", "dashboard_dir"),
     audit: ("data_dir", "output_root", "--redact"),
     audit_workbooks: ("workbooks", "output_root", "--redact"),

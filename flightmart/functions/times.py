@@ -3,6 +3,8 @@
 Timestamps are zone-less throughout, so the session time zone and daylight saving never affect a result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,20 +29,27 @@ def _as_seconds(hours_minutes_seconds: Column) -> Column:
     return hours.try_cast("int") * HOUR_SECONDS + minutes.try_cast("int") * 60 + seconds.try_cast("int")
 
 
-def clock_seconds(text: Column) -> Column:
-    """Seconds since midnight of a 12-hour or 24-hour clock text, else null."""
+def clock_seconds(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """Seconds since midnight of a 12-hour or 24-hour clock text, else null.
+
+    ``other_formats`` are Spark datetime patterns to try as well, such as ``H:mm`` or ``yyyy-MM-dd HH:mm:ss``.
+    """
     half_day = DAY_SECONDS // 2
     since_twelve = _as_seconds(F.substring_index(text, " ", 1)) % half_day
     afternoon = F.when(F.substring(text, -2, 1).isin("P", "p"), half_day).otherwise(0)
-    return F.when(matches_whole(text, TWELVE_HOUR_CLOCK), since_twelve + afternoon).when(
-        matches_whole(text, TWENTY_FOUR_HOUR_CLOCK), _as_seconds(text)
+    in_utc = F.concat(text, F.lit(" Z"))
+    instants = [F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in other_formats]
+    return F.coalesce(
+        F.when(matches_whole(text, TWELVE_HOUR_CLOCK), since_twelve + afternoon),
+        F.when(matches_whole(text, TWENTY_FOUR_HOUR_CLOCK), _as_seconds(text)),
+        *[F.pmod(F.unix_seconds(instant), F.lit(DAY_SECONDS)) for instant in instants],
     )
 
 
-def clock_duration_hours(departure: Column, arrival: Column) -> Column:
+def clock_duration_hours(departure: Column, arrival: Column, other_formats: Sequence[str] = ()) -> Column:
     """Hours between two clock texts, to two decimals. An earlier arrival is on the next day."""
-    seconds = F.pmod(clock_seconds(arrival) - clock_seconds(departure), F.lit(DAY_SECONDS))
-    return round_half_even(seconds / HOUR_SECONDS)
+    seconds = clock_seconds(arrival, other_formats) - clock_seconds(departure, other_formats)
+    return round_half_even(F.pmod(seconds, F.lit(DAY_SECONDS)) / HOUR_SECONDS)
 
 
 def elapsed_seconds(text: Column) -> Column:
@@ -76,7 +85,7 @@ def add_days(timestamp: Column, days: Column) -> Column:
 def days_to_plausible(hours: Column, max_hours: float, max_days: int) -> Column:
     """The fewest whole days, up to ``max_days``, that bring a duration between 0 and ``max_hours``.
 
-    Null if no number of days does. Only the first shift that is not negative can fit, so none is tried twice.
+    Null if no number of days does. Only the least shift that leaves the duration not negative is tried.
     """
     days = F.greatest(F.ceil(-hours / 24), F.lit(0))
     return F.when((days <= max_days) & (hours + days * 24 <= max_hours), days.cast("int"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import lookup
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.ordering import BEFORE, GROUP_TOTAL, integer_block, with_running_total
 from flightmart.operators.sizing import reusable
 from flightmart.schemas import ROW_ID, data_columns
@@ -60,7 +60,7 @@ def key_collisions(table: DataFrame, key: str) -> DataFrame:
 
     The new key is the old one with ``-DUP1``, ``-DUP2`` and so on appended in delivery order.
     """
-    keyed = with_all(table.select(ROW_ID, key), key)
+    keyed = without_nulls(table.select(ROW_ID, key), key)
     shared = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
     colliding = lookup(keyed, reusable(shared), key, "left_semi")
     return with_running_total(colliding, [key], [ROW_ID], integer_block(F.col(ROW_ID))).select(

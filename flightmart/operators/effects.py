@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import lookup
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.schemas import ROW_ID
 from flightmart.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def fit_effects(rows: DataFrame, label: str, terms: Sequence[Sequence[str]], def
 def _shrunk_effects(cells: DataFrame, term: Sequence[str]) -> DataFrame:
     n, residual, offset = F.col("n"), F.col("mean") - F.col(PREDICTION), F.col("offset")
     groups = materialize(
-        with_all(cells, *term)
+        without_nulls(cells, *term)
         .groupBy(*term)
         .agg(
             F.sum(n).alias("n"),

@@ -147,17 +147,16 @@ def page_rank(
     def settle(inflow: DataFrame) -> DataFrame:
         return materialize(_settle_blocks(inflow.withColumn("block", block_of("node")), within, tolerance))
 
-    scores = settle(own_inflow)
-    settled = block_count == 1
-    while not settled:
+    scores, previous_sum = settle(own_inflow), 0.0
+    while True:
+        # Every score only grows from pass to pass, so their sum tells how much all of them moved.
+        score_sum = scores.agg(total("score")).first()[0]
+        if block_count == 1 or score_sum - previous_sum <= tolerance * score_sum:
+            return nodes.join(scores, "node").withColumn("score", F.col("score") / score_sum)
         sent = lookup(between, scores.withColumnRenamed("node", "source"), "source", spread_by=ENDS)
         received = sent.select("destination", F.col("share") * F.col("score"))
-        previous = scores
-        scores = settle(own_inflow.union(received).groupBy("node").agg(F.sum("inflow").alias("inflow")))
-        # Every score only grows from pass to pass, so the sums tell how much all of them moved.
-        before, after = (state.agg(F.sum("score")).first()[0] for state in (previous, scores))
-        settled = after - before <= tolerance * after
-    return nodes.join(scores, "node").withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+        inflow = own_inflow.union(received).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+        scores, previous_sum = settle(inflow), score_sum
 
 
 def _settle_blocks(nodes: DataFrame, flows: DataFrame, tolerance: float) -> DataFrame:

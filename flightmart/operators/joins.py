@@ -79,7 +79,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of several tables, each led by its table's name in the column ``label``."""
     return union_all(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
 

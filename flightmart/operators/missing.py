@@ -20,6 +20,6 @@ def drop_empty_rows(table: DataFrame) -> DataFrame:
     return table.dropna("all", subset=data_columns(table))
 
 
-def with_all(table: DataFrame, *columns: str) -> DataFrame:
+def without_nulls(table: DataFrame, *columns: str) -> DataFrame:
     """Keep rows where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
     return table.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from flightmart.functions.numbers import or_false
 from flightmart.operators.joins import lookup, union_all
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import reusable
 from flightmart.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ CLIPPED_COLUMNS = "passes int, kept_count bigint, removed_count bigint, mean dou
 def group_baselines(table: DataFrame, key: str, value: str) -> DataFrame:
     """``mean`` and sample deviation ``std`` per non-null key; ``std`` is 0 without any spread."""
     spread = F.when(F.min(value) < F.max(value), F.stddev_samp(value)).otherwise(0.0)
-    return with_all(table, key).groupBy(key).agg(F.avg(value).alias("mean"), spread.alias("std"))
+    return without_nulls(table, key).groupBy(key).agg(F.avg(value).alias("mean"), spread.alias("std"))
 
 
 def is_outlier(value: Column, mean: Column, std: Column, deviations: float) -> Column:
@@ -58,7 +58,7 @@ def clipped_baselines(
     """
     keys = list(keys)
     counts = materialize(
-        with_all(table, value, *keys).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows"))
+        without_nulls(table, value, *keys).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows"))
     )
     wide_groups = reusable(
         counts.groupBy(*keys)

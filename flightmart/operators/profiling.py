@@ -9,8 +9,8 @@ from pyspark.sql.types import NumericType, TimestampNTZType
 from flightmart.functions.numbers import total
 from flightmart.functions.times import epoch_seconds
 from flightmart.operators.dedup import FIRST_ROW_ID, rows_of_repeated_keys
-from flightmart.operators.joins import lookup, side_by_side, stack
-from flightmart.operators.missing import with_all
+from flightmart.operators.joins import lookup, side_by_side, union_labelled
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.quantiles import QUARTILES, exact_quantiles
 from flightmart.operators.sizing import reusable
 from flightmart.schemas import ROW_ID, data_columns
@@ -35,7 +35,7 @@ def as_metrics(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
     """The number of rows per ``table_name``. For stored Parquet tables, this reads only the footers."""
-    return stack({label: table.agg(F.count("*").alias(name)) for label, table in tables.items()}, "table_name")
+    return union_labelled({label: table.agg(F.count("*").alias(name)) for label, table in tables.items()}, "table_name")
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,7 +44,7 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
         name: table.agg(F.count("*").alias("row_count"), F.lit(len(data_columns(table))).alias("column_count"))
         for name, table in tables.items()
     }
-    return stack(shapes, "table_name")
+    return union_labelled(shapes, "table_name")
 
 
 def null_counts(table: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def describe_numbers(table: DataFrame, value: str, keys: Sequence[str] = ()) ->
 
 def describe_labels(table: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """The number of distinct non-null values and the most frequent one; the lowest wins a tie."""
-    counts = with_all(table, value).groupBy(*keys, value).count()
+    counts = without_nulls(table, value).groupBy(*keys, value).count()
     return counts.groupBy(*keys).agg(
         F.count("*").alias("unique_count"),
         F.min_by(value, F.struct(-F.col("count"), value)).alias("top_value"),

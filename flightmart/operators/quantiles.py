@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.ordering import BEFORE, GROUP_TOTAL, double_block, with_running_total
 from flightmart.operators.sizing import for_sketching
 
@@ -20,7 +20,7 @@ def exact_quantiles(
     Spark's ``percentile`` and ``median`` gather a group's distinct values in one task. This counts the
     distinct values instead and finds the wanted positions with a distributed running total.
     """
-    counts = with_all(table, value, *keys).groupBy(*keys, value).count()
+    counts = without_nulls(table, value, *keys).groupBy(*keys, value).count()
     placed = with_running_total(counts, keys, [value], double_block(F.col(value)), F.col("count"))
 
     def quantile(level: float) -> Column:
@@ -41,7 +41,7 @@ def estimated_quantiles(
     """
     sketch = F.percentile_approx(value, list(levels.values()), round(1 / rank_error))
     summary = (
-        for_sketching(with_all(table, value, *keys))
+        for_sketching(without_nulls(table, value, *keys))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("value_count"),

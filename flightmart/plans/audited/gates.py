@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.errors import QualityGateError
-from flightmart.operators.joins import stack
+from flightmart.operators.joins import union_labelled
 from flightmart.operators.profiling import duplicate_keys
 from flightmart.plans.audited.flights import identified_flights, reported_hours
 
@@ -33,7 +33,7 @@ def checks_before_and_after(raw_flights: DataFrame) -> DataFrame:
         "raw": raw_flights.withColumn("duration_hours", reported_hours()),
         "clean": identified_flights(raw_flights),
     }
-    return stack({stage: flight_checks(flights) for stage, flights in stages.items()}, "stage")
+    return union_labelled({stage: flight_checks(flights) for stage, flights in stages.items()}, "stage")
 
 
 def count_violations(clean_flights: DataFrame) -> dict[str, int]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import percent, round_half_even, total
 from flightmart.operators.joins import lookup, side_by_side
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.ordering import largest_first, top_rows
 from flightmart.operators.profiling import as_metrics
 from flightmart.operators.quantiles import exact_quantiles
@@ -46,7 +46,7 @@ def duration_by_airline(flights: DataFrame) -> DataFrame:
 def route_traffic(flights: DataFrame) -> DataFrame:
     """Per directed route, the flights with an id, the mean duration and the outliers, busiest first."""
     routes = (
-        with_all(flights, *ROUTE)
+        without_nulls(flights, *ROUTE)
         .groupBy(*ROUTE, "route")
         .agg(
             F.count("flight_id").alias("flight_count"),
@@ -83,7 +83,7 @@ def booking_status(bookings: DataFrame) -> DataFrame:
 def revenue_by_method(payments: DataFrame) -> DataFrame:
     """Sum, mean and number of the valid amounts per payment method. Works on streams too."""
     return (
-        with_all(payments, "payment_method")
+        without_nulls(payments, "payment_method")
         .groupBy("payment_method")
         .agg(
             total("amount").alias("total_revenue"),
@@ -95,7 +95,7 @@ def revenue_by_method(payments: DataFrame) -> DataFrame:
 
 def bookings_per_flight(bookings: DataFrame) -> DataFrame:
     """``booking_count`` per flight id that bookings name; all statuses and repeated rows count."""
-    return with_all(bookings, "flight_id").groupBy("flight_id").agg(F.count("*").alias("booking_count"))
+    return without_nulls(bookings, "flight_id").groupBy("flight_id").agg(F.count("*").alias("booking_count"))
 
 
 def load_by_flight(flights: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ from flightmart.concurrency import for_each, together
 from flightmart.errors import MissingInputError
 from flightmart.functions.numbers import total
 from flightmart.functions.privacy import mask_email_ends
-from flightmart.operators.joins import side_by_side, stack
+from flightmart.operators.joins import side_by_side, union_labelled
 from flightmart.operators.profiling import as_metrics, row_counts
 from flightmart.plans.audited import anomalies, gates, kpis, records
 from flightmart.plans.audited.flights import audit_flights, fact_flights
-from flightmart.plans.quality.profile import log_profile, log_shapes
+from flightmart.plans.quality.profile import log_profile
+from flightmart.reporting import log_shapes
 from flightmart.schemas import SHEETS
 from flightmart.settings import mask_salt
 from flightmart.sources.csv_export import write_csv
@@ -34,6 +35,13 @@ CLEANED_DATASET, KPI_SUMMARY, ANOMALY_LOGS = "cleaned_dataset", "kpi_summary", "
 LOG_TABLE, CONFLICTS_TABLE = "anomaly_log", "passenger_id_conflicts"
 REJECTIONS_TABLE = "rejected_workbooks"
 
+# What each sheet is published as, and what each check is called in the summary.
+CLEANED_TABLES = {
+    "flights": "fact_flights",
+    "bookings": "dim_bookings",
+    "payments": "fact_payments",
+    "passengers": "dim_passengers",
+}
 CHECK_METRICS = {
     gates.UNIQUE_FLIGHT_ID: "repeated_flight_ids",
     gates.NON_NEGATIVE_DURATION: "negative_durations",
@@ -51,12 +59,12 @@ class AuditRun:
 
     def manifest(self) -> DataFrame:
         """One row per output, with its bundle, its size and whether it was published."""
-        sizes = stack({bundle: row_counts(tables) for bundle, tables in self.bundles.items()}, "bundle")
+        sizes = union_labelled({bundle: row_counts(tables) for bundle, tables in self.bundles.items()}, "bundle")
         return sizes.withColumn("published", F.lit(self.published))
 
     def summary(self) -> DataFrame:
         """The run's key figures as ``scope``, ``metric`` and ``value``."""
-        clean = dict(zip(SHEETS, self.bundles[CLEANED_DATASET].values()))
+        clean = {sheet: self.bundles[CLEANED_DATASET][name] for sheet, name in CLEANED_TABLES.items()}
         rows = side_by_side([row_counts(self.raw, "raw_rows"), row_counts(clean, "clean_rows")], ["table_name"])
         accounts = rows.withColumn("removed_rows", F.col("raw_rows") - F.col("clean_rows"))
         durations = clean["flights"].agg(
@@ -70,7 +78,7 @@ class AuditRun:
             "anomalies": as_metrics(issues.agg(total("count").alias("total"))).union(issues),
             "checks": as_metrics(issues.sparkSession.range(1, numPartitions=1).select(*checks)),
         }
-        return stack(scopes, "scope").union(as_metrics(accounts, ["table_name"]))
+        return union_labelled(scopes, "scope").union(as_metrics(accounts, ["table_name"]))
 
 
 def run_audit(raw: Tables, output_root: str, redact: bool = False) -> AuditRun:
@@ -150,7 +158,7 @@ def accept_workbooks(workbooks: DataFrame, report_dir: str) -> Tables:
     decoded = materialize(decode(workbooks), partition_by=["sheet"])
     log_problems(write_table(delivery_problems(decoded), report_dir, REJECTIONS_TABLE))
     tables = typed_tables(decoded)
-    log_shapes(tables, "Accepted")
+    log_shapes("Accepted", tables)
     return tables
 
 

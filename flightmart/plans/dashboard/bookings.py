@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.cube import cube_with_distinct_count
 from flightmart.operators.joins import lookup
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.plans.layered.gold import is_long_haul
 from flightmart.plans.layered.kpis import tally_bookings
 from flightmart.schemas import ROUTE, ROW_ID
@@ -39,7 +39,7 @@ def activity_per_passenger(passengers: DataFrame, facts: DataFrame) -> DataFrame
     activity = per_airline.groupBy("passenger_id").agg(
         *[F.sum(name).alias(name) for name in measures], F.min_by("airline", preference).alias("top_airline")
     )
-    known = with_all(passengers.select("passenger_id"), "passenger_id")
+    known = without_nulls(passengers.select("passenger_id"), "passenger_id")
     return known.join(activity, "passenger_id", "left").withColumns({n: F.zeroifnull(n) for n in measures})
 
 
@@ -48,7 +48,7 @@ def visible_to_managers(facts: DataFrame, hub_managers: DataFrame) -> DataFrame:
 
     This selects rows; restricting who may read them is up to the storage that serves them.
     """
-    teams = with_all(hub_managers, "hub").groupBy("hub").agg(F.collect_set("manager"))
+    teams = without_nulls(hub_managers, "hub").groupBy("hub").agg(F.collect_set("manager"))
     for end in ROUTE:
         facts = lookup(facts, teams.toDF(end, f"{end}_managers"), end)
     managers = F.array_union(*[F.coalesce(f"{end}_managers", F.array()) for end in ROUTE])

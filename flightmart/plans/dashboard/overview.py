@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import percent, total
 from flightmart.operators.joins import lookup, side_by_side
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import reusable
 from flightmart.plans.layered.gold import is_long_haul
 from flightmart.plans.layered.kpis import cancellation_rate_pct, tally_bookings
@@ -30,7 +30,7 @@ def duration_bins(flights: DataFrame, width_hours: float = 0.5) -> DataFrame:
     bins = flights.groupBy(bin_start.alias("bin_start")).agg(
         F.count("*").alias("flight_count"), F.count_if(is_long_haul()).alias("long_haul_count")
     )
-    return with_all(bins, "bin_start")
+    return without_nulls(bins, "bin_start")
 
 
 def airline_comparison(flights: DataFrame, sales: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def monthly_trends(distinct_flights: DataFrame) -> DataFrame:
     """
     month, count = F.col("month_start"), F.col("flight_count")
     monthly = reusable(
-        with_all(distinct_flights, "departure_time")
+        without_nulls(distinct_flights, "departure_time")
         .groupBy("airline", F.trunc(F.col("departure_time").cast("date"), "month").alias("month_start"))
         .agg(F.count("*").alias("flight_count"))
     )

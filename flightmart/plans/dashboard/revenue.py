@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.numbers import total
 from flightmart.operators.dedup import later_rows
 from flightmart.operators.joins import union_all
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.plans.layered.kpis import tally_by_flight
 from flightmart.plans.layered.silver import clean_payments, parse_payments
 
@@ -16,7 +16,7 @@ PAYMENT_BUCKETS = ("duplicate", "invalid_amount", "no_booking", "no_flight", "no
 
 def with_revenue(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     """Clean bookings with ``revenue``, the sum of their valid amounts or null. The join is one to one."""
-    paid = with_all(payments, "booking_id").groupBy("booking_id").agg(F.sum("amount").alias("revenue"))
+    paid = without_nulls(payments, "booking_id").groupBy("booking_id").agg(F.sum("amount").alias("revenue"))
     return bookings.join(paid, "booking_id", "left")
 
 

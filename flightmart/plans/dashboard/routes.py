@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import total
-from flightmart.operators.joins import stack
-from flightmart.operators.missing import with_all
+from flightmart.operators.joins import union_labelled
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.ordering import with_ranks
 from flightmart.operators.sizing import reusable
 from flightmart.operators.sketches import distinct_sketch
@@ -23,7 +23,7 @@ PASSENGER_SCOPES = {"route": ROUTE, "source": ("source",), "all": ()}
 
 def route_totals(sales: DataFrame) -> DataFrame:
     """Bookings and revenue per booked directed route; see ``flight_sales``."""
-    return with_all(sales, *ROUTE).groupBy(*ROUTE).agg(*[F.sum(name).alias(name) for name in MEASURES])
+    return without_nulls(sales, *ROUTE).groupBy(*ROUTE).agg(*[F.sum(name).alias(name) for name in MEASURES])
 
 
 def rank_routes(totals: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def route_passengers(facts: DataFrame) -> DataFrame:
     The facts are sketched once per route; wider scopes merge the sketches, so nobody is counted twice.
     """
     sketches = reusable(
-        with_all(facts, *ROUTE)
+        without_nulls(facts, *ROUTE)
         .groupBy(*ROUTE)
         .agg(F.count("*").alias("bookings"), distinct_sketch("passenger_id").alias("passengers"))
     )
@@ -81,4 +81,4 @@ def route_passengers(facts: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("passengers")).alias("approx_passengers"),
     ]
     scopes = {scope: sketches.groupBy(*keys).agg(*measures) for scope, keys in PASSENGER_SCOPES.items()}
-    return stack(scopes, "scope").fillna("")
+    return union_labelled(scopes, "scope").fillna("")

@@ -7,7 +7,7 @@ from flightmart.functions.text import matches_whole, strip
 from flightmart.operators.dedup import FIRST_ROW_ID, rows_of_repeated_keys
 from flightmart.operators.graphs import connected_components
 from flightmart.operators.joins import lookup
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import reusable
 from flightmart.schemas import ROW_ID
 
@@ -27,14 +27,14 @@ def identity_clusters(passengers: DataFrame) -> DataFrame:
     """Every record with its cluster: the cluster's lowest ``row_id``, its size and its number of ids."""
     # An id has no @ and an email has one, so both kinds can share a column.
     links = passengers.select(ROW_ID, F.explode(F.array(usable_national_id(), usable_email())).alias("link"))
-    shared = rows_of_repeated_keys(reusable(with_all(links, "link")), "link")
+    shared = rows_of_repeated_keys(reusable(without_nulls(links, "link")), "link")
     components = connected_components(shared.select(ROW_ID, FIRST_ROW_ID).toDF("source", "destination"))
 
     records = reusable(
         passengers.select(ROW_ID, "passenger_id").join(components.toDF(ROW_ID, "component"), ROW_ID, "left")
     )
     clusters = (
-        with_all(records, "component")
+        without_nulls(records, "component")
         .groupBy("component")
         .agg(
             F.min(ROW_ID).alias("cluster_id"),

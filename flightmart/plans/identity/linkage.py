@@ -18,7 +18,7 @@ from flightmart.functions.numbers import or_false
 from flightmart.functions.text import matches_whole, null_if_missing_word, strip, strip_id_symbols
 from flightmart.operators.dedup import FIRST_ROW_ID, rows_of_repeated_keys
 from flightmart.operators.joins import lookup
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import reusable
 from flightmart.plans.identity.clusters import usable_email
 from flightmart.schemas import ROW_ID
@@ -108,14 +108,14 @@ def _lasting_part(field: str, value: Column) -> Column:
 def _shared_details(profiles: DataFrame) -> DataFrame:
     """One row per record and detail that other records have too, with the ``count`` of those that do."""
     parts = {field: _lasting_part(field, F.col(field)) for field in (*CONTACT_AGREEMENT, "passenger_id")}
-    details = with_all(profiles.withColumns(parts).unpivot([ROW_ID, *NAMES], list(parts), "field", "part"), "part")
+    details = without_nulls(profiles.withColumns(parts).unpivot([ROW_ID, *NAMES], list(parts), "field", "part"), "part")
     counts = details.groupBy("field", "part").count().where(F.col("count") > 1)
     return lookup(details, reusable(counts), ["field", "part"], "inner")
 
 
 def _candidate_pairs(shared: DataFrame) -> DataFrame:
     name_keys = F.array(F.lit(""), *map(F.soundex, NAMES), F.concat_ws(" ", *NAMES))
-    blocks = with_all(shared.select("*", F.posexplode(name_keys).alias("kind", "name_key")), "name_key")
+    blocks = without_nulls(shared.select("*", F.posexplode(name_keys).alias("kind", "name_key")), "name_key")
     members = blocks.select(ROW_ID, F.struct("field", "part", "kind", "name_key").alias("block"))
     tied = rows_of_repeated_keys(members, "block")
     return tied.where(F.col(ROW_ID) > F.col(FIRST_ROW_ID)).select(ROW_ID, FIRST_ROW_ID).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import lookup, stack
+from flightmart.operators.joins import lookup, union_labelled
 from flightmart.operators.sizing import reusable
 from flightmart.plans.layered import kpis
 from flightmart.schemas import ROUTE
@@ -90,4 +90,4 @@ def kpi_overview(gold: Tables) -> DataFrame:
             first, second = [*map(F.col, groups), F.lit("")][:2]
             value = F.col(measure).cast("double")
             rows[measure] = table.select(first.alias("group_1"), second.alias("group_2"), value.alias("value"))
-    return stack(rows, "kpi")
+    return union_labelled(rows, "kpi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.labels import CANCELLED
 from flightmart.functions.numbers import percent
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.ordering import largest_first
 from flightmart.schemas import ROUTE
 
@@ -30,7 +30,7 @@ def tally_by_flight(bookings: DataFrame, flights: DataFrame, **further: Column)
 
 def avg_duration(flights: DataFrame, *keys: str) -> DataFrame:
     """Mean flight duration per combination of non-null keys."""
-    durations = with_all(flights, *keys).groupBy(*keys)
+    durations = without_nulls(flights, *keys).groupBy(*keys)
     return durations.agg(F.avg("calculated_duration_hours").alias("avg_duration_hours"))
 
 
@@ -42,7 +42,7 @@ def airline_flights(flights: DataFrame) -> DataFrame:
 
 def route_bookings(tallies: DataFrame) -> DataFrame:
     """Bookings of any status per directed route."""
-    return with_all(tallies, *ROUTE).groupBy(*ROUTE).agg(F.sum("total_bookings").alias("total_bookings"))
+    return without_nulls(tallies, *ROUTE).groupBy(*ROUTE).agg(F.sum("total_bookings").alias("total_bookings"))
 
 
 def cancellation_rate_pct() -> Column:
@@ -52,4 +52,4 @@ def cancellation_rate_pct() -> Column:
 
 def cancellation_rate(tallies: DataFrame) -> DataFrame:
     """The percentage of cancelled bookings per booked airline."""
-    return with_all(tallies, "airline").groupBy("airline").agg(cancellation_rate_pct())
+    return without_nulls(tallies, "airline").groupBy("airline").agg(cancellation_rate_pct())

@@ -1,13 +1,14 @@
 """The three layers in order, under one output root."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from flightmart.plans.layered.bronze import build_bronze
 from flightmart.plans.layered.gold import build_gold
 from flightmart.plans.layered.silver import build_silver
-from flightmart.plans.quality.profile import log_report
+from flightmart.reporting import log_report
 from flightmart.sources.storage import join_path
 from flightmart.sources.tables import Tables
 
@@ -16,7 +17,13 @@ log = logging.getLogger(__name__)
 STAGES = ("bronze", "silver", "gold")
 
 
-def run_layers(workbooks: DataFrame, output_root: str, start_at: str = "bronze", redact: bool = False) -> Tables:
+def run_layers(
+    workbooks: DataFrame,
+    output_root: str,
+    start_at: str = "bronze",
+    redact: bool = False,
+    clock_formats: Sequence[str] = (),
+) -> Tables:
     """Rebuild the layers from ``start_at`` on and return the gold tables.
 
     Each stage reads only what the one before has stored, so a stopped run restarts at its unfinished stage.
@@ -28,7 +35,7 @@ def run_layers(workbooks: DataFrame, output_root: str, start_at: str = "bronze",
         build_bronze(workbooks, bronze_dir)
         log.info("Bronze is complete")
     if "silver" in pending:
-        log_report("Silver", build_silver(spark, bronze_dir, silver_dir))
+        log_report("Silver", build_silver(spark, bronze_dir, silver_dir, clock_formats=clock_formats))
         log.info("Silver is complete")
     gold = build_gold(spark, silver_dir, gold_dir, redact)
     log.info("Gold is complete")

@@ -4,6 +4,9 @@ Where the id itself needs no cleaning, rows are deduplicated first: dropped rows
 and the shuffle carries raw values, which are shorter than their hashes. Unknown columns pass through.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +22,14 @@ from flightmart.operators.profiling import row_counts
 from flightmart.sources.tables import Tables, read_layer, write_tables
 
 
-def clean_flights(flights: DataFrame) -> DataFrame:
-    """One row per normalized flight id, with a standard airline and the duration between its clock times."""
+def clean_flights(flights: DataFrame, clock_formats: Sequence[str] = ()) -> DataFrame:
+    """One row per normalized flight id, with a standard airline and the duration between its clock times.
+
+    ``clock_formats`` are datetime patterns to accept besides 12-hour and 24-hour clock text.
+    """
     firsts = keep_first(flights.withColumn("flight_id", normalize_id(F.col("flight_id"))), "flight_id")
-    return firsts.withColumns(
-        {
-            "airline": canonical_airline(F.col("airline")),
-            "calculated_duration_hours": clock_duration_hours(F.col("departure_time"), F.col("arrival_time")),
-        }
-    )
+    duration = clock_duration_hours(F.col("departure_time"), F.col("arrival_time"), clock_formats)
+    return firsts.withColumns({"airline": canonical_airline(F.col("airline")), "calculated_duration_hours": duration})
 
 
 def mask_bookings(bookings: DataFrame) -> DataFrame:
@@ -78,7 +80,11 @@ CLEANERS = {
 
 
 def build_silver(
-    spark: SparkSession, bronze_dir: str, silver_dir: str, flights_table: str = "flights"
+    spark: SparkSession,
+    bronze_dir: str,
+    silver_dir: str,
+    flights_table: str = "flights",
+    clock_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the silver tables from the stored bronze and account for their rows.
 
@@ -87,7 +93,8 @@ def build_silver(
     bronze = read_layer(spark, bronze_dir, require_all=False, flights_table=flights_table)
     if not bronze:
         raise MissingInputError(f"Folder {bronze_dir} holds no bronze table")
-    silver = write_tables(spark, {name: CLEANERS[name](table) for name, table in bronze.items()}, silver_dir)
+    cleaners = CLEANERS | {"flights": partial(clean_flights, clock_formats=clock_formats)}
+    silver = write_tables(spark, {name: cleaners[name](table) for name, table in bronze.items()}, silver_dir)
     return row_accounts(bronze, silver)
 
 

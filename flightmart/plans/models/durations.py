@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.labels import fold_label
 from flightmart.operators.effects import PREDICTION, fit_effects
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import reusable
 from flightmart.plans.audited.flights import MAX_PLAUSIBLE_HOURS, plausible_hours
 from flightmart.plans.models.splits import training_rows, with_split
@@ -21,7 +21,7 @@ def predict_durations(flights: DataFrame) -> DataFrame:
     A route that was never flown is predicted from its return route, or else from the overall mean.
     """
     source, destination = (fold_label(F.col(end)) for end in ROUTE)
-    examples = with_all(flights, *ROUTE).select(
+    examples = without_nulls(flights, *ROUTE).select(
         ROW_ID,
         plausible_hours().alias("actual_hours"),
         F.concat_ws("-", F.least(source, destination), F.greatest(source, destination)).alias("airport_pair"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.graphs import page_rank, shortest_paths
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.plans.audited.flights import plausible_hours
 from flightmart.schemas import ROUTE
 
@@ -19,12 +19,12 @@ def connections(flights: DataFrame) -> DataFrame:
         .groupBy(*ROUTE)
         .agg(F.avg(plausible_hours()).alias("length"))
     )
-    return shortest_paths(with_all(legs, "length")).withColumnsRenamed({"hops": "min_legs", "length": "min_hours"})
+    return shortest_paths(without_nulls(legs, "length")).withColumnsRenamed({"hops": "min_legs", "length": "min_hours"})
 
 
 def hub_scores(flights: DataFrame) -> DataFrame:
     """Each airport's departures, arrivals and PageRank, with routes weighted by their flights."""
-    routes = with_all(flights, *ROUTE).groupBy(*ROUTE).agg(F.count("*").alias("weight"))
+    routes = without_nulls(flights, *ROUTE).groupBy(*ROUTE).agg(F.count("*").alias("weight"))
     return page_rank(routes).withColumnsRenamed(
         {"node": "airport", "out_weight": "departures", "in_weight": "arrivals", "score": "hub_score"}
     )

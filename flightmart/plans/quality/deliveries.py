@@ -1,11 +1,11 @@
-"""Checks on what was delivered: the layout of each workbook, resent files, and damaged flight references."""
+"""Checks on what was delivered: the layout of each workbook, resent files, and damaged flight ids."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.text import strip_id_symbols
 from flightmart.operators.joins import lookup
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import reusable
 from flightmart.schemas import ROW_ID, SHEET_COLUMNS
 from flightmart.sources.workbooks import PRESENT, decode, sheet_reports
@@ -57,13 +57,13 @@ def recover_flight_matches(bookings: DataFrame, flights: DataFrame) -> DataFrame
     """Match every raw booking to the first flight whose id is the same without case, padding and symbols.
 
     ``match_kind`` is exact if some flight spells the id as the booking does, else recovered or unmatched.
-    Each distinct reference is resolved once, so the bookings themselves take part in a single join.
+    Each distinct spelling is resolved once, so the bookings themselves take part in a single join.
     """
     canonical = strip_id_symbols(F.col("flight_id")).alias("canonical_flight_id")
     first_flights = flights.groupBy(canonical).agg(F.min(ROW_ID).alias("flight_row_id"))
     spellings = flights.select("flight_id", F.lit("exact").alias("match_kind")).distinct()
     resolved = (
-        with_all(bookings.select("flight_id"), "flight_id")
+        without_nulls(bookings.select("flight_id"), "flight_id")
         .distinct()
         .join(spellings, "flight_id", "left")
         .select("*", canonical)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.numbers import total
 from flightmart.functions.privacy import hash_salted, mask_email_initial, mask_keep_last_four, mask_phone_fixed
 from flightmart.functions.text import is_blank, matches_whole
-from flightmart.operators.joins import stack
+from flightmart.operators.joins import union_labelled
 from flightmart.schemas import ROW_ID
 from flightmart.sources.tables import Tables
 
@@ -21,7 +21,7 @@ SILVER_MASKS = {
 
 def mask_exposure(raw: Tables) -> DataFrame:
     """Per masked column, how many values the mask leaves fully shown or still singles out."""
-    return stack({column: _exposure_of(raw, column) for column in SILVER_MASKS}, "column_name")
+    return union_labelled({column: _exposure_of(raw, column) for column in SILVER_MASKS}, "column_name")
 
 
 def _exposure_of(raw: Tables, column: str) -> DataFrame:

@@ -1,18 +1,15 @@
 """The profile of the four raw tables, so that cleaning rules rest on evidence."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators import profiling
-from flightmart.operators.joins import stack
+from flightmart.operators.joins import union_labelled
 from flightmart.operators.sketches import distinct_estimates
+from flightmart.reporting import log_report
 from flightmart.schemas import RELATIONSHIPS, SHEET_KEYS, data_columns
 from flightmart.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 
 def key_profile(raw: Tables) -> DataFrame:
     """Each table's shape, and how many of its rows repeat a key."""
@@ -22,12 +19,12 @@ def key_profile(raw: Tables) -> DataFrame:
         )
         for name, table in raw.items()
     }
-    return stack(profiles, "table_name")
+    return union_labelled(profiles, "table_name")
 
 
 def null_profile(raw: Tables) -> DataFrame:
     """The number of nulls in each column that has any."""
-    return stack({name: profiling.null_counts(table) for name, table in raw.items()}, "table_name")
+    return union_labelled({name: profiling.null_counts(table) for name, table in raw.items()}, "table_name")
 
 
 def orphan_profile(raw: Tables) -> DataFrame:
@@ -36,29 +33,18 @@ def orphan_profile(raw: Tables) -> DataFrame:
         f"{child}_to_{parent}": profiling.orphan_count(raw[child], raw[parent], SHEET_KEYS[parent])
         for child, parent in RELATIONSHIPS
     }
-    return stack(orphans, "relationship")
+    return union_labelled(orphans, "relationship")
 
 
 def distinct_profile(raw: Tables) -> DataFrame:
     """The number of values in each column, and an estimate of how many are distinct."""
-    return stack({name: distinct_estimates(table) for name, table in raw.items()}, "table_name")
+    return union_labelled({name: distinct_estimates(table) for name, table in raw.items()}, "table_name")
 
 
 def dedup_loss_profile(raw: Tables) -> DataFrame:
     """Per column, how the rows that keeping the first per id would drop differ from the kept ones."""
     losses = {name: profiling.dedup_losses(table, SHEET_KEYS[name]) for name, table in raw.items()}
-    return stack(losses, "table_name")
-
-
-def log_report(title: str, report: DataFrame) -> None:
-    """Log each row of a report whose size the schemas fix, such as one row per table or column."""
-    for row in report.collect():
-        log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
-
-
-def log_shapes(tables: Tables, title: str) -> None:
-    """Log the rows and columns of each table."""
-    log_report(title, profiling.table_shapes(tables))
+    return union_labelled(losses, "table_name")
 
 
 def log_profile(raw: Tables) -> None:

@@ -7,7 +7,7 @@ from flightmart.functions.labels import canonical_status
 from flightmart.functions.numbers import round_half_even
 from flightmart.functions.text import normalize_id
 from flightmart.operators.dedup import keep_first
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.plans.audited.flights import UNRESOLVED, repair_arrivals
 from flightmart.plans.layered.silver import clean_flights, parse_payments
 from flightmart.schemas import ROW_ID
@@ -20,7 +20,7 @@ def lost_retries(payments: DataFrame) -> DataFrame:
     """
     retry = F.struct(F.col(ROW_ID).alias("retry_row_id"), "amount", "payment_method")
     attempts = (
-        with_all(parse_payments(payments), "payment_id")
+        without_nulls(parse_payments(payments), "payment_id")
         .groupBy("payment_id", "booking_id")
         .agg(F.min(ROW_ID).alias(ROW_ID), F.min(F.when(F.isnotnull("amount"), retry)).alias("first_valid"))
     )
@@ -34,7 +34,7 @@ def status_changes(bookings: DataFrame) -> DataFrame:
     A later row updates a booking only if it also has the same flight and passenger.
     """
     histories = (
-        with_all(bookings, "booking_id")
+        without_nulls(bookings, "booking_id")
         .groupBy("booking_id", "flight_id", "passenger_id")
         .agg(
             F.min(ROW_ID).alias(ROW_ID),
@@ -51,8 +51,8 @@ def feed_agreement(clock_flights: DataFrame, timestamp_flights: DataFrame) -> Da
 
     Each feed is reduced to the first row per normalized id, so the join is one to one.
     """
-    by_clock = with_all(clean_flights(clock_flights), "flight_id").alias("clock")
-    normalized = with_all(timestamp_flights.withColumn("flight_id", normalize_id(F.col("flight_id"))), "flight_id")
+    by_clock = without_nulls(clean_flights(clock_flights), "flight_id").alias("clock")
+    normalized = without_nulls(timestamp_flights.withColumn("flight_id", normalize_id(F.col("flight_id"))), "flight_id")
     by_timestamp = repair_arrivals(keep_first(normalized, "flight_id")).alias("stamped")
     verdict = (
         F.when(F.isnull("stamped.row_id"), "only_in_clock_feed")

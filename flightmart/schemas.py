@@ -54,7 +54,7 @@ SHEET_KEYS = {
     "passengers": "passenger_id",
 }
 
-# Child and parent of each reference between sheets; the child carries the parent's key.
+# Child and parent of each relationship between sheets; the child carries the parent's key.
 RELATIONSHIPS = (("bookings", "flights"), ("bookings", "passengers"), ("payments", "bookings"))
 
 

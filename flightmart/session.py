@@ -1,5 +1,8 @@
 """A Spark session with settings that suit these jobs. Results do not depend on any of them."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -8,14 +11,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A hash join needs no sort; it is chosen only when every partition of one side is measured this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streaming state goes to disk rather than onto the heap, and each batch uploads only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The salt is a literal of the hashing expression; keep it out of plans in logs.
     "spark.sql.redaction.string.regex": r"(?<=sha2\(cast\(concat\().*?(?=, \w+#\d+\))",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -27,3 +25,16 @@ def build_session(
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those of the settings that the session leaves unset."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,12 +1,14 @@
 """What all streaming jobs share: reading feeds, running, and finding their stored tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from flightmart.schemas import TABLE_SCHEMAS
+from flightmart.session import with_defaults
 from flightmart.sources.storage import join_path
 from flightmart.sources.versioned import VersionedTable
 
@@ -20,6 +22,7 @@ class StreamingJob(ABC):
     """Watches the delivered tables in ``data_dir``; keeps its tables and checkpoint under ``output_root``."""
 
     output_mode = "append"
+    default_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, data_dir: str, output_root: str, files_per_batch: int = FILES_PER_BATCH):
         self.spark = spark
@@ -43,13 +46,15 @@ class StreamingJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as "5 minutes"; without one, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", join_path(self.output_root, "checkpoint"))
             .trigger(**trigger)
             .foreachBatch(self.apply)
-            .start()
         )
+        # A query takes its own copy of the session's settings when it starts.
+        with with_defaults(self.spark, self.default_settings):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process every file that has arrived since the last run and return the result."""

@@ -10,7 +10,7 @@ from flightmart.functions.numbers import percent, total
 from flightmart.operators.dedup import keep_first
 from flightmart.operators.joins import lookup
 from flightmart.operators.merge import add_to_totals, merge_first
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import cached, reusable
 from flightmart.plans.audited.flights import repair_arrivals
 from flightmart.plans.audited.kpis import revenue_by_method
@@ -23,6 +23,14 @@ from flightmart.streaming.job import StreamingJob
 
 DAY_AND_ROUTE = ["departure_date", *ROUTE]
 
+# State that grows with the data is kept on disk rather than on the heap, and each batch uploads only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StatefulKpi(StreamingJob):
     """A job whose stream is an aggregation in Spark's state store, and whose result is the table ``kpi``."""
@@ -61,16 +69,17 @@ class RevenueByMethod(StatefulKpi):
 class DailyRouteTraffic(StatefulKpi):
     """Keeps the flights per day and route current; a late flight corrects the day on which it left.
 
-    Spark's state remembers every distinct flight, since a copy may come at any time; use the RocksDB state store
-    for that. A flight is new if all its sightings carry one batch's timestamp. Unlike ``dropDuplicates``, this
-    aggregation collapses copies before the shuffle, so a flood of them does not fill one task. New flights are
-    added to the stored totals, and only the days that they change are written.
+    Spark's state remembers every distinct flight, since a copy may come at any time. A flight is new if all its
+    sightings carry one batch's timestamp. Unlike ``dropDuplicates``, this aggregation collapses copies before
+    the shuffle, so a flood of them does not fill one task. New flights are added to the stored totals, and only
+    the days that they change are written.
     """
 
     output_mode = "update"
+    default_settings = STATE_ON_DISK
 
     def declare(self) -> DataFrame:
-        flights = with_all(self.feed("flights"), "departure_time", *ROUTE)
+        flights = without_nulls(self.feed("flights"), "departure_time", *ROUTE)
         seen = (
             flights.withColumn("batch_time", F.current_timestamp())
             .groupBy(*data_columns(flights))
@@ -137,7 +146,7 @@ def _with_mean_duration(totals: DataFrame) -> DataFrame:
 
 
 def _tally(bookings: DataFrame) -> DataFrame:
-    return tally_bookings(with_all(bookings, "airline"), "airline")
+    return tally_bookings(without_nulls(bookings, "airline"), "airline")
 
 
 def _with_rate(tallies: DataFrame) -> DataFrame:

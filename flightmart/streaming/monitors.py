@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightmart.operators.dedup import dropped_rows, keep_first
-from flightmart.operators.joins import lookup, stack, union_all
+from flightmart.operators.joins import lookup, union_all, union_labelled
 from flightmart.operators.merge import add_to_totals, merge_first
-from flightmart.operators.missing import with_all
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import cached
 from flightmart.plans.audited import anomalies
 from flightmart.plans.layered.silver import parse_payments
@@ -47,7 +47,7 @@ class AnomalyCounts(StreamingJob):
         self.first_passengers = self.table("first_passengers", entry)
         self.log = self.table("anomaly_log", entry, identity=[ROW_ID, "issue"])
         self.counts = self.table("anomaly_counts", StructType.fromDDL(COUNTS_SCHEMA), identity=["issue", "table_name"])
-        return stack(feeds, "feed")
+        return union_labelled(feeds, "feed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -97,11 +97,11 @@ class OrphanPayments(StreamingJob):
     def declare(self) -> DataFrame:
         feeds = {
             "payments": parse_payments(self.feed("payments")),
-            "bookings": with_all(self.feed("bookings").select("booking_id"), "booking_id"),
+            "bookings": without_nulls(self.feed("bookings").select("booking_id"), "booking_id"),
         }
         self.waiting = self.table("waiting_payments", feeds["payments"].schema)
         self.known = self.table("known_bookings", feeds["bookings"].schema)
-        return stack(feeds, "feed")
+        return union_labelled(feeds, "feed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -83,7 +83,7 @@ def zipped(parts: dict[str, str | bytes]) -> bytes:
     return buffer.getvalue()
 
 
-def with_part(content: bytes, name: str, replacement: str) -> bytes:
+def with_part(content: bytes, name: str, replacement: str | bytes) -> bytes:
     """The same workbook with one of its parts replaced."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         return zipped({part: archive.read(part) for part in archive.namelist()} | {name: replacement})

@@ -110,6 +110,12 @@ def test_salted_hash(spark):
         privacy.hash_salted(F.lit("P1234567"), "")
 
 
+def test_further_clock_formats(spark):
+    parse = partial(times.clock_seconds, other_formats=["H:mm", "yyyy-MM-dd HH:mm:ss"])
+    texts = ["1:00:00", "10:30", "2025-03-09 02:30:00", "1899-12-31 00:00:01", "10:3", "25:00", "noon", None]
+    assert apply(spark, parse, texts) == [3600, 37800, 9000, 1, None, None, None, None]
+
+
 def test_white_space_is_complete():
     assert set(text.WHITE_SPACE) == {c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()}
 

@@ -78,7 +78,10 @@ def test_layers_run_whole_alone_and_again(inbox, tmp_path):
     assert set((root / "bronze").rglob("*")) == bronze_files
     assert stored(root / "gold") == gold
 
+    assert run("silver", root / "bronze", root / "silver", "--clock-format", "yyyy-MM-dd HH:mm:ss") == 0
     assert run("gold", root / "silver", root / "gold", "--redact") == 0
+    durations = [tables["dim_flight"][0]["calculated_duration_hours"] for tables in (gold, stored(root / "gold"))]
+    assert durations == [None, 2.0]
     assert "Kim Contact" in str(gold) and "Kim Contact" not in str(stored(root / "gold"))
     assert run("dashboard", root / "gold", root / "dashboard") == 0
     assert stored(root / "dashboard")["route_matrix_total_revenue"] == [{"source": "AAA", "BBB": 10.5}]

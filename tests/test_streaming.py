@@ -77,6 +77,8 @@ def test_across_batches_and_a_crash(spark, tmp_path, odd_dir, name):
     if job is AnomalyCounts:
         monitored = f"FROM ({definition('anomaly_log')}) WHERE table_name <> 'flights'"
         assert_matches_sql(finished.log.read(), monitored, odd_dir)
+    if job is DailyRouteTraffic:
+        assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
     if job is SilverBookings:
         everything = spark.read.option("recursiveFileLookup", True).parquet(finished.silver.path)
         assert not {PASSPORTS[0], PHONES[0]} & {value for row in everything.collect() for value in row}

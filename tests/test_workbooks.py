@@ -1,7 +1,11 @@
 """Reading workbooks. The files are made up for the tests, and some are corrupted on purpose."""
 
+import io
 import os
+import random
 import re
+import zipfile
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
@@ -69,6 +73,22 @@ def test_positions_may_be_skipped_or_implied():
     assert xlsx.read_sheets(content, ["tab"]) == {"tab": [(1, {1: "1", 28: "2", 29: "3"}), (7, {}), (8, {1: "4"})]}
 
 
+def test_any_corruption_is_recognized_as_damage():
+    chance = random.Random(8)
+    intact = workbook({"flights": [["a", "b"], [1.5, datetime(2025, 1, 1)], [Raw(RICH_TEXT, 't="inlineStr"')]]})
+    archive = zipfile.ZipFile(io.BytesIO(intact))
+
+    def garbled(content: bytes) -> bytes:
+        at = chance.randrange(len(content))
+        return content[:at] + chance.choice([b"", b"9", b"x", chance.randbytes(1)]) + content[at + 1 :]
+
+    for _ in range(3000):
+        part = chance.choice(archive.namelist())
+        for content in (garbled(intact), with_part(intact, part, garbled(archive.read(part)))):
+            with suppress(*xlsx.DAMAGE):
+                xlsx.read_sheets(content, SHEETS)
+
+
 def test_bronze_keeps_extra_columns_and_reports_problems(spark, tmp_path, caplog):
     payments = [
         ["amount", "remarks", None, "payment_id", "remarks"],
