@@ -75,4 +75,4 @@ def normalize_id(identifier: Column) -> Column:
 def strip_id_symbols(identifier: Column) -> Column:
     """An id's ASCII letters and digits in upper case, or null if that leaves nothing or ``NAN``."""
     bare = F.upper(F.regexp_replace(identifier, "[^A-Za-z0-9]+", ""))
-    return null_if_missing_word(bare, ("", "NAN"))
+    return F.nullif(F.nullif(bare, F.lit("")), F.lit("NAN"))

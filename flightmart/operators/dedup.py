@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import hot_keys, lookup
 from flightmart.operators.missing import without_nulls
 from flightmart.operators.ordering import BEFORE, GROUP_TOTAL, integer_block, with_running_total
 from flightmart.operators.sizing import reusable
@@ -30,13 +30,14 @@ def rows_of_repeated_keys(table: DataFrame, key: str) -> DataFrame:
     """
     # Within a struct, a null key equals another null key.
     null_safe_key = F.struct(key).alias("_key")
-    repeated = (
+    repeated = reusable(
         table.groupBy(key)
         .agg(F.min(ROW_ID).alias(FIRST_ROW_ID), F.count("*").alias("_rows"))
         .where(F.col("_rows") > 1)
-        .select(null_safe_key, FIRST_ROW_ID)
+        .select(null_safe_key, FIRST_ROW_ID, "_rows")
     )
-    return lookup(table.select("*", null_safe_key), reusable(repeated), "_key", "inner").drop("_key")
+    hot = hot_keys(repeated, ["_key"], counted="_rows")
+    return lookup(table.select("*", null_safe_key), repeated, "_key", "inner", hot=hot).drop("_key", "_rows")
 
 
 def later_rows(table: DataFrame, key: str) -> DataFrame:
@@ -61,8 +62,8 @@ def key_collisions(table: DataFrame, key: str) -> DataFrame:
     The new key is the old one with ``-DUP1``, ``-DUP2`` and so on appended in delivery order.
     """
     keyed = without_nulls(table.select(ROW_ID, key), key)
-    shared = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
-    colliding = lookup(keyed, reusable(shared), key, "left_semi")
+    shared = reusable(keyed.groupBy(key).count().where(F.col("count") > 1))
+    colliding = lookup(keyed, shared, key, "left_semi", hot=hot_keys(shared, [key], counted="count"))
     return with_running_total(colliding, [key], [ROW_ID], integer_block(F.col(ROW_ID))).select(
         ROW_ID,
         F.col(key).alias("original_key"),

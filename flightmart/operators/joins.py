@@ -22,33 +22,37 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = (ROW_ID,),
-    keys_like: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension that has one row per key; a null key never matches.
 
     If the dimension's size checks out, Spark broadcasts it and the facts stay where they are. Otherwise the
     hot keys are salted. ``how`` is left, inner, left_semi or left_anti. ``spread_by`` names fact columns that
-    vary among the rows of a key. Finding the hot keys reads the facts' keys once more; where the facts are
-    costly to compute, ``keys_like`` can name a table with much the same keys, such as their raw input.
+    vary among the rows of a key. Finding the hot keys reads the facts' keys once more. To spare that, pass as
+    ``hot`` the ``hot_keys`` of something cheaper, such as counts already made; they affect only the balance.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if has_small_inputs(facts) or fits_broadcast(dimension):
         joined = facts.join(dimension, keys, how)
     else:
-        hot = hot_keys(facts if keys_like is None else keys_like, keys)
-        joined = salted_join(facts, dimension, keys, how, spread_by, hot)
+        joined = salted_join(facts, dimension, keys, how, spread_by, hot_keys(facts, keys) if hot is None else hot)
     return joined.select(*facts.columns, *[name for name in joined.columns if name not in facts.columns])
 
 
-def hot_keys(table: DataFrame, keys: Sequence[str], min_rows_per_slice: int = MIN_ROWS_PER_SLICE) -> DataFrame:
-    """The hashes of the heaviest keys, null included, and into how many slices to cut each."""
+def hot_keys(
+    table: DataFrame, keys: Sequence[str], counted: str | None = None, min_rows_per_slice: int = MIN_ROWS_PER_SLICE
+) -> DataFrame:
+    """The hashes of the heaviest keys, null included, and into how many slices to cut each.
+
+    If the table is already aggregated, ``counted`` names the column with its numbers of rows.
+    """
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.least(F.ceil(F.col("count") / min_rows_per_slice), F.lit(partitions * SLICES_PER_PARTITION))
+    slices = F.least(F.ceil(F.col("rows") / min_rows_per_slice), F.lit(partitions * SLICES_PER_PARTITION))
     return (
         table.groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .count()
-        .where(F.col("count") > min_rows_per_slice)
-        .orderBy(F.desc("count"), "_hot_key")
+        .agg((F.sum(counted) if counted else F.count("*")).alias("rows"))
+        .where(F.col("rows") > min_rows_per_slice)
+        .orderBy(F.desc("rows"), "_hot_key")
         .limit(MAX_HOT_KEYS)
         .select("_hot_key", slices.cast("int").alias("_slices"))
     )

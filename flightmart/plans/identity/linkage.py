@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import or_false
-from flightmart.functions.text import matches_whole, null_if_missing_word, strip, strip_id_symbols
+from flightmart.functions.text import null_if_missing_word, strip, strip_id_symbols
 from flightmart.operators.dedup import FIRST_ROW_ID, rows_of_repeated_keys
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import hot_keys, lookup
 from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import reusable
 from flightmart.plans.identity.clusters import usable_email
@@ -52,11 +52,8 @@ def link_passengers(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
     """
     profiles = materialize(_profiles(passengers, bookings))
     shared = materialize(_shared_details(profiles))
-    frequencies = shared.groupBy(ROW_ID).agg(
-        F.struct(*[F.max(F.when(F.col("field") == f, F.col("count"))).alias(f) for f in CONTACT_AGREEMENT]).alias(
-            "frequency"
-        )
-    )
+    sharing = [F.max(F.when(F.col("field") == field, F.col("count"))).alias(field) for field in CONTACT_AGREEMENT]
+    frequencies = shared.groupBy(ROW_ID).agg(F.struct(*sharing).alias("frequency"))
     later = profiles.join(frequencies, ROW_ID).select(ROW_ID, F.struct("*").alias("later"))
     earlier = profiles.select(F.col(ROW_ID).alias(FIRST_ROW_ID), F.struct("*").alias("earlier"))
     compared = lookup(reusable(_candidate_pairs(shared)), earlier, FIRST_ROW_ID).join(later, ROW_ID)
@@ -88,14 +85,11 @@ def _profiles(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def _usual_passports(bookings: DataFrame) -> DataFrame:
-    """The passport that each passenger id books with most. Placeholders have no digit and are ignored."""
-    passport = strip_id_symbols(F.col("passport_number"))
-    return (
-        bookings.groupBy("passenger_id", passport.alias("passport"))
-        .count()
-        .where(matches_whole(F.col("passport"), r"(?=.*\d).{6,}"))
-        .groupBy("passenger_id")
-        .agg(F.max_by("passport", F.struct("count", "passport")).alias("passport"))
+    """The passport that each passenger id books with most. Placeholders and stubs, with few digits, are ignored."""
+    preference = F.when(F.col("passport_number").rlike(r"\d{5}"), F.struct("count", "passport_number"))
+    uses = bookings.groupBy("passenger_id", "passport_number").count()
+    return uses.groupBy("passenger_id").agg(
+        strip_id_symbols(F.max_by("passport_number", preference)).alias("passport")
     )
 
 
@@ -109,8 +103,9 @@ def _shared_details(profiles: DataFrame) -> DataFrame:
     """One row per record and detail that other records have too, with the ``count`` of those that do."""
     parts = {field: _lasting_part(field, F.col(field)) for field in (*CONTACT_AGREEMENT, "passenger_id")}
     details = without_nulls(profiles.withColumns(parts).unpivot([ROW_ID, *NAMES], list(parts), "field", "part"), "part")
-    counts = details.groupBy("field", "part").count().where(F.col("count") > 1)
-    return lookup(details, reusable(counts), ["field", "part"], "inner")
+    detail = ["field", "part"]
+    counts = reusable(details.groupBy(*detail).count().where(F.col("count") > 1))
+    return lookup(details, counts, detail, "inner", hot=hot_keys(counts, detail, counted="count"))
 
 
 def _candidate_pairs(shared: DataFrame) -> DataFrame:

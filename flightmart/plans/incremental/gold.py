@@ -39,7 +39,7 @@ class BookingMart:
         with cached(_dimension_rows(delivery)) as delivered:
             merge_first(self.dim_flight, delivered, "flight_id")
             current = self.dim_flight.read().join(delivered, "flight_id", "left_semi")
-            self.fact_bookings.upsert(_refreshed_facts(self.fact_bookings.read(), current))
+            self.fact_bookings.rewrite(_refreshed_facts(self.fact_bookings.read(), current))
 
 
 def _dimension_rows(raw_flights: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import lookup, union_labelled
+from flightmart.operators.joins import hot_keys, lookup, union_labelled
 from flightmart.operators.sizing import reusable
 from flightmart.plans.layered import kpis
 from flightmart.schemas import ROUTE
@@ -36,7 +36,8 @@ def fact_bookings(bookings: DataFrame, flights: DataFrame, raw_bookings: DataFra
 
     If the clean bookings are not stored, pass the raw ones too: hot flights are then found without cleaning twice.
     """
-    return flag_long_haul(lookup(bookings, dim_flight(flights), "flight_id", keys_like=raw_bookings))
+    hot = None if raw_bookings is None else hot_keys(raw_bookings, ["flight_id"])
+    return flag_long_haul(lookup(bookings, dim_flight(flights), "flight_id", hot=hot))
 
 
 def fact_payments(payments: DataFrame) -> DataFrame:

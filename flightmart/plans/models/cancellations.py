@@ -1,6 +1,5 @@
 """How likely each booking is to be cancelled, judged by its flight."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -10,13 +9,13 @@ from pyspark.sql import functions as F
 from flightmart.functions.labels import CANCELLED, CONFIRMED, fold_label
 from flightmart.functions.numbers import total
 from flightmart.operators.dedup import keep_first
+from flightmart.operators.joins import lookup
 from flightmart.operators.sizing import reusable
 from flightmart.plans.layered.gold import fact_bookings
 from flightmart.plans.models.splits import training_rows, with_split
 from flightmart.schemas import ROUTE, ROW_ID
 from flightmart.sources.scratch import materialize
 
-FEATURES = ("airline", *ROUTE, "duration_band")
 HASHED_FEATURES = 2**14
 
 # The ridge penalty, in units of evidence: a value needs about a hundred bookings to earn half its effect.
@@ -27,29 +26,33 @@ def predict_cancellations(raw_bookings: DataFrame, flights: DataFrame) -> DataFr
     """The ``label``, where the outcome is known, and ``cancel_probability`` of every booking.
 
     Only a stated cancellation or confirmation is an outcome; an invalid status teaches the model nothing.
-    The logistic regression is fitted to counts per combination of features, which gives the same model as
-    the bookings themselves would, so they are read once rather than once per iteration.
+    The logistic regression is fitted to counts per combination of features, which gives the same model as the
+    bookings themselves would, and each combination is scored once. So no iteration reads the bookings.
     """
     status = fold_label(F.col("status"))
+    duration_band = F.floor("calculated_duration_hours").cast("string").alias("duration_band")
     facts = fact_bookings(keep_first(raw_bookings, "booking_id"), flights, raw_bookings).select(
         ROW_ID,
         "booking_id",
         F.when(status == CANCELLED, 1).when(status == CONFIRMED, 0).alias("label"),
-        "airline",
-        *ROUTE,
-        F.floor("calculated_duration_hours").cast("string").alias("duration_band"),
+        F.struct("airline", *ROUTE, duration_band).alias("flight"),
     )
     examples = reusable(with_split(facts, "label"))
-    counts = materialize(training_rows(examples).groupBy(*FEATURES, "label").count())
-    return _score(examples, counts).select(ROW_ID, "booking_id", "label", "split", "cancel_probability")
+    counts = materialize(examples.groupBy("flight", "split", "label").count())
+    scored = lookup(examples, materialize(_score_combinations(counts)), "flight")
+    return scored.drop("flight")
 
 
-def _score(examples: DataFrame, counts: DataFrame) -> DataFrame:
-    known, cancelled = counts.agg(total("count"), total(F.col("count") * F.col("label"))).first()
+def _score_combinations(counts: DataFrame) -> DataFrame:
+    training = training_rows(counts).select("flight.*", "label", "count")
+    combinations = counts.select("flight").distinct()
+    known, cancelled = training.agg(total("count"), total(F.col("count") * F.col("label"))).first()
     if cancelled in (0, known):
         # With one outcome or none there is nothing to tell apart; use the rule of succession.
-        return examples.withColumn("cancel_probability", F.lit((cancelled + 1) / (known + 2)))
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+        return combinations.withColumn("cancel_probability", F.lit((cancelled + 1) / (known + 2)))
+    features = training.drop("label", "count").columns
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(weightCol="count", regParam=PRIOR_STRENGTH / known, standardization=False)
-    model = Pipeline(stages=[hasher, regression]).fit(counts)
-    return model.transform(examples).withColumn("cancel_probability", vector_to_array(F.col("probability"))[1])
+    model = regression.fit(hasher.transform(training))
+    scored = model.transform(hasher.transform(combinations.select("flight", "flight.*")))
+    return scored.select("flight", vector_to_array(F.col("probability"))[1].alias("cancel_probability"))

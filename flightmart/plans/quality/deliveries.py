@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.text import strip_id_symbols
 from flightmart.operators.joins import lookup
-from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import reusable
 from flightmart.schemas import ROW_ID, SHEET_COLUMNS
 from flightmart.sources.workbooks import PRESENT, decode, sheet_reports
@@ -61,19 +60,15 @@ def recover_flight_matches(bookings: DataFrame, flights: DataFrame) -> DataFrame
     """
     canonical = strip_id_symbols(F.col("flight_id")).alias("canonical_flight_id")
     first_flights = flights.groupBy(canonical).agg(F.min(ROW_ID).alias("flight_row_id"))
-    spellings = flights.select("flight_id", F.lit("exact").alias("match_kind")).distinct()
+    spellings = flights.select("flight_id", F.lit(True).alias("spelt_alike")).distinct()
     resolved = (
-        without_nulls(bookings.select("flight_id"), "flight_id")
+        bookings.select("flight_id")
         .distinct()
         .join(spellings, "flight_id", "left")
         .select("*", canonical)
-        .join(first_flights, "canonical_flight_id")
-        .select("flight_id", "flight_row_id", F.coalesce("match_kind", F.lit("recovered")).alias("match_kind"))
+        .join(first_flights, "canonical_flight_id", "left")
     )
+    kind = F.when(F.isnull("flight_row_id"), "unmatched").when(F.col("spelt_alike"), "exact").otherwise("recovered")
     return lookup(bookings, reusable(resolved), "flight_id").select(
-        ROW_ID,
-        "booking_id",
-        canonical,
-        "flight_row_id",
-        F.coalesce("match_kind", F.lit("unmatched")).alias("match_kind"),
+        ROW_ID, "booking_id", "canonical_flight_id", "flight_row_id", kind.alias("match_kind")
     )

@@ -83,8 +83,8 @@ class VersionedTable:
             rows = rows.unionByName(removed.withColumn(_CHANGE, F.lit(REMOVED)), allowMissingColumns=True)
         self._commit_changes(rows, version)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Like ``commit``, with each row withdrawing any stored one of its identity. Reads nothing stored."""
+    def rewrite(self, rows: DataFrame, version: int | None = None) -> None:
+        """Like ``commit``, for new values of rows that are all stored already; computes them only once."""
         values = [name for name in self.schema.names if name not in self.identity]
         twice = rows.select(*self.schema.names, F.explode(F.lit([ADDED, REMOVED])).alias(_CHANGE))
         only_if_added = {name: F.when(F.col(_CHANGE) == ADDED, F.col(name)) for name in values}

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flightmart.functions.labels import canonical_status
 from flightmart.functions.numbers import percent, total
 from flightmart.operators.dedup import keep_first
-from flightmart.operators.joins import lookup
-from flightmart.operators.merge import add_to_totals, merge_first
+from flightmart.operators.joins import hot_keys, lookup
+from flightmart.operators.merge import add_to_totals, merge_first, upsert
 from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import cached, reusable
 from flightmart.plans.audited.flights import repair_arrivals
@@ -94,7 +94,7 @@ class DailyRouteTraffic(StatefulKpi):
             # Fill the cache first, so that the two readers below do not both run the stateful step.
             gained.count()
             touched = self.kpi.read().join(gained, DAY_AND_ROUTE, "left_semi")
-            self.kpi.upsert(_with_mean_duration(add_to_totals(touched, DAY_AND_ROUTE, gained)), batch_id)
+            upsert(self.kpi, _with_mean_duration(add_to_totals(touched, DAY_AND_ROUTE, gained)), batch_id)
 
     def result(self) -> DataFrame:
         return self.kpi.read().drop("timed_flights", "total_hours")
@@ -118,7 +118,8 @@ class CancellationRate(StreamingJob):
         return bookings
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        enriched = lookup(keep_first(batch, "booking_id"), self.airlines, "flight_id", keys_like=batch)
+        firsts = keep_first(batch, "booking_id")
+        enriched = lookup(firsts, self.airlines, "flight_id", hot=hot_keys(batch, ["flight_id"]))
         merge_first(self.counted, enriched, "booking_id", batch_id, remember=["airline", "status"])
         gained, lost = _tally(self.counted.added(batch_id)), _tally(self.counted.removed(batch_id))
         tallies = add_to_totals(self.kpi.read(as_of=batch_id - 1), ["airline"], gained, lost)

@@ -13,7 +13,10 @@ PEOPLE, REPEATS = 900, 240
 
 @pytest.fixture(scope="module")
 def links(spark, tmp_path_factory):
-    """Row ``1000 + n`` repeats person ``n``; the rows from 2000 on only resemble somebody."""
+    """Row ``1000 + n`` repeats person ``n``; the rows from 2000 on only resemble somebody.
+
+    The exception is 2006, which repeats 2005 in a household whose phone a third person registered first.
+    """
     chance = random.Random(6)
 
     def word(letters=string.ascii_lowercase, length=8):
@@ -40,6 +43,8 @@ def links(spark, tmp_path_factory):
         person(2000) | {"passenger_id": "P500"},
         person(2002) | {"last": people[502]["last"], "phone": people[502]["phone"]},
         person(2003) | {"first": people[503]["first"], "last": people[503]["last"]},
+        person(2005) | {"first": "housemate", "last": people[505]["last"], "phone": people[505]["phone"]},
+        person(2006) | {"first": "housemat", "last": people[505]["last"], "phone": people[505]["phone"]},
     ]
     tables = {
         "passengers": [tuple(row.values()) for row in rows] + [(3000, *[None] * 6)],
@@ -50,7 +55,7 @@ def links(spark, tmp_path_factory):
 
 def test_repeats_are_found_and_nothing_else(links):
     likely = {(link.row_id, link.matched_row_id) for link in links if link.match_probability >= 0.5}
-    assert likely == {(1000 + n, n) for n in range(REPEATS)}
+    assert likely == {(1000 + n, n) for n in range(REPEATS)} | {(2006, 2005)}
 
 
 def test_a_shared_address_costs_pairs_in_proportion_to_its_records(links):
