@@ -51,13 +51,13 @@ def mask_email_initial(email: Column) -> Column:
 
 
 def mask_phone_fixed(phone: Column) -> Column:
-    """``+91-XXXXX5678``; just ``XXXXX`` under four characters. Blank values stay."""
+    """``+99-XXXXX2922``; just ``XXXXX`` under four characters. Blank values stay."""
     masked = F.concat(_head(phone, 4), F.lit(HIDDEN_PHONE), _tail(phone, 4))
     return _unless_blank(phone, F.when(F.length(phone) < 4, HIDDEN_PHONE).otherwise(masked))
 
 
 def mask_keep_last_four(document: Column) -> Column:
-    """``XXXXXX1234``; just ``XXXX`` under four characters. Blank values stay."""
+    """``XXXXXX1028``; just ``XXXX`` under four characters. Blank values stay."""
     masked = _cover(document, "X", show_first=0, show_last=4)
     return _unless_blank(document, F.when(F.length(document) < 4, HIDDEN_DOCUMENT).otherwise(masked))
 
@@ -86,7 +86,7 @@ def mask_email_ends(email: Column) -> Column:
 
 
 def mask_phone_middle(phone: Column) -> Column:
-    """``+91-98******78``; all stars up to eight characters. The length is kept."""
+    """``+99-97******22``; all stars up to eight characters. The length is kept."""
     return F.when(F.length(phone) > 8, _cover(phone, "*", show_first=6, show_last=2)).otherwise(
         F.repeat(F.lit("*"), F.length(phone))
     )
