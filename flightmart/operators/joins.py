@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.sizing import fits_broadcast, has_small_inputs
+from flightmart.operators.sizing import fits_broadcast, has_small_inputs, largest_input_bytes
 from flightmart.schemas import ROW_ID
 
 # At most this many keys are salted, which bounds their broadcast list at 12 bytes each. Any other key
@@ -15,6 +15,12 @@ MAX_HOT_KEYS = 10_000
 MIN_ROWS_PER_SLICE = 5_000
 SLICES_PER_PARTITION = 8
 
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast at 16 bytes each. With three
+# bits per key, ten million keys let about 1% of the other rows through.
+FILTER_WORDS = 2**21
+FILTER_BITS_PER_KEY = 3
+MIN_SIZE_RATIO = 4
+
 
 def lookup(
     facts: DataFrame,
@@ -78,6 +84,26 @@ def salted_join(
     return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
+def likely_matches(table: DataFrame, wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+    """All rows whose key, null included, occurs in ``wanted``, and some others; without shuffling the table.
+
+    Put this before the join of a huge stored table with a delivery: if that is too large to broadcast, only the
+    likely matches are shuffled. It applies a Bloom filter of the wanted keys, whose size is bounded however many
+    they are; Spark adds such filters itself only behind selective predicates. A table that is not several times
+    the size of ``wanted`` is returned whole, since the filter would cost more than it saves.
+    """
+    if has_small_inputs(table) or largest_input_bytes(table) < MIN_SIZE_RATIO * largest_input_bytes(wanted):
+        return table
+    key_hash = F.xxhash64(key)
+    word = F.pmod(key_hash, F.lit(words)).alias("_word")
+    # Each bit's position is six of the hash's upper bits; a shift ignores the rest.
+    positions = [F.shiftrightunsigned(key_hash, 58 - 6 * n).cast("int") for n in range(FILTER_BITS_PER_KEY)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in positions])
+    bloom_filter = wanted.groupBy(word).agg(F.bit_or(bits).alias("_set_bits"))
+    probed = table.select("*", word).join(F.broadcast(bloom_filter), "_word")
+    return probed.where(F.col("_set_bits").bitwiseAND(bits) == bits).select(*table.columns)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

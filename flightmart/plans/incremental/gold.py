@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import likely_matches, lookup
 from flightmart.operators.merge import merge_first
 from flightmart.operators.sizing import cached
 from flightmart.plans.layered.gold import FLIGHT_ATTRIBUTES, fact_bookings, flag_long_haul
@@ -38,8 +38,9 @@ class BookingMart:
         """
         with cached(_dimension_rows(delivery)) as delivered:
             merge_first(self.dim_flight, delivered, "flight_id")
-            current = self.dim_flight.read().join(delivered, "flight_id", "left_semi")
-            self.fact_bookings.rewrite(_refreshed_facts(self.fact_bookings.read(), current))
+            flights = likely_matches(self.dim_flight.read(), delivered, "flight_id")
+            facts = likely_matches(self.fact_bookings.read(), delivered, "flight_id")
+            self.fact_bookings.rewrite(_refreshed_facts(facts, flights.join(delivered, "flight_id", "left_semi")))
 
 
 def _dimension_rows(raw_flights: DataFrame) -> DataFrame:

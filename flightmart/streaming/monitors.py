@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightmart.operators.dedup import dropped_rows, keep_first
-from flightmart.operators.joins import lookup, union_all, union_labelled
+from flightmart.operators.joins import likely_matches, lookup, union_all, union_labelled
 from flightmart.operators.merge import add_to_totals, merge_first
 from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import cached
@@ -108,7 +108,8 @@ class OrphanPayments(StreamingJob):
             self.known.commit(_from_feed(batch, "bookings").select("booking_id").distinct(), version=batch_id)
             payments = _from_feed(batch, "payments")
             # Narrowing to the ids that this batch asks for spares all known bookings a shuffle.
-            asked_for = self.known.read().join(payments.select("booking_id").distinct(), "booking_id", "left_semi")
+            named = payments.select("booking_id").distinct()
+            asked_for = likely_matches(self.known.read(), payments, "booking_id").join(named, "booking_id", "left_semi")
             waited = self.waiting.read(as_of=batch_id - 1)
             self.waiting.commit(
                 added=lookup(payments, asked_for, "booking_id", "left_anti"),

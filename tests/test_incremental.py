@@ -38,7 +38,7 @@ def test_versions_snapshots_and_replays(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("sheet", "source"), [("payments", "payments"), ("flights", "flights_clock")])
-def test_merged_silver_equals_a_rebuild(spark, odd_dir, tmp_path, sheet, source):
+def test_merged_silver_equals_a_rebuild(spark, odd_dir, tmp_path, as_if_large, sheet, source):
     first, second, third = deliveries(spark, tmp_path, source)
     folder = str(tmp_path / "silver")
     merge_delivery(sheet, first, folder)
@@ -55,6 +55,17 @@ def test_merged_silver_equals_a_rebuild(spark, odd_dir, tmp_path, sheet, source)
     assert_matches_sql(table.read(), definition(f"silver_{sheet}"), odd_dir)
 
 
+def test_a_small_delivery_to_a_large_table_writes_only_its_changes(spark, tmp_path, as_if_large):
+    history = [(10 + n, f"Y{n}" if n else None, None, str(n), None) for n in range(20_000)]
+    late = [(row_id, key, None, "1", None) for row_id, key in {1: "Y7", 2: None, 3: "new", 10**6: "Y8"}.items()]
+    for name, rows in {"history": history, "late": late}.items():
+        write_rows(tmp_path / f"{name}.parquet", "payments", rows)
+        table = merge_delivery("payments", spark.read.parquet(str(tmp_path / f"{name}.parquet")), str(tmp_path / "out"))
+    assert {row.row_id for row in table.added(1).collect()} == {1, 2, 3}
+    assert {row.row_id for row in table.removed(1).collect()} == {10, 17}
+    assert table.read().count() == 20_001
+
+
 def test_late_flights_reach_their_bookings(spark, odd_dir, tmp_path, as_if_large):
     flights, bookings = (deliveries(spark, tmp_path, table) for table in ("flights_clock", "bookings"))
     mart = BookingMart(spark, str(tmp_path / "mart"))

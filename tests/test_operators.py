@@ -68,6 +68,14 @@ def test_salted_join_spreads_hot_and_null_keys(skewed, as_if_large, setting):
     assert max(task[1] for task in per_task) < 90_000 / 5
 
 
+@pytest.mark.parametrize(("words", "most_strangers"), [(joins.FILTER_WORDS, 0), (400, 1000), (1, 50_000)])
+def test_likely_matches_miss_nothing_however_full_the_filter(spark, as_if_large, words, most_strangers):
+    table, wanted = (spark.range(rows).selectExpr("id", "nullif(string(id), '0') AS key") for rows in (50_000, 2000))
+    kept = {row.id for row in joins.likely_matches(table, wanted, "key", words).collect()}
+    assert set(range(2000)) <= kept
+    assert len(kept) - 2000 <= most_strangers
+
+
 def test_exact_quantiles_match_numpy(spark):
     chance = random.Random(2)
     groups = {

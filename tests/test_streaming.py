@@ -84,6 +84,15 @@ def test_across_batches_and_a_crash(spark, tmp_path, odd_dir, name):
         assert not {PASSPORTS[0], PHONES[0]} & {value for row in everything.collect() for value in row}
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_in_several_batches_as_if_they_were_large(spark, tmp_path, odd_dir, as_if_large, name):
+    job, sql, _ = JOBS[name]
+    for wave in range(3):
+        deliver(tmp_path / "inbox", wave)
+    result = job(spark, str(tmp_path / "inbox"), str(tmp_path / "out"), files_per_batch=2).catch_up()
+    assert_matches_sql(result, definition(sql), odd_dir)
+
+
 def test_workbooks_are_ingested_exactly_once(spark, tmp_path, caplog):
     def check(result, data_dir):
         cells = QUERIES["bronze_ingest"](spark, data_dir).groupBy("workbook_id", "sheet")
