@@ -1,4 +1,4 @@
-"""Size checks that decide how an operator runs. They read file metadata only and never change a result.
+"""Size checks that decide how an operator runs, and ways to share a table between readers. They never change a result.
 
 The yardstick is ``spark.sql.autoBroadcastJoinThreshold``; at -1, everything is treated as large.
 """
@@ -49,9 +49,12 @@ def for_sketching(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table on the executors for the length of a block. Lost parts are recomputed."""
-    table.persist()
+    """Keep a table on the executors for the length of a block. Lost parts are recomputed.
+
+    It is computed at once, so that its readers do not race to do so and are planned with its true size.
+    """
     try:
+        table.persist().count()
         yield table
     finally:
         table.unpersist()

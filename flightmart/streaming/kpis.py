@@ -24,11 +24,13 @@ from flightmart.streaming.job import StreamingJob
 DAY_AND_ROUTE = ["departure_date", *ROUTE]
 
 # State that grows with the data is kept on disk rather than on the heap, and each batch uploads only its changes.
+# Counting its rows for the progress report would cost a read per write.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -91,8 +93,6 @@ class DailyRouteTraffic(StatefulKpi):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with cached(_daily_totals(batch)) as gained:
-            # Fill the cache first, so that the two readers below do not both run the stateful step.
-            gained.count()
             touched = self.kpi.read().join(gained, DAY_AND_ROUTE, "left_semi")
             upsert(self.kpi, _with_mean_duration(add_to_totals(touched, DAY_AND_ROUTE, gained)), batch_id)
 

@@ -104,18 +104,20 @@ class OrphanPayments(StreamingJob):
         return union_labelled(feeds, "feed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.known.commit(_from_feed(batch, "bookings").select("booking_id").distinct(), version=batch_id)
-            payments = _from_feed(batch, "payments")
-            # Narrowing to the ids that this batch asks for spares all known bookings a shuffle.
-            named = payments.select("booking_id").distinct()
-            asked_for = likely_matches(self.known.read(), payments, "booking_id").join(named, "booking_id", "left_semi")
+        with cached(batch.groupBy("booking_id").agg(F.bool_or(F.col("feed") == "bookings").alias("booked"))) as ids:
+            self.known.commit(ids.where("booked"), version=batch_id)
             waited = self.waiting.read(as_of=batch_id - 1)
-            self.waiting.commit(
-                added=lookup(payments, asked_for, "booking_id", "left_anti"),
-                removed=lookup(waited, self.known.added(batch_id), "booking_id", "left_semi").select(ROW_ID),
-                version=batch_id,
-            )
+            released = lookup(waited, self.known.added(batch_id), "booking_id", "left_semi")
+            with cached(self._never_booked(ids.where("NOT booked"), batch_id)) as missing:
+                payments = _from_feed(batch, "payments")
+                unmatched = lookup(payments, missing, "booking_id", "left_semi")
+                without_id = payments.where(F.isnull("booking_id"))
+                self.waiting.commit(unmatched.unionByName(without_id), released.select(ROW_ID), batch_id)
 
     def result(self) -> DataFrame:
         return self.waiting.read()
+
+    def _never_booked(self, ids: DataFrame, batch_id: int) -> DataFrame:
+        """The ids that no earlier batch brought. Picking those that one did spares the others a shuffle."""
+        candidates = likely_matches(self.known.read(as_of=batch_id - 1), ids, "booking_id")
+        return ids.join(candidates.join(ids, "booking_id", "left_semi"), "booking_id", "left_anti")
