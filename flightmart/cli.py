@@ -23,6 +23,7 @@ from flightmart.reporting import log_report
 from flightmart.schemas import SHEETS
 from flightmart.session import build_session
 from flightmart.sources.tables import read_layer
+from flightmart.sources.versioned import VersionedTable
 from flightmart.sources.workbooks import read_workbooks
 from flightmart.streaming.kpis import CancellationRate, DailyRouteTraffic, RevenueByMethod
 from flightmart.streaming.layers import SilverBookings, WorkbookIngest
@@ -117,6 +118,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     STREAMING_JOBS[args.job](spark, args.data_dir, args.output_root).start(args.interval).awaitTermination()
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the current state of a merged or streamed table to a new folder of plain Parquet."""
+    VersionedTable.open(spark, args.table_dir).read().write.parquet(args.export_dir)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one query on a folder of delivered tables."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -137,6 +143,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     merge: ("sheet", "delivery", "table_dir"),
     upsert: ("feed", "delivery", "mart_dir"),
     stream: ("job", "data_dir", "output_root", "--interval"),
+    export: ("table_dir", "export_dir"),
     query: ("name", "data_dir", "--output"),
 }
 

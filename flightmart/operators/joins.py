@@ -19,6 +19,7 @@ SLICES_PER_PARTITION = 8
 # bits per key, ten million keys let about 1% of the other rows through.
 FILTER_WORDS = 2**21
 FILTER_BITS_PER_KEY = 3
+# It is used only on a table at least this many times the size of what is looked for.
 MIN_SIZE_RATIO = 4
 
 
@@ -38,6 +39,7 @@ def lookup(
     ``hot`` the ``hot_keys`` of something cheaper, such as counts already made; they affect only the balance.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    _require_same_types(facts, dimension, keys)
     if has_small_inputs(facts) or fits_broadcast(dimension):
         joined = facts.join(dimension, keys, how)
     else:
@@ -92,6 +94,7 @@ def likely_matches(table: DataFrame, wanted: DataFrame, key: str, words: int = F
     they are; Spark adds such filters itself only behind selective predicates. A table that is not several times
     the size of ``wanted`` is returned whole, since the filter would cost more than it saves.
     """
+    _require_same_types(table, wanted, [key])
     if has_small_inputs(table) or largest_input_bytes(table) < MIN_SIZE_RATIO * largest_input_bytes(wanted):
         return table
     key_hash = F.xxhash64(key)
@@ -104,6 +107,14 @@ def likely_matches(table: DataFrame, wanted: DataFrame, key: str, words: int = F
     return probed.where(F.col("_set_bits").bitwiseAND(bits) == bits).select(*table.columns)
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, so their matches would be lost, on large data only."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"Cannot match {key} of type {left_types[key]} with one of type {right_types[key]}")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

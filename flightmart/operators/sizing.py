@@ -1,6 +1,7 @@
-"""Size checks that decide how an operator runs, and ways to share a table between readers. They never change a result.
+"""Size checks that decide how an operator runs, and ways to share a table between readers.
 
-The yardstick is ``spark.sql.autoBroadcastJoinThreshold``; at -1, everything is treated as large.
+None of them changes a result. The yardstick is ``spark.sql.autoBroadcastJoinThreshold``; at -1, everything is
+treated as large.
 """
 
 from collections.abc import Iterator

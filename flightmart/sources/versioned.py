@@ -29,6 +29,7 @@ ADDED, REMOVED = "added", "removed"
 NO_VERSION = -1
 
 _CHANGE, _VERSION = "change", "_version"
+_IDENTITY = "identifies_row"
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class VersionedTable:
     """``identity`` names non-null columns that tell the table's rows apart.
 
     A snapshot is taken every ``snapshot_interval`` versions, which bounds the folders a reader opens.
-    ``None`` suits a table that is only appended to.
+    A table that is only appended to needs neither an identity nor snapshots.
     """
 
     spark: SparkSession
@@ -45,6 +46,12 @@ class VersionedTable:
     identity: Sequence[str] = (ROW_ID,)
     snapshot_interval: int | None = 100
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """A table that some job has written rows to. Its files tell its schema and identity."""
+        schema = spark.read.option("recursiveFileLookup", True).parquet(path).drop(_VERSION).schema
+        return cls(spark, path, schema, [field.name for field in schema if _IDENTITY in field.metadata])
+
     def version(self) -> int:
         """The latest complete version, counted from 0; -1 before the first."""
         return max([NO_VERSION, *self._committed(CHANGES), *self._committed(SNAPSHOTS)])
@@ -135,10 +142,11 @@ class VersionedTable:
         return rows if folders else rows.where(F.lit(False))
 
     def _write(self, rows: DataFrame, kind: str, version: int, partition_by: Sequence[str] = ()) -> None:
-        stamped = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        stamped.write.mode("overwrite").partitionBy(*partition_by).option(
-            "partitionOverwriteMode", "static"
-        ).parquet(self._folder(kind, version))
+        for name in self.identity:
+            rows = rows.withMetadata(name, {_IDENTITY: True})
+        writer = rows.withColumn(_VERSION, F.lit(version).cast("long")).write.partitionBy(*partition_by)
+        # Whatever the session's mode, nothing that an earlier attempt left in the folder may stay.
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(kind, version))
 
     def _mark(self, kind: str, version: int) -> None:
         storage.create_marker(self.spark, storage.join_path(self._folder(kind, version), MARKER))

@@ -100,7 +100,7 @@ class OrphanPayments(StreamingJob):
             "bookings": without_nulls(self.feed("bookings").select("booking_id"), "booking_id"),
         }
         self.waiting = self.table("waiting_payments", feeds["payments"].schema)
-        self.known = self.table("known_bookings", feeds["bookings"].schema)
+        self.known = self.table("known_bookings", feeds["bookings"].schema, identity=())
         return union_labelled(feeds, "feed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -53,6 +53,8 @@ def test_merged_silver_equals_a_rebuild(spark, odd_dir, tmp_path, as_if_large, s
 
     merge_delivery(sheet, third, folder)
     assert_matches_sql(table.read(), definition(f"silver_{sheet}"), odd_dir)
+    assert main(["export", folder, str(tmp_path / "plain")]) == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "plain")), table.read())
 
 
 def test_a_small_delivery_to_a_large_table_writes_only_its_changes(spark, tmp_path, as_if_large):

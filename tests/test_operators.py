@@ -60,6 +60,12 @@ def test_salted_join_equals_plain_join(skewed, as_if_large, how):
     assert Counter(rows_of(salted)) == Counter(rows_of(plain))
 
 
+def test_keys_of_different_types_are_refused(skewed):
+    facts, dimension = skewed
+    with pytest.raises(TypeError, match="bigint with one of type int"):
+        joins.lookup(facts, dimension.withColumn("key", F.col("key").cast("int")), "key")
+
+
 def test_salted_join_spreads_hot_and_null_keys(skewed, as_if_large, setting):
     setting("spark.sql.adaptive.enabled", "false")
     hot = joins.hot_keys(skewed[0], ["key"], min_rows_per_slice=100)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmart.catalog import QUERIES
 from flightmart.cli import main
+from flightmart.sources.versioned import VersionedTable
 from flightmart.sql_definitions import definition
 from flightmart.streaming.kpis import CancellationRate, DailyRouteTraffic, RevenueByMethod
 from flightmart.streaming.layers import SilverBookings, WorkbookIngest
@@ -74,6 +75,9 @@ def test_across_batches_and_a_crash(spark, tmp_path, odd_dir, name):
         assert_matches_sql(result, definition(sql), data_dir)
 
     finished = run_with_a_crash(spark, tmp_path, job, last_table, check)
+    for table in vars(finished).values():
+        if isinstance(table, VersionedTable):
+            assert_same_rows(VersionedTable.open(spark, table.path).read(), table.read())
     if job is AnomalyCounts:
         monitored = f"FROM ({definition('anomaly_log')}) WHERE table_name <> 'flights'"
         assert_matches_sql(finished.log.read(), monitored, odd_dir)
