@@ -1,11 +1,10 @@
 """Running totals, ranks and top lists that never sort a whole group in one task.
 
-A window over a key sends all of the key's rows to one task. Here the order is cut into blocks, and the
-blocks are gathered into regions. Rows are ordered within their block, block totals within their region,
-and region totals within the group; the three partial sums add up to the running total. With the block
-functions below, a window's size is bounded whatever the data: by 2^22 rows for doubles and for whole numbers
-that span up to 2^60. Without keys, Spark warns that the last window has no partition; it holds only the region
-totals.
+A window over a key sends all of the key's rows to one task. Here the order is cut into blocks, and the blocks are
+gathered into regions. Rows are ordered within their block, block totals within their region, and region totals
+within the group; the three partial sums add up to the running total. With the block functions below, no window
+holds more than about four million rows, for any doubles and for whole numbers that span up to 2^58. Without keys,
+Spark warns that the last window has no partition; it holds only the region totals.
 """
 
 import sys
@@ -23,7 +22,7 @@ BEFORE = "weight_before"
 GROUP_TOTAL = "group_weight"
 
 INTEGERS_PER_BLOCK = 2**16
-BLOCKS_PER_REGION = 2**22
+BLOCKS_PER_REGION = 2**20
 
 
 def integer_block(position: Column) -> Column:
