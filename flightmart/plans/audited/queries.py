@@ -128,7 +128,9 @@ def preview_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_masked_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five published passengers in delivery order, to see the masks at work."""
     masked = ["email_masked", "phone_masked", "aadhaar_id_hash"]
-    return preview(audited_passengers(spark, data_dir), ["passenger_id", "first_name", "last_name", *masked])
+    canonical = records.canonical_passengers(read_delivered(spark, data_dir, "passengers"))
+    published = records.dim_passengers(canonical, mask_salt(spark))
+    return preview(published, ["passenger_id", "first_name", "last_name", *masked])
 
 
 def kpi_overall_duration(spark: SparkSession, data_dir: str) -> DataFrame:

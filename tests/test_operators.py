@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart.operators import dedup, joins, ordering, outliers, profiling, quantiles
+from flightmart.operators import cube, dedup, joins, ordering, outliers, profiling, quantiles
 from flightmart.plans.audited.queries import route_outliers_clipped
 from flightmart.sql_definitions import definition
 from tests.comparison import assert_same_rows, database_of, rows_of
@@ -157,6 +157,15 @@ def test_clipped_route_baselines(spark, request, data):
     assert_same_rows(route_outliers_clipped(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("dimensions", [["a"], ["a", "b", "c"]])
+def test_cube_equals_the_built_in_one(spark, dimensions):
+    table = spark.range(500).selectExpr(
+        "id", "nullif(id % 3, 0) AS a", "id % 2 AS b", "nullif(id % 7, 0) AS c", "nullif(hash(id) % 40, 0) AS member"
+    )
+    built_in = table.cube(*dimensions).agg(F.grouping_id(), F.sum("id"), F.count_distinct("member"))
+    assert_same_rows(cube.cube_with_distinct_count(table, dimensions, "member", {"ids": F.col("id")}), built_in)
+
+
 def test_null_keys_are_orphans_unless_nulls_match(spark):
     child = spark.createDataFrame([("a",), ("a",), ("b",), ("b",), (None,)], "key string")
     parent = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
