@@ -8,6 +8,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
 
+_folders: WeakKeyDictionary[DataFrame, storage.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without."""
@@ -39,8 +42,17 @@ def output_folder(spark: SparkSession, job: str, requested: str | None = None) -
 
 
 def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute a table once and read it back. Its folder is new, and goes when the application ends."""
+    """Compute a table once and read it back. Its new folder goes on ``release`` or when the application ends."""
     spark = table.sparkSession
-    folder = storage.create_temporary_folder(spark, shared_root(spark))
-    table.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    folder = storage.TemporaryFolder(spark, shared_root(spark))
+    table.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    stored = spark.read.schema(table.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of ``materialize`` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if table in _folders:
+            _folders.pop(table).remove()

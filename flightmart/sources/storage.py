@@ -33,10 +33,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new, unique name, to be removed when this application ends."""
-    folder = join_path(parent, f"scratch-{uuid.uuid4().hex}")
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A folder created here under a new, unique name. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join_path(parent, f"scratch-{uuid.uuid4().hex}")
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
