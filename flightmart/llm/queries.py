@@ -70,7 +70,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.85 on four-word shingles."""
-    return similarity.similarity_classes(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return similarity.similarity_classes(documents, shingle_words=4, threshold=0.85)
 
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from flightmart.llm.shingles import shingle_sets, word_hashes
-from flightmart.llm.texts import WHITE_SPACE, byte_set, clean_text, in_slices, kept_offsets, to_bytes, to_lists
+from flightmart.llm.texts import (
+    WHITE_SPACE,
+    byte_set,
+    clean_text,
+    in_slices,
+    is_among,
+    kept_offsets,
+    to_bytes,
+    to_lists,
+)
 
 FEATURES = (
     "log_words",
