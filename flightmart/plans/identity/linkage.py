@@ -1,11 +1,15 @@
 """Probabilistic linkage of passenger records (Fellegi and Sunter, "A theory for record linkage", 1969).
 
-1. Names and contact details are normalized, and each detail is reduced to the part that survives the usual
-   damage: the last digits of a number, or the mailbox of an email.
-2. Records that share such a part form a block, and smaller blocks by the sound and spelling of their names.
-3. Each record is compared with the earliest record of each of its blocks.
-4. Every field adds or subtracts evidence. A shared value counts for less the more records have it, so an
-   agency's address links nobody.
+1. Names and contact details are normalized. Records that are then identical form one profile; each is paired with
+   the profile's earliest record, which stands for it from there on.
+2. Every contact detail gives keys that survive the usual damage: the last digits of a number, the mailbox of an
+   email, and the value with any one character left out. Profiles that share a key form a block.
+3. All profiles of a block are compared with each other.
+4. Every field adds or subtracts evidence. A shared value counts for less the more profiles have it.
+
+A detail is *crowded*, like an agency's address, if so many profiles have it that even equal names cannot make a
+match likely. Crowded details go together, so only the best of them counts. A likely pair therefore shares a detail
+that is not crowded: leaving out the crowded blocks loses none, and all other blocks are small.
 """
 
 import math
@@ -22,7 +26,7 @@ from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import reusable
 from flightmart.plans.identity.clusters import usable_email
 from flightmart.schemas import ROW_ID
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import materialize, release
 
 SAME, SIMILAR, DIFFERENT, UNKNOWN = "same", "similar", "different", "unknown"
 
@@ -37,8 +41,11 @@ REPEAT_SHARE = 0.1
 CONTACT_AGREEMENT = {"national_id": 0.7, "email": 0.5, "phone": 0.5, "passport": 0.5}
 PARTIAL_AGREEMENT = 0.25
 NAME_EVIDENCE = {SAME: 6.0, SIMILAR: 4.0, DIFFERENT: -5.0, UNKNOWN: 0.0}
+FIELDS = (*NAMES, *CONTACT_AGREEMENT)
 
 LIKELY = 0.5
+# Fewer records are taken to come from this many people, so that equal names alone never make a match likely.
+MIN_POPULATION = 1000
 
 # Latin letters with accents, and the same letters without.
 ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if len(unicodedata.normalize("NFD", c)) > 1)
@@ -50,15 +57,40 @@ def link_passengers(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
 
     Every record that lost an id conflict is paired with the record that holds the id, whatever the score.
     """
-    profiles = materialize(_profiles(passengers, bookings))
-    shared = materialize(_shared_details(profiles))
-    sharing = [F.max(F.when(F.col("field") == field, F.col("count"))).alias(field) for field in CONTACT_AGREEMENT]
-    frequencies = shared.groupBy(ROW_ID).agg(F.struct(*sharing).alias("frequency"))
-    later = profiles.join(frequencies, ROW_ID).select(ROW_ID, F.struct("*").alias("later"))
-    earlier = profiles.select(F.col(ROW_ID).alias(FIRST_ROW_ID), F.struct("*").alias("earlier"))
-    compared = lookup(reusable(_candidate_pairs(shared)), earlier, FIRST_ROW_ID).join(later, ROW_ID)
-    scored = _score(compared, profiles.count())
-    return reusable(scored).orderBy(F.desc("match_weight"), ROW_ID, "matched_row_id")
+    records, blocks = described_records(passengers, bookings)
+    scored = materialize(score_pairs(reusable(_candidate_pairs(records, blocks)), records))
+    release(records, blocks)
+    return scored.orderBy(F.desc("match_weight"), ROW_ID, "matched_row_id")
+
+
+def described_records(passengers: DataFrame, bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records with their ``profile`` and the ``frequency`` of their details, and the profiles' blocks."""
+    records = materialize(_profiles(passengers, bookings))
+    reachable = records.where(F.coalesce(*CONTACT_AGREEMENT).isNotNull())
+    copies = rows_of_repeated_keys(reachable.select(ROW_ID, F.struct(*FIELDS).alias("fields")), "fields")
+    profiled = reusable(
+        records.join(copies.select(ROW_ID, FIRST_ROW_ID), ROW_ID, "left").select(
+            *records.columns, F.coalesce(FIRST_ROW_ID, ROW_ID).alias("profile")
+        )
+    )
+    blocks = materialize(_blocks(profiled.where(F.col(ROW_ID) == F.col("profile"))))
+    largest_blocks = [
+        F.max(F.when((F.col("field") == field) & (F.col("kind") == kind), F.col("count"))).alias(f"{kind}_{field}")
+        for field in CONTACT_AGREEMENT
+        for kind in (SAME, SIMILAR)
+    ]
+    frequencies = blocks.groupBy("profile").agg(F.struct(*largest_blocks).alias("frequency"))
+    described = materialize(lookup(profiled, frequencies, "profile"))
+    release(records, profiled)
+    return described, blocks
+
+
+def score_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Score pairs of a ``row_id`` and an earlier ``first_row_id`` among ``described_records``."""
+    for side, own, other in (("later", ROW_ID, FIRST_ROW_ID), ("earlier", FIRST_ROW_ID, ROW_ID)):
+        details = records.select(F.col(ROW_ID).alias(own), F.struct("*").alias(side))
+        pairs = lookup(pairs, details, own, spread_by=[other])
+    return _score(pairs, max(records.count(), MIN_POPULATION))
 
 
 def _profiles(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -99,21 +131,42 @@ def _lasting_part(field: str, value: Column) -> Column:
     return F.right(value, F.lit(NUMBER_TAIL_DIGITS)) if field in ("national_id", "phone") else value
 
 
-def _shared_details(profiles: DataFrame) -> DataFrame:
-    """One row per record and detail that other records have too, with the ``count`` of those that do."""
-    parts = {field: _lasting_part(field, F.col(field)) for field in (*CONTACT_AGREEMENT, "passenger_id")}
-    details = without_nulls(profiles.withColumns(parts).unpivot([ROW_ID, *NAMES], list(parts), "field", "part"), "part")
-    detail = ["field", "part"]
-    counts = reusable(details.groupBy(*detail).count().where(F.col("count") > 1))
-    return lookup(details, counts, detail, "inner", hot=hot_keys(counts, detail, counted="count"))
+def _block_keys(field: str) -> Column:
+    """Keys of which two values share one whenever ``_agreement`` calls them the same or similar."""
+    value, lasting = F.col(field), _lasting_part(field, F.col(field))
+    spelling = lasting if field == "email" else value
+
+    def key(kind: str, text: Column) -> Column:
+        block = F.xxhash64(F.lit(f"{kind} {field}"), text)
+        return F.struct(F.lit(field).alias("field"), F.lit(kind).alias("kind"), block.alias("block"))
+
+    places = F.sequence(F.lit(1), F.length(spelling) + 1)
+    shortened = F.transform(places, lambda at: key(SIMILAR, F.overlay(spelling, F.lit(""), at, 1)))
+    return F.when(value.isNotNull(), F.array_union(shortened, F.array(key(SIMILAR, lasting), key(SAME, value))))
+
+
+def _blocks(profiles: DataFrame) -> DataFrame:
+    """One row per profile and ``block`` that it shares with others, with the block's ``count`` of profiles."""
+    keys = F.flatten(F.array_compact(F.array(*map(_block_keys, CONTACT_AGREEMENT))))
+    members = profiles.select("profile", F.inline(keys))
+    counts = reusable(members.groupBy("block").count().where(F.col("count") > 1))
+    hot = hot_keys(counts, ["block"], counted="count")
+    return lookup(members, counts, "block", "inner", spread_by=["profile"], hot=hot)
+
 
+def _crowd_size(field: str) -> float:
+    """If more profiles share this detail, it and two equal names together stay below even odds."""
+    return 1 + REPEAT_SHARE * CONTACT_AGREEMENT[field] * 2 ** (len(NAMES) * NAME_EVIDENCE[SAME])
 
-def _candidate_pairs(shared: DataFrame) -> DataFrame:
-    name_keys = F.array(F.lit(""), *map(F.soundex, NAMES), F.concat_ws(" ", *NAMES))
-    blocks = without_nulls(shared.select("*", F.posexplode(name_keys).alias("kind", "name_key")), "name_key")
-    members = blocks.select(ROW_ID, F.struct("field", "part", "kind", "name_key").alias("block"))
-    tied = rows_of_repeated_keys(members, "block")
-    return tied.where(F.col(ROW_ID) > F.col(FIRST_ROW_ID)).select(ROW_ID, FIRST_ROW_ID).distinct()
+
+def _candidate_pairs(records: DataFrame, blocks: DataFrame) -> DataFrame:
+    members = blocks.where(F.col("count") <= max(map(_crowd_size, CONTACT_AGREEMENT))).select("block", "profile")
+    in_blocks = members.toDF("block", ROW_ID).join(members.toDF("block", FIRST_ROW_ID), "block")
+    conflicts = rows_of_repeated_keys(without_nulls(records, "passenger_id"), "passenger_id")
+    pairs = records.select(ROW_ID, F.col("profile").alias(FIRST_ROW_ID))
+    for found in (in_blocks, conflicts):
+        pairs = pairs.union(found.select(ROW_ID, FIRST_ROW_ID))
+    return pairs.where(F.col(ROW_ID) > F.col(FIRST_ROW_ID)).distinct()
 
 
 def _agreement(field: str) -> Column:
@@ -121,32 +174,30 @@ def _agreement(field: str) -> Column:
     if field in NAMES:
         allowed_edits = F.least(F.length(later), F.length(earlier)) / 3
         similar = F.levenshtein(later, earlier, MAX_NAME_EDITS).between(0, allowed_edits)
-    elif field == "email":
-        similar = _lasting_part(field, later) == _lasting_part(field, earlier)
     else:
-        similar = later.endswith(earlier) | earlier.endswith(later)
+        similar = _lasting_part(field, later) == _lasting_part(field, earlier)
+        if field != "email":
+            similar &= later.endswith(earlier) | earlier.endswith(later)
+        similar |= F.levenshtein(later, earlier, 1) >= 0
     return F.when(later == earlier, SAME).when(similar, SIMILAR).when(~similar, DIFFERENT).otherwise(UNKNOWN)
 
 
-def _evidence(field: str, record_count: int) -> Column:
-    """In bits, how much likelier the field's agreement is for one person than for two."""
-    agreement = F.col(field)
-    if field in NAMES:
-        return F.create_map(*[F.lit(part) for entry in NAME_EVIDENCE.items() for part in entry])[agreement]
-    for_one_person = CONTACT_AGREEMENT[field]
-    by_chance = (F.coalesce(F.col("later.frequency")[field], F.lit(2)) - 1) / record_count
-    return (
-        F.when(agreement == SAME, F.log2(for_one_person / by_chance))
-        .when(agreement == SIMILAR, F.log2(for_one_person * PARTIAL_AGREEMENT / by_chance))
-        .when(agreement == DIFFERENT, math.log2(1 - for_one_person))
-        .otherwise(0.0)
-    )
+def _weight(population: int) -> Column:
+    """In bits, the odds that two records are one person, from the agreement of each field."""
+    name_evidence = F.create_map(*[F.lit(part) for entry in NAME_EVIDENCE.items() for part in entry])
+    weight = sum((name_evidence[F.col(name)] for name in NAMES), math.log2(REPEAT_SHARE / population))
+    of_crowds = []
+    for field, for_one_person in CONTACT_AGREEMENT.items():
+        for kind, rarity in ((SAME, 1), (SIMILAR, PARTIAL_AGREEMENT)):
+            sharing = F.greatest(f"later.frequency.{kind}_{field}", f"earlier.frequency.{kind}_{field}", F.lit(2))
+            evidence = F.when(F.col(field) == kind, F.log2(for_one_person * rarity * population / (sharing - 1)))
+            weight += F.coalesce(F.when(sharing <= _crowd_size(field), evidence), F.lit(0.0))
+            of_crowds.append(F.when(sharing > _crowd_size(field), evidence))
+        weight += F.when(F.col(field) == DIFFERENT, math.log2(1 - for_one_person)).otherwise(0.0)
+    return weight + F.coalesce(F.greatest(*of_crowds), F.lit(0.0))
 
 
-def _score(compared: DataFrame, record_count: int) -> DataFrame:
-    fields = (*NAMES, *CONTACT_AGREEMENT)
-    record_count = max(record_count, 1)
-    weight = sum((_evidence(field, record_count) for field in fields), math.log2(REPEAT_SHARE / record_count))
+def _score(compared: DataFrame, population: int) -> DataFrame:
     probability = 1 / (1 + F.pow(2.0, -F.col("match_weight")))
     same_id = or_false(F.col("later.passenger_id") == F.col("earlier.passenger_id"))
     finding = (
@@ -156,14 +207,14 @@ def _score(compared: DataFrame, record_count: int) -> DataFrame:
         .otherwise("unrelated")
     )
     return (
-        compared.withColumns({field: _agreement(field) for field in fields})
-        .withColumn("match_weight", weight)
+        compared.withColumns({field: _agreement(field) for field in FIELDS})
+        .withColumn("match_weight", _weight(population))
         .select(
             ROW_ID,
             F.col("later.passenger_id").alias("passenger_id"),
             F.col(FIRST_ROW_ID).alias("matched_row_id"),
             F.col("earlier.passenger_id").alias("matched_passenger_id"),
-            *[F.col(field).alias(f"{field}_agreement") for field in fields],
+            *[F.col(field).alias(f"{field}_agreement") for field in FIELDS],
             "match_weight",
             probability.alias("match_probability"),
             finding.alias("finding"),

@@ -5,17 +5,20 @@ import string
 
 import pytest
 
+from flightmart.plans.identity.linkage import described_records, score_pairs
 from flightmart.plans.identity.queries import passenger_fuzzy_linkage
+from flightmart.sources.tables import read_delivered
 from tests.odd_data import read_rows, write_tables
 
 PEOPLE, REPEATS = 900, 240
 
 
 @pytest.fixture(scope="module")
-def links(spark, tmp_path_factory):
+def people_dir(tmp_path_factory):
     """Row ``1000 + n`` repeats person ``n``; the rows from 2000 on only resemble somebody.
 
-    The exception is 2006, which repeats 2005 in a household whose phone a third person registered first.
+    The exceptions are 2006 and 2008, which repeat the row before in a household whose phone a third person
+    registered first, and 2009, which repeats 509 with a slip in both numbers.
     """
     chance = random.Random(6)
 
@@ -45,17 +48,39 @@ def links(spark, tmp_path_factory):
         person(2003) | {"first": people[503]["first"], "last": people[503]["last"]},
         person(2005) | {"first": "housemate", "last": people[505]["last"], "phone": people[505]["phone"]},
         person(2006) | {"first": "housemat", "last": people[505]["last"], "phone": people[505]["phone"]},
+        person(2007) | {"first": "Katherine", "last": people[508]["last"], "phone": people[508]["phone"]},
+        person(2008) | {"first": "Catherine", "last": people[508]["last"], "phone": people[508]["phone"]},
     ]
+    slips = {name: people[509][name][:-1] + str(9 - int(people[509][name][-1])) for name in ("phone", "aadhaar_id")}
+    rows.append(person(2009) | {"first": people[509]["first"], "last": people[509]["last"], **slips})
     tables = {
         "passengers": [tuple(row.values()) for row in rows] + [(3000, *[None] * 6)],
         "bookings": [(n, f"B{n}", None, who, None, passports[who], None, None) for n, who in enumerate(passports)],
     }
-    return passenger_fuzzy_linkage(spark, write_tables(tmp_path_factory.mktemp("people"), tables)).collect()
+    return write_tables(tmp_path_factory.mktemp("people"), tables)
+
+
+@pytest.fixture(scope="module")
+def links(spark, people_dir):
+    return passenger_fuzzy_linkage(spark, people_dir).collect()
+
+
+@pytest.mark.parametrize("data", ["people_dir", "sample_dir"])
+def test_scoring_all_pairs_of_profiles_finds_no_further_likely_match(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    records, _ = described_records(*(read_delivered(spark, data_dir, name) for name in ("passengers", "bookings")))
+    profiles = records.where("row_id = profile").select("row_id")
+    all_pairs = profiles.repartition(8).crossJoin(profiles.toDF("first_row_id")).where("row_id > first_row_id")
+    expected, found = (
+        set(scored.where("match_probability >= 0.5").select("row_id", "matched_row_id").collect())
+        for scored in (score_pairs(all_pairs, records), passenger_fuzzy_linkage(spark, data_dir))
+    )
+    assert expected and expected <= found
 
 
 def test_repeats_are_found_and_nothing_else(links):
     likely = {(link.row_id, link.matched_row_id) for link in links if link.match_probability >= 0.5}
-    assert likely == {(1000 + n, n) for n in range(REPEATS)} | {(2006, 2005)}
+    assert likely == {(1000 + n, n) for n in range(REPEATS)} | {(2006, 2005), (2008, 2007), (2009, 509)}
 
 
 def test_a_shared_address_costs_pairs_in_proportion_to_its_records(links):
