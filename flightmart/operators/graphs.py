@@ -4,23 +4,20 @@ Each runs until nothing changes, without a limit on passes, and stores its state
 goes: plans stay short, and a lost executor costs at most the pass under way.
 """
 
-import math
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import total
-from flightmart.operators.joins import lookup, union_all
+from flightmart.operators.joins import hot_keys, lookup, union_all
 from flightmart.operators.sizing import fits_broadcast, reusable
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import materialize, release
 
 ENDS = ("source", "destination")
 
 HOPS_PER_PASS = 4
 PATH_SLICES = 32
-EDGES_PER_BLOCK = 1_000_000
+STEPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_best_neighbours(edges, len(merges))))
-        edges = materialize(_merge_ends(edges, merges[-1]))
+        edges = _replace(edges, _merge_ends(edges, merges[-1]))
+    release(edges)
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -46,6 +44,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _replace(previous: DataFrame, following: DataFrame) -> DataFrame:
+    """Store a pass and free the one that it was computed from."""
+    stored = materialize(following)
+    release(previous)
+    return stored
+
+
 def _best_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(pass_number), node) if pass_number % 2 else F.col(node)
@@ -81,9 +86,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     paths = edges.withColumn("improved", F.lit(True))
     while not paths.where("improved").isEmpty():
+        longer = paths
         for _ in range(HOPS_PER_PASS):
-            paths = _extend(paths.withColumn("slice", F.pmod(F.hash("source"), F.lit(slices))), steps)
-        paths = materialize(paths)
+            longer = _extend(longer.withColumn("slice", F.pmod(F.hash("source"), F.lit(slices))), steps)
+        paths = _replace(paths, longer)
     return paths.drop("improved")
 
 
@@ -107,17 +113,16 @@ def _extend(paths: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Weighted PageRank: ``node``, its ``out_weight`` and ``in_weight``, and a ``score``; scores add up to 1.
 
     ``edges`` has one row per directed pair, with a positive ``weight``. A node without outgoing edges passes
     its score on to all nodes evenly. That only scales the solution, so it is left to the final division.
 
-    The nodes are split into blocks of bounded size. In each pass, a task settles the flow within its block,
-    given the inflow from outside, and Spark then exchanges the flow between blocks (block Jacobi). That
-    takes no more passes than power iteration, and only one if no edge leaves a block.
+    Each node has a score and a residual: what it has received but not yet counted and passed on. A step sends all
+    residuals along the edges, by one join and one aggregation. After every few steps the pass is stored and its
+    steps are mixed so that their residuals cancel as far as possible, which saves most of the steps that plain
+    power iteration takes. It ends when the residuals prove a total error below ``tolerance``.
     """
     edges = materialize(edges)
     nodes = materialize(
@@ -128,46 +133,50 @@ def page_rank(
         .groupBy("node")
         .agg(total("out_weight").alias("out_weight"), total("in_weight").alias("in_weight"))
     )
-    block_count = max(1, math.ceil(edges.count() / edges_per_block))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(block_count))
-
-    senders = nodes.select(F.col("node").alias("source"), "out_weight")
-    flows = reusable(
-        lookup(edges, senders, "source", spread_by=ENDS).select(
-            *ENDS,
-            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
-            F.when(block_of("source") == block_of("destination"), block_of("source")).alias("block"),
-        )
-    )
-    within, between = flows.where(F.isnotnull("block")), flows.where(F.isnull("block"))
-    own_inflow = nodes.select("node", F.lit(1.0).alias("inflow"))
-
-    def settle(inflow: DataFrame) -> DataFrame:
-        return materialize(_settle_blocks(inflow.withColumn("block", block_of("node")), within, tolerance))
-
-    scores, previous_sum = settle(own_inflow), 0.0
+    sent = lookup(edges.withColumnRenamed("source", "node"), nodes, "node", spread_by=["destination"])
+    shares = sent.select("node", "destination", damping * F.col("weight") / F.col("out_weight"), F.lit(0.0))
+    # A flow from each node to itself carries its score and earlier residuals through the same join.
+    stays = nodes.select("node", "node", F.lit(0.0), F.lit(1.0))
+    flows = _replace(edges, shares.union(stays).toDF("node", "destination", "share", "stays"))
+    hubs = reusable(hot_keys(flows, ["node"]))
+
+    state, stored = nodes.select("node", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual_0")), []
     while True:
-        # Every score only grows from pass to pass, so their sum tells how much all of them moved.
-        score_sum = scores.agg(total("score")).first()[0]
-        if block_count == 1 or score_sum - previous_sum <= tolerance * score_sum:
-            return nodes.join(scores, "node").withColumn("score", F.col("score") / score_sum)
-        sent = lookup(between, scores.withColumnRenamed("node", "source"), "source", spread_by=ENDS)
-        received = sent.select("destination", F.col("share") * F.col("score"))
-        inflow = own_inflow.union(received).groupBy("node").agg(F.sum("inflow").alias("inflow"))
-        scores, previous_sum = settle(inflow), score_sum
-
-
-def _settle_blocks(nodes: DataFrame, flows: DataFrame, tolerance: float) -> DataFrame:
-    def settle(block_nodes: pd.DataFrame, block_flows: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(block_nodes["node"])
-        senders, receivers = (index.get_indexer(block_flows[end]) for end in ENDS)
-        inflow, share = block_nodes["inflow"].to_numpy(), block_flows["share"].to_numpy()
-        previous, scores = np.zeros_like(inflow), inflow
-        while (scores - previous).sum() > tolerance * scores.sum():
-            previous, scores = scores, inflow + np.bincount(receivers, share * scores[senders], len(index))
-        return pd.DataFrame({"node": block_nodes["node"], "score": scores})
-
-    schema = nodes.select("node", F.col("inflow").alias("score")).schema
-    return nodes.groupBy("block").cogroup(flows.groupBy("block")).applyInPandas(settle, schema)
+        for step in range(STEPS_PER_PASS):
+            kept = [F.expr(f"sum(stays * {name}) AS {name}") for name in state.columns[1:]]
+            state = (
+                lookup(flows, state, "node", "inner", spread_by=["destination"], hot=hubs)
+                .groupBy(F.col("destination").alias("node"))
+                .agg(*kept, F.expr(f"sum(share * residual_{step}) AS residual_{step + 1}"))
+            )
+        previous, stored = stored, [materialize(state)]
+        release(*previous)
+        state, score_sum, residual_sum = _extrapolate(*stored)
+        if residual_sum <= tolerance * (1 - damping) * score_sum:
+            release(flows, hubs)
+            return nodes.join(state.select("node", (F.col("score") / score_sum).alias("score")), "node")
+
+
+def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float, float]:
+    """The state to go on from, with the sums of its scores and of its absolute residuals.
+
+    Any mix of the steps whose weights add up to 1 is a valid state. The one with the least squared residual is
+    taken (reduced rank extrapolation), unless the last step alone is better, which guarantees progress.
+    """
+    residuals = steps.columns[2:]
+    products = steps.selectExpr(*[f"coalesce(sum({a} * {b}), 0)" for a in residuals for b in residuals]).first()
+    gram = np.reshape(products, (len(residuals), -1))
+    lengths = np.sqrt(np.maximum(gram.diagonal(), 1e-200))
+    cosines = gram / np.outer(lengths, lengths) + 1e-12 * np.eye(len(residuals))
+    best = np.linalg.solve(cosines, 1 / lengths) / lengths
+
+    def mixed(weights: np.ndarray) -> tuple[Column, Column]:
+        def combined(factors: np.ndarray) -> Column:
+            return sum(factor * F.col(name) for factor, name in zip(factors.tolist(), residuals))
+
+        return F.col("score") + combined(1 - np.cumsum(weights)), combined(weights)
+
+    mixes = [mixed(np.eye(len(residuals))[-1]), mixed(best / best.sum())]
+    sums = steps.agg(*[F.struct(total(score), total(F.abs(residual))) for score, residual in mixes]).first()
+    (score, residual), chosen_sums = min(zip(mixes, sums), key=lambda mix: mix[1][1])
+    return steps.select("node", score.alias("score"), residual.alias("residual_0")), *chosen_sums

@@ -1,26 +1,21 @@
 """Values that lie far from the mean of their group."""
 
+import itertools
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flightmart.functions.numbers import or_false
 from flightmart.operators.joins import lookup, union_all
 from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import reusable
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import materialize, release
 
 # A value exactly on the limit is no outlier. This margin keeps the order of summation from deciding that.
 LIMIT_MARGIN = 1 + 1e-12
 
-MAX_VALUES_PER_TASK = 500_000
-CLIPPED_COLUMNS = "passes int, kept_count bigint, removed_count bigint, mean double, std double"
-
 
 def group_baselines(table: DataFrame, key: str, value: str) -> DataFrame:
     """``mean`` and sample deviation ``std`` per non-null key; ``std`` is 0 without any spread."""
@@ -43,56 +38,22 @@ def with_outlier_flags(table: DataFrame, key: str, value: str, deviations: float
     return joined.withColumns({"std": F.coalesce("std", F.lit(0.0)), "is_outlier": flag})
 
 
-def clipped_baselines(
-    table: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    deviations: float,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def clipped_baselines(table: DataFrame, keys: Sequence[str], value: str, deviations: float) -> DataFrame:
     """Per group, remove outliers again and again until none is left, and describe what remains.
 
-    Gives ``passes`` (those that removed something), ``kept_count``, ``removed_count``, ``mean`` and
-    ``std``. The rows are read once, into counts per distinct value. A group with few enough distinct values
-    is then finished within one task, and any other by repeated aggregation. ``deviations`` is at least 1.
+    Gives ``passes`` (those that removed something), ``kept_count``, ``removed_count``, ``mean`` and ``std``. The
+    rows are read once, into counts per distinct value; each pass aggregates those of the unfinished groups.
+    ``deviations`` is at least 1.
     """
-    keys = list(keys)
     counts = materialize(
         without_nulls(table, value, *keys).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("rows"))
     )
-    wide_groups = reusable(
-        counts.groupBy(*keys)
-        .agg(
-            F.count("*").alias("distinct_values"),
-            F.sum("rows").alias("all_rows"),
-            F.percentile_approx("value", 0.5, 100).alias("centre"),
-        )
-        .where(F.col("distinct_values") > max_values_per_task)
-    )
-    if wide_groups.isEmpty():
-        return _clip_within_tasks(counts, keys, deviations)
-    narrow = lookup(counts, wide_groups, keys, "left_anti", spread_by=["value"])
-    by_aggregation = _clip_by_aggregation(counts, wide_groups, keys, deviations)
-    return _clip_within_tasks(narrow, keys, deviations).unionByName(by_aggregation)
-
-
-def _clip_within_tasks(counts: DataFrame, keys: list[str], deviations: float) -> DataFrame:
-    def clip(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        values, rows = group["value"].to_numpy(), group["rows"].to_numpy()
-        passes = 0
-        while True:
-            kept, mean = rows.sum(), np.average(values, weights=rows)
-            std = math.sqrt((rows * (values - mean) ** 2).sum() / (kept - 1)) if len(values) > 1 else 0.0
-            inside = np.abs(values - mean) <= std * deviations * LIMIT_MARGIN
-            if std == 0 or inside.all():
-                return pd.DataFrame([(*key, passes, kept, group["rows"].sum() - kept, mean, std)])
-            values, rows, passes = values[inside], rows[inside], passes + 1
-
-    schema = StructType([*counts.select(*keys).schema, *StructType.fromDDL(CLIPPED_COLUMNS)])
-    return counts.groupBy(*keys).applyInPandas(clip, schema)
-
-
-def _clip_by_aggregation(counts: DataFrame, groups: DataFrame, keys: list[str], deviations: float) -> DataFrame:
+    clipped = _clip(counts, list(keys), deviations)
+    release(counts)
+    return clipped
+
+
+def _clip(counts: DataFrame, keys: list[str], deviations: float) -> DataFrame:
     """The kept values always form an interval, so each pass only narrows a pair of bounds per group."""
     value, rows, mean, std = (F.col(name) for name in ("value", "rows", "mean", "std"))
     # Summing offsets from a central value avoids the cancellation in a plain sum of squares.
@@ -102,24 +63,30 @@ def _clip_by_aggregation(counts: DataFrame, groups: DataFrame, keys: list[str],
     reach = std * (deviations * LIMIT_MARGIN)
     removes = (std > 0) & ((F.col("low") < mean - reach) | (F.col("high") > mean + reach))
 
-    active = groups.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
-    finished = []
-    while not active.isEmpty():
+    active = counts.groupBy(*keys).agg(
+        kept.alias("all_rows"),
+        F.percentile_approx(value, 0.5, 100).alias("centre"),
+        F.lit(-math.inf).alias("low"),
+        F.lit(math.inf).alias("high"),
+    )
+    previous = []
+    for passes in itertools.count():
         bounds = active.select(*keys, "all_rows", "centre", "low", "high")
         inside = lookup(counts, bounds, keys, "inner", spread_by=["value"]).where("value BETWEEN low AND high")
-        state = materialize(
-            inside.groupBy(*keys, "all_rows", "centre").agg(
-                F.lit(len(finished)).alias("passes"),
-                kept.alias("kept_count"),
-                (F.col("all_rows") - kept).alias("removed_count"),
-                (F.col("centre") + offsets / kept).alias("mean"),
-                F.when(F.count("*") > 1, F.sqrt(variance)).otherwise(0.0).alias("std"),
-                F.min(value).alias("low"),
-                F.max(value).alias("high"),
-            )
+        described = inside.groupBy(*keys, "all_rows", "centre").agg(
+            F.lit(passes).alias("passes"),
+            kept.alias("kept_count"),
+            (F.col("all_rows") - kept).alias("removed_count"),
+            (F.col("centre") + offsets / kept).alias("mean"),
+            F.when(F.count("*") > 1, F.sqrt(variance)).otherwise(0.0).alias("std"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
         )
-        finished.append(state.where(~removes).drop("all_rows", "centre", "low", "high"))
+        state = materialize(union_all([described, *(earlier.where(~removes) for earlier in previous)]))
+        release(*previous)
+        previous = [state]
         active = state.where(removes).withColumns(
             {"low": F.greatest("low", mean - reach), "high": F.least("high", mean + reach)}
         )
-    return union_all(finished)
+        if active.isEmpty():
+            return state.drop("all_rows", "centre", "low", "high")

@@ -66,12 +66,10 @@ def test_a_long_detour_can_beat_a_direct_edge(spark):
     assert len(found) == 12 * 11 // 2 + 1
 
 
-@pytest.mark.parametrize("edges_per_block", [100, 3])
-def test_page_rank_in_one_block_and_in_several(spark, edges_per_block):
+def test_page_rank_with_cycles_and_dead_ends_as_if_large(spark, as_if_large):
     weights = {("a", "b"): 9, ("b", "a"): 1, ("b", "b"): 2, ("b", "end"): 3, ("c", "d"): 1, ("d", "c"): 1, ("", "a"): 4}
     edges = spark.createDataFrame([(*pair, weight) for pair, weight in weights.items()], [*graphs.ENDS, "weight"])
-    ranks = graphs.page_rank(edges, damping=0.2, edges_per_block=edges_per_block)
-    assert_same_rows(ranks, exact_page_rank(weights, 0.2))
+    assert_same_rows(graphs.page_rank(edges, damping=0.85), exact_page_rank(weights, 0.85))
 
 
 def test_airport_hub_rank(spark, data_dir):

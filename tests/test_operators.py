@@ -132,8 +132,7 @@ def clip(values, deviations=3):
         kept, passes = inside, passes + 1
 
 
-@pytest.mark.parametrize("max_values_per_task", [1000, 10, 0])
-def test_clipping_gives_the_same_within_tasks_and_by_aggregation(spark, max_values_per_task):
+def test_clipping_equals_a_plain_loop(spark, as_if_large):
     chance = random.Random(3)
     groups = {
         "layers": [chance.gauss(2, 0.1) for _ in range(200)] + [3.0, 9.0, 81.0, -20.0, 7e7],
@@ -142,7 +141,7 @@ def test_clipping_gives_the_same_within_tasks_and_by_aggregation(spark, max_valu
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [(None, 1.0)]
     table = spark.createDataFrame(rows, "name string, hours double")
-    clipped = outliers.clipped_baselines(table, ["name"], "hours", 3, max_values_per_task)
+    clipped = outliers.clipped_baselines(table, ["name"], "hours", 3)
     assert_same_rows(clipped, [(name, *clip(values)) for name, values in groups.items()])
 
 
