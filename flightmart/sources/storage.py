@@ -2,7 +2,9 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+LISTED_BYTES_PER_TASK = 2**30
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -27,6 +29,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of every file below a folder, without opening any. Spark's own readers hide files of zero bytes."""
+    jvm = spark._jvm
+    settings = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    settings.set("mapreduce.input.fileinputformat.input.dir.recursive", "true")
+    settings.set("mapreduce.input.fileinputformat.split.maxsize", str(LISTED_BYTES_PER_TASK))
+    package = "org.apache.spark.input"
+    classes = (f"{package}.StreamInputFormat", "java.lang.String", f"{package}.PortableDataStream")
+    files = spark._jsc.newAPIHadoopFile(str(path), *map(jvm.java.lang.Class.forName, classes), settings)
+    paths = spark._jsparkSession.createDataset(files.keys().rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(paths.toDF(), spark).toDF("path")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it is already there."""
     file_system, location = _resolve(spark, path)

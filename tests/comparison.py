@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -63,3 +64,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, *, ordered: b
         columns = [(name, SPARK_TYPE_OF[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
         assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
         assert_same_rows(result, expected.fetchall(), ordered=ordered)
+
+
+def shuffled_plans(table: DataFrame) -> list[str]:
+    """For each shuffle of the physical plan, the text of the plan that feeds it."""
+    lines = table._jdf.queryExecution().executedPlan().toString().splitlines()
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    return [
+        "\n".join(takewhile(lambda below: depth(below) > depth(line), lines[at + 1 :]))
+        for at, line in enumerate(lines)
+        if line[depth(line) :].startswith("Exchange")
+    ]

@@ -1,6 +1,7 @@
 """Reading workbooks. The files are made up for the tests, and some are corrupted on purpose."""
 
 import io
+import logging
 import os
 import random
 import re
@@ -14,10 +15,10 @@ from flightmart.catalog import QUERIES
 from flightmart.functions.text import MISSING_WORDS
 from flightmart.schemas import SHEET_COLUMNS, SHEETS
 from flightmart.sources import xlsx
-from flightmart.sources.workbooks import read_workbooks
+from flightmart.sources.workbooks import decode, read_workbooks
 from flightmart.sql_definitions import definition
 from tests import spreadsheets
-from tests.comparison import assert_same_rows, database_of, rows_of
+from tests.comparison import assert_same_rows, database_of, rows_of, shuffled_plans
 from tests.odd_data import odd_tables, read_rows, write_tables
 from tests.spreadsheets import Raw, styled, with_part, workbook, zipped
 
@@ -25,6 +26,10 @@ RICH_TEXT = "<is><r><rPr><b/></rPr><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t>
 COMPLETE = {sheet: [columns] for sheet, columns in SHEET_COLUMNS.items()}
 
 
+def read_sheets(content: bytes, wanted) -> dict[str, list]:
+    return {name: list(rows) for name, rows in xlsx.open_sheets(content, wanted).items()}
+
+
 def delivered(folder, *contents: bytes) -> str:
     return write_tables(folder, {"workbooks": [(n, f"{n}.xlsx", content) for n, content in enumerate(contents, 1)]})
 
@@ -57,20 +62,20 @@ def delivered(folder, *contents: bytes) -> str:
     ],
 )
 def test_cell_text(cell, text):
-    [(_, cells)] = xlsx.read_sheets(workbook({"Tab": [[cell]]}), ["tab"])["tab"]
+    [(_, cells)] = read_sheets(workbook({"Tab": [[cell]]}), ["tab"])["tab"]
     assert cells.get(1) == text
 
 
 def test_dates_in_the_1904_system():
     content = workbook({"tab": [[styled(1.5, spreadsheets.BUILT_IN_DATE)]]}, from_1904=True)
-    assert xlsx.read_sheets(content, ["tab"]) == {"tab": [(1, {1: "1904-01-02 12:00:00"})]}
+    assert read_sheets(content, ["tab"]) == {"tab": [(1, {1: "1904-01-02 12:00:00"})]}
 
 
 def test_positions_may_be_skipped_or_implied():
     rows = '<row><c><v>1</v></c><c r="AB1"><v>2</v></c><c><v>3</v></c></row><row r="7"/><row><c><v>4</v></c></row>'
     sheet = f"<worksheet {spreadsheets.MAIN}><sheetData>{rows}</sheetData></worksheet>"
     content = with_part(workbook({"tab": []}), "xl/tabs/0.xml", sheet)
-    assert xlsx.read_sheets(content, ["tab"]) == {"tab": [(1, {1: "1", 28: "2", 29: "3"}), (7, {}), (8, {1: "4"})]}
+    assert read_sheets(content, ["tab"]) == {"tab": [(1, {1: "1", 28: "2", 29: "3"}), (7, {}), (8, {1: "4"})]}
 
 
 def test_any_corruption_is_recognized_as_damage():
@@ -86,7 +91,7 @@ def test_any_corruption_is_recognized_as_damage():
         part = chance.choice(archive.namelist())
         for content in (garbled(intact), with_part(intact, part, garbled(archive.read(part)))):
             with suppress(*xlsx.DAMAGE):
-                xlsx.read_sheets(content, SHEETS)
+                read_sheets(content, SHEETS)
 
 
 def test_bronze_keeps_extra_columns_and_reports_problems(spark, tmp_path, caplog):
@@ -114,6 +119,18 @@ def test_bronze_keeps_extra_columns_and_reports_problems(spark, tmp_path, caplog
     assert caplog.text.count("Workbook 2 (2.xlsx) is unreadable") == 1
 
 
+def test_bronze_warns_of_every_problem_and_counts_its_columns(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "flightmart")
+    partial = workbook({sheet: rows for sheet, rows in COMPLETE.items() if sheet != "bookings"})
+    wider = workbook(COMPLETE | {"payments": [["amount", "note", "note", "note.1"], ["1", "a", "b", "c"]]})
+    cells = QUERIES["bronze_ingest"](spark, delivered(tmp_path, *[partial] * 150, b"no workbook", wider))
+    assert caplog.text.count("has no sheet bookings") == 150 and "(151.xlsx) is unreadable" in caplog.text
+    assert "table_name=flights, row_count=0, column_count=7" in caplog.text
+    assert "table_name=payments, row_count=1, column_count=7" in caplog.text
+    values = dict(cells.select("column_name", "value").collect())
+    assert values == {"amount": "1", "note": "a", "note.2": "b", "note.1": "c"}
+
+
 def test_schema_check(spark, tmp_path):
     sheets = {
         "Flights": [["z", *reversed(SHEET_COLUMNS["flights"]), "Z", "z", "NA"]],
@@ -135,16 +152,20 @@ def test_schema_check(spark, tmp_path):
     )
 
 
-def test_files_are_numbered_by_arrival(spark, tmp_path):
+def test_files_are_ordered_by_arrival_and_never_shuffled(spark, tmp_path, as_if_large):
     for name, arrived in {"b.xlsx": 1000, "sub folder/a.XLSX": 2000, "c.xlsx": 1000, "notes.txt": 1}.items():
         path = tmp_path / name
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(name.encode())
         os.utime(path, (arrived, arrived))
     (tmp_path / "failed upload.xlsx").touch()
-    numbered = read_workbooks(spark, str(tmp_path)).selectExpr("workbook_id", "string(content)")
-    assert_same_rows(numbered, [(1, ""), (2, "b.xlsx"), (3, "c.xlsx"), (4, "sub folder/a.XLSX")])
-    assert read_workbooks(spark, str(tmp_path / "c.xlsx")).count() == 1
+    files = read_workbooks(spark, str(tmp_path))
+    numbered = files.selectExpr("string(content)", "workbook_id").collect()
+    ids = dict(numbered)
+    assert len(numbered) == len(set(ids.values())) == 4
+    assert all(ids[""] < ids[name] < ids["sub folder/a.XLSX"] for name in ("b.xlsx", "c.xlsx"))
+    assert rows_of(read_workbooks(spark, str(tmp_path / "c.xlsx")).select("workbook_id")) == [(ids["c.xlsx"],)]
+    assert not any("content" in shuffled for shuffled in shuffled_plans(decode(files)))
 
 
 def test_odd_values_survive_the_round_trip(spark, odd_dir):
@@ -164,7 +185,7 @@ def extract(data_dir: str, complete_only: bool) -> dict[str, list[tuple]]:
     tables = {sheet: [] for sheet in SHEETS}
     for file in sorted(read_rows(data_dir, "workbooks"), key=lambda file: file["workbook_id"]):
         try:
-            sheets = xlsx.read_sheets(file["content"], SHEETS)
+            sheets = read_sheets(file["content"], SHEETS)
         except xlsx.DAMAGE:
             continue
         for sheet, ((_, headers), *rows) in sheets.items() if len(sheets) == 4 or not complete_only else ():
