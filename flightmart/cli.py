@@ -49,6 +49,7 @@ ARGUMENTS = {
     "feed": {"choices": ("flights", "bookings")},
     "job": {"choices": STREAMING_JOBS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the list command"},
+    "--data-dir": {"help": "folder of delivered tables, for the trends, outliers and managers' view"},
     "--flights-table": {"default": "flights", "help": "name of the all-text flights table"},
     "--clock-format": {"action": "append", "default": [], "help": "further pattern for flight times, such as H:mm"},
     "--start-at": {"choices": STAGES, "default": STAGES[0], "help": "stage at which to restart"},
@@ -82,7 +83,7 @@ def layers(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard's tables from gold."""
-    log_report("Dashboard", row_counts(build_dashboard(spark, args.gold_dir, args.dashboard_dir)))
+    log_report("Dashboard", row_counts(build_dashboard(spark, args.gold_dir, args.dashboard_dir, args.data_dir)))
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -108,14 +109,15 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Apply a delivery of flights or bookings to the stored booking facts."""
-    mart = BookingMart(spark, args.mart_dir)
+    mart = BookingMart(spark, args.mart_dir, args.redact)
     add = mart.add_flights if args.feed == "flights" else mart.add_bookings
     add(spark.read.parquet(args.delivery))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
-    STREAMING_JOBS[args.job](spark, args.data_dir, args.output_root).start(args.interval).awaitTermination()
+    job = STREAMING_JOBS[args.job](spark, args.data_dir, args.output_root, redact=args.redact)
+    job.start(args.interval).awaitTermination()
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -137,12 +139,12 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     silver: ("bronze_dir", "silver_dir", "--flights-table", "--clock-format"),
     gold: ("silver_dir", "gold_dir", "--redact"),
     layers: ("workbooks", "output_root", "--start-at", "--redact", "--clock-format"),
-    dashboard: ("gold_dir", "dashboard_dir"),
+    dashboard: ("gold_dir", "dashboard_dir", "--data-dir"),
     audit: ("data_dir", "output_root", "--redact"),
     audit_workbooks: ("workbooks", "output_root", "--redact"),
     merge: ("sheet", "delivery", "table_dir"),
-    upsert: ("feed", "delivery", "mart_dir"),
-    stream: ("job", "data_dir", "output_root", "--interval"),
+    upsert: ("feed", "delivery", "mart_dir", "--redact"),
+    stream: ("job", "data_dir", "output_root", "--interval", "--redact"),
     export: ("table_dir", "export_dir"),
     query: ("name", "data_dir", "--output"),
 }

@@ -1,5 +1,6 @@
 """Joins and unions that stay balanced when a key is hot."""
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -21,6 +22,7 @@ FILTER_WORDS = 2**21
 FILTER_BITS_PER_KEY = 3
 # It is used only on a table at least this many times the size of what is looked for.
 MIN_SIZE_RATIO = 4
+KEY_RANGES = 32
 
 
 def lookup(
@@ -98,13 +100,22 @@ def likely_matches(table: DataFrame, wanted: DataFrame, key: str, words: int = F
     if has_small_inputs(table) or largest_input_bytes(table) < MIN_SIZE_RATIO * largest_input_bytes(wanted):
         return table
     key_hash = F.xxhash64(key)
-    word = F.pmod(key_hash, F.lit(words)).alias("_word")
+    word = F.pmod(key_hash, F.lit(words))
     # Each bit's position is six of the hash's upper bits; a shift ignores the rest.
     positions = [F.shiftrightunsigned(key_hash, 58 - 6 * n).cast("int") for n in range(FILTER_BITS_PER_KEY)]
     bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in positions])
-    bloom_filter = wanted.groupBy(word).agg(F.bit_or(bits).alias("_set_bits"))
-    probed = table.select("*", word).join(F.broadcast(bloom_filter), "_word")
-    return probed.where(F.col("_set_bits").bitwiseAND(bits) == bits).select(*table.columns)
+    bloom_filter = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set_bits"))
+    # As a semi join, the filter stays first: Spark would move later semi and anti joins below an inner one.
+    passes = (word == F.col("_word")) & (F.col("_set_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(bloom_filter), passes, "left_semi")
+
+
+def in_key_ranges(wanted: DataFrame, key: str) -> Column:
+    """A condition that all wanted keys meet, as a few ranges by which a scan skips the files and pages of others."""
+    parts = wanted.select(key).repartitionByRange(KEY_RANGES, key).groupBy(F.spark_partition_id())
+    ranges = parts.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).collect()
+    conditions = [F.col(key).between(low, high) for _, low, high, _ in ranges if low is not None]
+    return reduce(operator.or_, conditions, F.isnull(key) & any(has_null for *_, has_null in ranges))
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

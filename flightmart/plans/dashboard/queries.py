@@ -27,7 +27,7 @@ def dashboard_build(spark: SparkSession, data_dir: str, output_root: str | None
     """Write silver, gold and then every dashboard table, and count the rows of the last."""
     root = output_folder(spark, "dashboard", output_root)
     gold_build(spark, data_dir, root)
-    return row_counts(build_dashboard(spark, join_path(root, "gold"), join_path(root, "dashboard")))
+    return row_counts(build_dashboard(spark, join_path(root, "gold"), join_path(root, "dashboard"), data_dir))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,8 @@ def route_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_matrix(spark: SparkSession, data_dir: str, matrix_dir: str | None = None) -> DataFrame:
     """Write the source by destination matrices of bookings and revenue, and return their cells."""
     totals = materialize(_route_totals(spark, data_dir))
-    destinations = routes.destinations_of(totals)
-    write_tables(spark, routes.wide_matrices(totals, destinations), output_folder(spark, "matrix", matrix_dir))
-    return routes.matrix_cells(totals, destinations)
+    write_tables(spark, routes.wide_matrices(totals), output_folder(spark, "matrix", matrix_dir))
+    return routes.matrix_cells(totals)
 
 
 def approx_route_passengers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The route page."""
 
 import re
-from collections.abc import Sequence
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from flightmart.schemas import ROUTE
 from flightmart.sources.tables import Tables
 
 MEASURES = ("total_bookings", "total_revenue")
+DESTINATIONS_PER_TABLE = 1000
 
 # The levels at which passengers are counted, and the columns that each keeps.
 PASSENGER_SCOPES = {"route": ROUTE, "source": ("source",), "all": ()}
@@ -32,38 +33,53 @@ def rank_routes(totals: DataFrame) -> DataFrame:
     return with_ranks(totals, ROUTE, measures)
 
 
-def destinations_of(totals: DataFrame) -> list[str]:
-    """The columns of the route matrix, in order.
+def wide_matrices(totals: DataFrame, width: int = DESTINATIONS_PER_TABLE) -> Tables:
+    """Per measure, a table with one row per source and one ``column_name`` per destination; empty cells are zero.
 
-    Spark finds them as it does for any pivot and refuses more than ``spark.sql.pivotMaxValues``. That
-    bounds both this list and the cells per source.
+    No table can be arbitrarily wide, so after ``width`` destinations the matrix goes on in a table ``..._2``, and so
+    on. Only the destinations' names leave the executors, since they make up the schemas.
+    """
+    destinations = totals.select("destination").distinct().orderBy("destination").toLocalIterator()
+    tables = {}
+    for page in count(1):
+        listed = [row.destination for row in islice(destinations, width)]
+        if tables and not listed:
+            return tables
+        by_destination = totals.groupBy("source").pivot("destination", listed)
+        for measure in MEASURES:
+            name = f"route_matrix_{measure}" + (f"_{page}" if page > 1 else "")
+            tables[name] = by_destination.sum(measure).toDF("source", *map(column_name, listed)).fillna(0)
+
+
+def matrix_cells(totals: DataFrame) -> DataFrame:
+    """The same matrices in long form: one row per cell, with both measures. Each task fills a band of columns."""
+    bands = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sources = totals.select("source").distinct().withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+    destinations = totals.select("destination", F.pmod(F.hash("destination"), F.lit(bands)).alias("band")).distinct()
+    return sources.join(destinations, "band").drop("band").join(totals, list(ROUTE), "left").fillna(0)
+
+
+def column_name(destination: str) -> str:
+    """A column name from which ``destination_of`` restores the destination, even where names ignore case.
+
+    Capitals and digits stay. A small letter follows one underscore, and any other byte two, in hex: ``jro`` is
+    ``_j_r_o`` and ``A-B`` is ``A__2dB``. A name that would be empty or ``SOURCE`` ends in an underscore.
     """
-    return totals.groupBy("source").pivot("destination").count().columns[1:]
 
+    def escape(found: re.Match) -> bytes:
+        return b"_" + found[0] if found[0].islower() else b"__%02x" % ord(found[0])
 
-def wide_matrices(totals: DataFrame, destinations: list[str]) -> Tables:
-    """Per measure, a table with one row per source and one column per destination; empty cells are zero."""
-    by_destination = totals.groupBy("source").pivot("destination", destinations)
-    names = _column_names(destinations)
-    return {f"route_matrix_{name}": by_destination.sum(name).toDF(*names).fillna(0) for name in MEASURES}
+    name = re.sub(rb"[^A-Z0-9]", escape, destination.encode()).decode()
+    return name + "_" if name in ("", "SOURCE") else name
 
 
-def matrix_cells(totals: DataFrame, destinations: list[str]) -> DataFrame:
-    """The same matrices in long form: one row per cell, with both measures."""
-    matrix_row = F.explode(F.lit(destinations).cast("array<string>"))
-    cells = totals.select("source").distinct().withColumn("destination", matrix_row)
-    return cells.join(totals, list(ROUTE), "left").fillna(0)
+def destination_of(name: str) -> str:
+    """The destination behind a ``column_name``."""
 
+    def restore(found: re.Match) -> bytes:
+        return bytes([int(found[1], 16)]) if found[1] else found[2].lower()
 
-def _column_names(destinations: Sequence[str]) -> list[str]:
-    """Column names ignore case, so ``JRO`` and ``jro`` become ``JRO`` and ``jro_``."""
-    names = {"source": "source"}
-    for destination in destinations:
-        name = re.sub(r"\W", "_", destination)
-        while not name or name.lower() in names:
-            name += "_"
-        names[name.lower()] = name
-    return list(names.values())
+    return re.sub(rb"__(..)|_(.?)", restore, name.upper().encode()).decode()
 
 
 def route_passengers(facts: DataFrame) -> DataFrame:

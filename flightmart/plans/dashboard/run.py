@@ -1,14 +1,16 @@
 """Publishing the dashboard's tables from the stored gold layer."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators.sizing import reusable
+from flightmart.plans.audited.flights import distinct_flights
+from flightmart.plans.audited.reviews import duration_outliers
 from flightmart.plans.dashboard import bookings, overview, revenue, routes
 from flightmart.plans.layered.gold import FLIGHT_ATTRIBUTES, read_star
 from flightmart.plans.layered.kpis import avg_duration
 from flightmart.schemas import ROUTE, ROW_ID
 from flightmart.sources.scratch import materialize
-from flightmart.sources.tables import Tables, write_tables
+from flightmart.sources.tables import Tables, read_delivered, write_tables
 
 
 def dashboard_tables(star: Tables) -> Tables:
@@ -24,13 +26,28 @@ def dashboard_tables(star: Tables) -> Tables:
         "duration_by_airline_route": avg_duration(flights, "airline", *ROUTE),
         "airline_scorecard": overview.airline_comparison(flights, sales),
         "route_revenue": routes.rank_routes(totals),
-        **routes.wide_matrices(totals, routes.destinations_of(totals)),
+        **routes.wide_matrices(totals),
         "route_passengers": routes.route_passengers(facts),
         "booking_slicer_cube": bookings.slicer_cube(paid),
         "passenger_activity": bookings.activity_per_passenger(star["dim_passenger"], paid),
     }
 
 
-def build_dashboard(spark: SparkSession, gold_dir: str, dashboard_dir: str) -> Tables:
-    """Replace the dashboard's tables from the stored star schema."""
-    return write_tables(spark, dashboard_tables(read_star(spark, gold_dir)), dashboard_dir)
+def tables_beyond_gold(facts: DataFrame, flights: DataFrame, hub_managers: DataFrame) -> Tables:
+    """The visuals that need what gold lacks: flights with full timestamps, and who manages which hub."""
+    distinct = reusable(distinct_flights(flights))
+    return {
+        "airline_monthly_trends": overview.monthly_trends(distinct),
+        "route_duration_outliers": duration_outliers(distinct),
+        "hub_scoped_bookings": bookings.visible_to_managers(facts, hub_managers),
+    }
+
+
+def build_dashboard(spark: SparkSession, gold_dir: str, dashboard_dir: str, data_dir: str | None = None) -> Tables:
+    """Replace the dashboard's tables from the stored star schema, and from the delivered tables if they are given."""
+    star = read_star(spark, gold_dir)
+    tables = dashboard_tables(star)
+    if data_dir:
+        delivered = (read_delivered(spark, data_dir, name) for name in ("flights", "hub_managers"))
+        tables |= tables_beyond_gold(star["fact_bookings"], *delivered)
+    return write_tables(spark, tables, dashboard_dir)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import likely_matches, lookup
+from flightmart.operators.joins import lookup
 from flightmart.operators.merge import merge_first
 from flightmart.operators.sizing import cached
-from flightmart.plans.layered.gold import FLIGHT_ATTRIBUTES, fact_bookings, flag_long_haul
+from flightmart.plans.layered.gold import FLIGHT_ATTRIBUTES, fact_bookings, flag_long_haul, redacted_columns
 from flightmart.plans.layered.silver import clean_bookings, clean_flights
 from flightmart.schemas import ROW_ID, TABLE_SCHEMAS
 from flightmart.sources.storage import join_path
@@ -14,21 +14,23 @@ from flightmart.sources.versioned import VersionedTable
 
 
 class BookingMart:
-    """The stored flight dimension and booking facts under one folder."""
+    """The stored flight dimension and booking facts under one folder. ``redact`` withholds contact names."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, redact: bool = False):
         def nothing(table: str) -> DataFrame:
             return spark.read.schema(TABLE_SCHEMAS[table]).parquet()
 
         flights = _dimension_rows(nothing("flights_clock"))
-        facts = fact_bookings(nothing("bookings"), flights)
-        self.dim_flight = VersionedTable(spark, join_path(folder, "dim_flight"), flights.schema)
-        self.fact_bookings = VersionedTable(spark, join_path(folder, "fact_bookings"), facts.schema)
+        facts = fact_bookings(nothing("bookings"), flights).drop(*redacted_columns(redact))
+        self.dim_flight = VersionedTable(spark, join_path(folder, "dim_flight"), flights.schema, keys=["flight_id"])
+        self.fact_bookings = VersionedTable(
+            spark, join_path(folder, "fact_bookings"), facts.schema, keys=["booking_id", "flight_id"]
+        )
 
     def add_bookings(self, delivery: DataFrame) -> None:
         """Store raw bookings as facts, with whatever is known of their flights so far."""
-        facts = fact_bookings(clean_bookings(delivery), self.dim_flight.read(), delivery)
-        merge_first(self.fact_bookings, facts, "booking_id")
+        facts = fact_bookings(clean_bookings(delivery), self.dim_flight.matching(delivery, "flight_id"), delivery)
+        merge_first(self.fact_bookings, facts.select(*self.fact_bookings.schema.names), "booking_id")
 
     def add_flights(self, delivery: DataFrame) -> None:
         """Merge raw flights into the dimension and rewrite just the facts that this makes stale.
@@ -38,8 +40,8 @@ class BookingMart:
         """
         with cached(_dimension_rows(delivery)) as delivered:
             merge_first(self.dim_flight, delivered, "flight_id")
-            flights = likely_matches(self.dim_flight.read(), delivered, "flight_id")
-            facts = likely_matches(self.fact_bookings.read(), delivered, "flight_id")
+            flights = self.dim_flight.matching(delivered, "flight_id")
+            facts = self.fact_bookings.matching(delivered, "flight_id")
             self.fact_bookings.rewrite(_refreshed_facts(facts, flights.join(delivered, "flight_id", "left_semi")))
 
 

@@ -16,6 +16,6 @@ def merge_delivery(sheet: str, delivery: DataFrame, table_dir: str) -> Versioned
     """
     columns = TABLE_SCHEMAS[sheet].names
     cleaned = CLEANERS[sheet](require_columns(delivery, sheet, columns).select(*columns))
-    table = VersionedTable(delivery.sparkSession, table_dir, cleaned.schema)
+    table = VersionedTable(delivery.sparkSession, table_dir, cleaned.schema, keys=[SHEET_KEYS[sheet]])
     merge_first(table, cleaned, SHEET_KEYS[sheet])
     return table

@@ -45,12 +45,17 @@ def fact_payments(payments: DataFrame) -> DataFrame:
     return payments.withColumn("is_valid_payment", F.isnotnull("amount"))
 
 
+def redacted_columns(redact: bool) -> list[str]:
+    """The personal columns that no mask covers, if they are to be withheld."""
+    return ["emergency_contact_name"] if redact else []
+
+
 def star_schema(silver: Tables, redact: bool = False) -> Tables:
     """The dimensions and facts. ``redact`` also leaves out the emergency contact's name.
 
     Cells under unexpected headers stop at silver: no mask covers them, and they may be personal.
     """
-    withheld = [EXTRA_COLUMNS, *(["emergency_contact_name"] if redact else [])]
+    withheld = [EXTRA_COLUMNS, *redacted_columns(redact)]
     clean = {name: table.drop(*withheld) for name, table in silver.items()}
     return {
         "dim_flight": dim_flight(clean["flights"]),

@@ -1,6 +1,7 @@
 """Folders of Parquet tables: delivered data, the bronze, silver and gold layers, and export bundles.
 
-Table ``name`` of a folder lies at ``<folder>/<name>.parquet``, as one file or a directory of files.
+Table ``name`` of a folder lies at ``<folder>/<name>.parquet``, as one file or a directory of files. A layer's table
+may instead be one that a stream or merge keeps current at ``<folder>/<name>``.
 """
 
 import logging
@@ -12,6 +13,7 @@ from flightmart.concurrency import for_each
 from flightmart.errors import MissingInputError
 from flightmart.schemas import SHEETS, TABLE_SCHEMAS
 from flightmart.sources import storage
+from flightmart.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -51,20 +53,24 @@ def read_layer(
     """
     if not storage.exists(spark, folder):
         raise MissingInputError(f"Folder {folder} does not exist")
-    paths = {}
-    for sheet in SHEETS:
-        path = table_path(folder, flights_table if sheet == "flights" else sheet)
+
+    def read(sheet: str) -> DataFrame | None:
+        name = flights_table if sheet == "flights" else sheet
+        path = table_path(folder, name)
         if storage.exists(spark, path):
-            paths[sheet] = path
-        elif require_all:
+            return spark.read.parquet(path)
+        if kept_current := VersionedTable.find(spark, storage.join_path(folder, name)):
+            return kept_current.read()
+        if require_all:
             raise MissingInputError(f"Table {sheet} is missing: no {path}")
-        else:
-            log.warning("Table %s is skipped: no %s", sheet, path)
-
-    def read(sheet: str) -> DataFrame:
-        return require_columns(spark.read.parquet(paths[sheet]), sheet, TABLE_SCHEMAS[sheet].names)
-
-    return for_each(spark, paths, read)
+        log.warning("Table %s is skipped: no %s", sheet, path)
+        return None
+
+    return {
+        sheet: require_columns(table, sheet, TABLE_SCHEMAS[sheet].names)
+        for sheet, table in for_each(spark, SHEETS, read).items()
+        if table is not None
+    }
 
 
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:

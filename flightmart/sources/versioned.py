@@ -4,26 +4,31 @@
 
     <path>/changes/<version>/change=added/     rows that this version brings
     <path>/changes/<version>/change=removed/   earlier rows that it withdraws
-    <path>/snapshots/<version>/                the whole table as of that version
+    <path>/snapshots/<version>/                the whole table as of that version; or, if the folder holds a
+                                               file _SINCE_<first>, what was appended from that version on
 
 A folder counts only once its marker file exists, and the marker is written last. So a writer that stops
 midway leaves the last complete version readable, and its retry simply overwrites the unmarked folder.
-Nothing is ever deleted here; folders older than the latest snapshot may be expired by the storage's own
-retention rules. A table has one writer at a time.
+Versions have no gaps, so the latest is found by bisection, and a reader walks back from there only to the
+snapshots; the history is never listed. Nothing is ever deleted here. The Parquet files that a snapshot replaces
+may be expired by the storage's own retention rules, but the markers must stay. A table has one writer at a time.
 """
 
-import posixpath
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from flightmart.errors import MissingInputError
+from flightmart.operators.joins import in_key_ranges, likely_matches
+from flightmart.operators.sizing import has_small_inputs
 from flightmart.schemas import ROW_ID
 from flightmart.sources import storage
 
-MARKER = "_COMMITTED"
+MARKER, SINCE = "_COMMITTED", "_SINCE_"
 CHANGES, SNAPSHOTS = "changes", "snapshots"
 ADDED, REMOVED = "added", "removed"
 NO_VERSION = -1
@@ -36,48 +41,75 @@ _IDENTITY = "identifies_row"
 class VersionedTable:
     """``identity`` names non-null columns that tell the table's rows apart.
 
-    A snapshot is taken every ``snapshot_interval`` versions, which bounds the folders a reader opens.
-    A table that is only appended to needs neither an identity nor snapshots.
+    ``keys`` are the columns by which ``matching`` finds rows. Files are sorted by the first, and withdrawn rows must
+    carry them all.
+
+    A snapshot is taken every ``snapshot_interval`` versions, which bounds the folders a reader opens. A table that
+    is only appended to needs no identity. Its snapshots merge just the last interval, and every so many of those
+    are merged in turn, so a row is rewritten only a few times in its life.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     identity: Sequence[str] = (ROW_ID,)
-    snapshot_interval: int | None = 100
+    keys: Sequence[str] = ()
+    snapshot_interval: int = 50
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
-        """A table that some job has written rows to. Its files tell its schema and identity."""
-        schema = spark.read.option("recursiveFileLookup", True).parquet(path).drop(_VERSION).schema
+    def find(cls, spark: SparkSession, path: str) -> "VersionedTable | None":
+        """The table that some job has written rows to, if any. Its files tell its schema and identity."""
+        folders, _ = cls(spark, path, StructType())._current_folders()
+        if not folders:
+            return None
+        schema = spark.read.parquet(folders[0]).drop(_VERSION).schema
         return cls(spark, path, schema, [field.name for field in schema if _IDENTITY in field.metadata])
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """Like ``find``, for a table that must exist."""
+        if table := cls.find(spark, path):
+            return table
+        raise MissingInputError(f"No job has stored rows at {path}")
+
     def version(self) -> int:
         """The latest complete version, counted from 0; -1 before the first."""
-        return max([NO_VERSION, *self._committed(CHANGES), *self._committed(SNAPSHOTS)])
+
+        def is_missing(version: int) -> bool:
+            return not (self._is_marked(CHANGES, version) or self._is_marked(SNAPSHOTS, version))
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_missing) - 1
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table at its latest version, or as it was at an earlier one."""
-        snapshots, changes = (
-            [version for version in self._committed(kind) if as_of is None or version <= as_of]
-            for kind in (SNAPSHOTS, CHANGES)
-        )
-        later = [version for version in changes if version > max(snapshots, default=NO_VERSION)]
-        base = [self._folder(SNAPSHOTS, version) for version in snapshots[-1:]]
-        rows = self._scan(base + self._change_folders(later, ADDED))
-        if withdrawals := self._change_folders(later, REMOVED):
-            removed = self._scan(withdrawals)
-            same_row = [rows[name] == removed[name] for name in self.identity]
-            rows = rows.join(removed, [*same_row, rows[_VERSION] < removed[_VERSION]], "left_anti")
-        return rows.drop(_VERSION)
+        return self._assemble(*self._current_folders(as_of), self._scan)
+
+    def matching(self, wanted: DataFrame, key: str, as_of: int | None = None) -> DataFrame:
+        """Like ``read``, but only the rows whose key, null included, occurs in ``wanted``, and a few others.
+
+        Files and pages outside the wanted keys' ranges are skipped, and a Bloom filter thins out the rest. Both act
+        on rows and withdrawals alike before these are joined, so no shuffle grows with the table.
+        """
+        if key not in (*self.keys, *self.identity):
+            raise ValueError(f"{key} is not a key of the table at {self.path}")
+        added, removed = self._current_folders(as_of)
+        in_range = F.lit(True) if not added or has_small_inputs(self._scan(added)) else in_key_ranges(wanted, key)
+
+        def scan_likely(folders: Sequence[str]) -> DataFrame:
+            return likely_matches(self._scan(folders).where(in_range), wanted, key)
+
+        return self._assemble(added, removed, scan_likely)
 
     def added(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        return self._scan(self._change_folders([version], ADDED)).drop(_VERSION)
+        return self._scan(self._change_folders(version, ADDED)).drop(_VERSION)
 
     def removed(self, version: int) -> DataFrame:
         """The rows that one version withdrew; columns that its writer left out are null."""
-        return self._scan(self._change_folders([version], REMOVED)).drop(_VERSION)
+        return self._scan(self._change_folders(version, REMOVED)).drop(_VERSION)
 
     def commit(self, added: DataFrame, removed: DataFrame | None = None, version: int | None = None) -> None:
         """Withdraw ``removed`` and add ``added`` in one step.
@@ -92,49 +124,85 @@ class VersionedTable:
 
     def rewrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Like ``commit``, for new values of rows that are all stored already; computes them only once."""
-        values = [name for name in self.schema.names if name not in self.identity]
+        values = [name for name in self.schema.names if name not in (*self.identity, *self.keys)]
         twice = rows.select(*self.schema.names, F.explode(F.lit([ADDED, REMOVED])).alias(_CHANGE))
         only_if_added = {name: F.when(F.col(_CHANGE) == ADDED, F.col(name)) for name in values}
         self._commit_changes(twice.withColumns(only_if_added), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table, unless that version was already committed."""
-        if version > self.version():
+        if self._advance_to(version):
             self._write(rows.select(*self.schema.names), SNAPSHOTS, version)
             self._mark(SNAPSHOTS, version)
 
     def take_snapshot(self) -> None:
-        """Store the latest version whole, so that readers no longer need the changes that led to it."""
+        """Merge the changes up to the latest version, in files that each hold one range of the first key."""
         latest = self.version()
-        if latest not in (NO_VERSION, *self._committed(SNAPSHOTS)):
-            self._write(self.read(), SNAPSHOTS, latest)
-            self._mark(SNAPSHOTS, latest)
+        if latest == NO_VERSION or self._is_marked(SNAPSHOTS, latest):
+            return
+        span = self.snapshot_interval
+        while (latest + 1) % (span * self.snapshot_interval) == 0 and span > 1:
+            span *= self.snapshot_interval
+        first = 0 if self.identity or (latest + 1) % span else latest + 1 - span
+        added, removed, first = self._folders_since(first, latest)
+        rows = self._assemble(added, removed, self._scan)
+        self._write(rows.repartitionByRange(self.keys[0], *self.identity) if self.keys else rows, SNAPSHOTS, latest)
+        if first:
+            storage.create_marker(self.spark, storage.join_path(self._folder(SNAPSHOTS, latest), f"{SINCE}{first}"))
+        self._mark(SNAPSHOTS, latest)
+
+    def _advance_to(self, version: int) -> bool:
+        """Whether the version is new. Any that it skips are recorded as empty."""
+        latest = self.version()
+        for skipped in range(latest + 1, version):
+            self._write(self._scan([]).withColumn(_CHANGE, F.lit(ADDED)), CHANGES, skipped, partition_by=[_CHANGE])
+            self._mark(CHANGES, skipped)
+        return version > latest
 
     def _commit_changes(self, rows: DataFrame, version: int | None) -> None:
-        latest = self.version()
-        target = latest + 1 if version is None else version
-        if target <= latest:
+        if version is not None and not self._advance_to(version):
             return
+        target = self.version() + 1 if version is None else version
         self._write(rows, CHANGES, target, partition_by=[_CHANGE])
-        if version is not None or self._change_folders([target], "*"):
+        if version is not None or self._change_folders(target, "*"):
             self._mark(CHANGES, target)
-            if self.snapshot_interval and (target + 1) % self.snapshot_interval == 0:
+            if (target + 1) % self.snapshot_interval == 0:
                 self.take_snapshot()
 
     def _folder(self, kind: str, version: int) -> str:
         return storage.join_path(self.path, kind, f"{version:010d}")
 
-    def _committed(self, kind: str) -> list[int]:
-        return list(self._entries(kind, MARKER))
+    def _is_marked(self, kind: str, version: int) -> bool:
+        return storage.exists(self.spark, storage.join_path(self._folder(kind, version), MARKER))
 
-    def _change_folders(self, versions: Sequence[int], change: str) -> list[str]:
-        folders = self._entries(CHANGES, f"{_CHANGE}={change}") if versions else {}
-        return [folders[version] for version in versions if version in folders]
+    def _change_folders(self, version: int, change: str) -> list[str]:
+        return storage.glob(self.spark, storage.join_path(self._folder(CHANGES, version), f"{_CHANGE}={change}"))
 
-    def _entries(self, kind: str, name: str) -> dict[int, str]:
-        """By version, the path of the entry of that name in the version's folder."""
-        paths = storage.glob(self.spark, storage.join_path(self.path, kind, "*", name))
-        return {int(posixpath.basename(posixpath.dirname(path))): path for path in paths}
+    def _current_folders(self, as_of: int | None = None) -> tuple[list[str], list[str]]:
+        latest = self.version()
+        return self._folders_since(0, latest if as_of is None else min(as_of, latest))[:2]
+
+    def _folders_since(self, first: int, version: int) -> tuple[list[str], list[str], int]:
+        """The folders of added and of withdrawn rows back to at least ``first``, and how far they really reach."""
+        added, removed = [], []
+        while version >= first:
+            if self._is_marked(SNAPSHOTS, version):
+                added.append(self._folder(SNAPSHOTS, version))
+                since = storage.glob(self.spark, storage.join_path(added[-1], f"{SINCE}*"))
+                version = int(since[0].rpartition(SINCE)[2]) if since else 0
+            else:
+                for folder in self._change_folders(version, "*"):
+                    (added if folder.endswith(ADDED) else removed).append(folder)
+            version -= 1
+        return added, removed, version + 1
+
+    def _assemble(self, added: list[str], removed: list[str], scan: Callable[[list[str]], DataFrame]) -> DataFrame:
+        rows = scan(added)
+        if removed:
+            same_row = [F.col(f"stored.{name}") == F.col(f"withdrawn.{name}") for name in self.identity]
+            is_older = F.col(f"stored.{_VERSION}") < F.col(f"withdrawn.{_VERSION}")
+            rows = rows.alias("stored").join(scan(removed).alias("withdrawn"), [*same_row, is_older], "left_anti")
+        return rows.drop(_VERSION)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema.fields, StructField(_VERSION, LongType())])
@@ -144,6 +212,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, kind: str, version: int, partition_by: Sequence[str] = ()) -> None:
         for name in self.identity:
             rows = rows.withMetadata(name, {_IDENTITY: True})
+        if self.keys:
+            rows = rows.sortWithinPartitions(*partition_by, self.keys[0])
         writer = rows.withColumn(_VERSION, F.lit(version).cast("long")).write.partitionBy(*partition_by)
         # Whatever the session's mode, nothing that an earlier attempt left in the folder may stay.
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(kind, version))

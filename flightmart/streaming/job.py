@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flightmart.schemas import TABLE_SCHEMAS
@@ -19,16 +19,27 @@ ANY_FILE_AGE = "36500d"
 
 
 class StreamingJob(ABC):
-    """Watches the delivered tables in ``data_dir``; keeps its tables and checkpoint under ``output_root``."""
+    """Watches the delivered tables in ``data_dir``; keeps its tables and checkpoint under ``output_root``.
+
+    With ``redact``, a job also withholds or masks the personal values that its batch counterpart would.
+    """
 
     output_mode = "append"
     default_settings: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_root: str, files_per_batch: int = FILES_PER_BATCH):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_root: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        redact: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.output_root = output_root
         self.files_per_batch = files_per_batch
+        self.redact = redact
         self.stream = self.declare()
 
     @abstractmethod
@@ -64,12 +75,11 @@ class StreamingJob(ABC):
     def feed(self, name: str) -> DataFrame:
         """A delivered table as a stream with its declared schema."""
         # The braces make the path a pattern, which may match a single file as well as a folder.
-        return (
-            self.spark.readStream.schema(TABLE_SCHEMAS[name])
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .option("maxFileAge", ANY_FILE_AGE)
-            .parquet(join_path(self.data_dir, f"{{{name}.parquet}}"))
-        )
+        return self.reader().schema(TABLE_SCHEMAS[name]).parquet(join_path(self.data_dir, f"{{{name}.parquet}}"))
+
+    def reader(self) -> DataStreamReader:
+        """A reader that takes files of any age, in batches of bounded size."""
+        return self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_FILE_AGE)
 
     def table(self, name: str, schema: StructType, **options) -> VersionedTable:
         """One of the job's stored tables; ``options`` go to ``VersionedTable``."""

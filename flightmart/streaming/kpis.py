@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.labels import canonical_status
 from flightmart.functions.numbers import percent, total
 from flightmart.operators.dedup import keep_first
-from flightmart.operators.joins import hot_keys, lookup
+from flightmart.operators.joins import hot_keys, likely_matches, lookup
 from flightmart.operators.merge import add_to_totals, merge_first, upsert
 from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import cached, reusable
@@ -93,7 +93,7 @@ class DailyRouteTraffic(StatefulKpi):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with cached(_daily_totals(batch)) as gained:
-            touched = self.kpi.read().join(gained, DAY_AND_ROUTE, "left_semi")
+            touched = self.kpi.matching(gained, "departure_date").join(gained, DAY_AND_ROUTE, "left_semi")
             upsert(self.kpi, _with_mean_duration(add_to_totals(touched, DAY_AND_ROUTE, gained)), batch_id)
 
     def result(self) -> DataFrame:
@@ -113,13 +113,14 @@ class CancellationRate(StreamingJob):
         status = canonical_status(F.col("status")).alias("status")
         bookings = self.feed("bookings").select(ROW_ID, "booking_id", "flight_id", status)
         counted = bookings.withColumn("airline", F.lit(None).cast("string"))
-        self.counted = self.table("counted_bookings", counted.schema)
+        self.counted = self.table("counted_bookings", counted.schema, keys=["booking_id"])
         self.kpi = self.table("cancellation_rate", _with_rate(_tally(counted)).schema, identity=["airline"])
         return bookings
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = keep_first(batch, "booking_id")
-        enriched = lookup(firsts, self.airlines, "flight_id", hot=hot_keys(batch, ["flight_id"]))
+        airlines = likely_matches(self.airlines, batch, "flight_id")
+        enriched = lookup(firsts, airlines, "flight_id", hot=hot_keys(batch, ["flight_id"]))
         merge_first(self.counted, enriched, "booking_id", batch_id, remember=["airline", "status"])
         gained, lost = _tally(self.counted.added(batch_id)), _tally(self.counted.removed(batch_id))
         tallies = add_to_totals(self.kpi.read(as_of=batch_id - 1), ["airline"], gained, lost)

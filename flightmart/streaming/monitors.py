@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightmart.functions.privacy import mask_email_ends
 from flightmart.operators.dedup import dropped_rows, keep_first
-from flightmart.operators.joins import likely_matches, lookup, union_all, union_labelled
+from flightmart.operators.joins import in_key_ranges, likely_matches, lookup, union_all, union_labelled
 from flightmart.operators.merge import add_to_totals, merge_first
 from flightmart.operators.missing import without_nulls
 from flightmart.operators.sizing import cached
 from flightmart.plans.audited import anomalies
 from flightmart.plans.layered.silver import parse_payments
 from flightmart.schemas import ROW_ID
+from flightmart.sources.tables import read_delivered
 from flightmart.streaming.job import StreamingJob
 
 # The issues that are monitored, and the feed in which each occurs.
@@ -37,15 +39,16 @@ class AnomalyCounts(StreamingJob):
     """Keeps an anomaly log of the booking, payment and passenger feeds current, with counts per issue.
 
     A passenger row's finding depends on whether it is the first of its id, which a later batch can change.
-    So the first row of each id is stored as the conflict entry that it will get should it be displaced; its
-    national id finding is withdrawn then.
+    So the job remembers which row is first, but nothing personal about it. If the row is displaced, its national id
+    finding is withdrawn, and its name and email are fetched from the feed for its conflict entry.
     """
 
     def declare(self) -> DataFrame:
         feeds = {name: self.feed(name).select(ROW_ID, *columns) for name, columns in MONITORED_COLUMNS.items()}
         entry = anomalies.conflict_findings(feeds["passengers"]).schema
-        self.first_passengers = self.table("first_passengers", entry)
-        self.log = self.table("anomaly_log", entry, identity=[ROW_ID, "issue"])
+        first_row = feeds["passengers"].select(ROW_ID, "passenger_id").schema
+        self.first_passengers = self.table("first_passengers", first_row, keys=["passenger_id"])
+        self.log = self.table("anomaly_log", entry, identity=[ROW_ID, "issue"], keys=[ROW_ID])
         self.counts = self.table("anomaly_counts", StructType.fromDDL(COUNTS_SCHEMA), identity=["issue", "table_name"])
         return union_labelled(feeds, "feed")
 
@@ -59,19 +62,30 @@ class AnomalyCounts(StreamingJob):
 
     def _update_log(self, batch: DataFrame, batch_id: int) -> None:
         passengers = _from_feed(batch, "passengers")
-        as_conflicts = anomalies.conflict_findings(passengers)
-        firsts = keep_first(as_conflicts, "record_key")
-        merge_first(self.first_passengers, firsts, "record_key", batch_id, ["table_name", "issue", "detail"])
+        firsts = keep_first(passengers.select(ROW_ID, "passenger_id"), "passenger_id")
+        merge_first(self.first_passengers, firsts, "passenger_id", batch_id)
         new_firsts, displaced = self.first_passengers.added(batch_id), self.first_passengers.removed(batch_id)
         findings = [
             anomalies.status_findings(_from_feed(batch, "bookings")),
             anomalies.amount_findings(_from_feed(batch, "payments")),
             anomalies.national_id_findings(passengers.join(new_firsts, ROW_ID, "left_semi")),
-            dropped_rows(as_conflicts, new_firsts),
-            displaced,
+            self._conflict_findings(dropped_rows(passengers, new_firsts)),
         ]
-        id_findings = self.log.read(as_of=batch_id - 1).where(F.col("issue") == anomalies.INVALID_NATIONAL_ID)
-        self.log.commit(union_all(findings), id_findings.join(displaced, ROW_ID, "left_semi"), batch_id)
+        withdrawn = None
+        if not displaced.isEmpty():
+            findings.append(self._conflict_findings(self._with_details(displaced)))
+            logged = self.log.matching(displaced, ROW_ID, as_of=batch_id - 1).join(displaced, ROW_ID, "left_semi")
+            withdrawn = logged.where(F.col("issue") == anomalies.INVALID_NATIONAL_ID)
+        self.log.commit(union_all(findings), withdrawn, batch_id)
+
+    def _with_details(self, displaced: DataFrame) -> DataFrame:
+        """The rows as the feed holds them; their details are null if their file has since been removed."""
+        feed = read_delivered(self.spark, self.data_dir, "passengers").where(in_key_ranges(displaced, ROW_ID))
+        return displaced.join(likely_matches(feed.drop("passenger_id"), displaced, ROW_ID), ROW_ID, "left")
+
+    def _conflict_findings(self, conflicts: DataFrame) -> DataFrame:
+        email = mask_email_ends(F.col("email")) if self.redact else F.col("email")
+        return anomalies.conflict_findings(conflicts.withColumn("email", email))
 
     def _update_counts(self, batch: DataFrame, batch_id: int) -> None:
         def seen(issue: str, feed: str) -> Column:
@@ -99,25 +113,26 @@ class OrphanPayments(StreamingJob):
             "payments": parse_payments(self.feed("payments")),
             "bookings": without_nulls(self.feed("bookings").select("booking_id"), "booking_id"),
         }
-        self.waiting = self.table("waiting_payments", feeds["payments"].schema)
-        self.known = self.table("known_bookings", feeds["bookings"].schema, identity=())
+        self.waiting = self.table("waiting_payments", feeds["payments"].schema, keys=["booking_id"])
+        self.known = self.table("known_bookings", feeds["bookings"].schema, identity=(), keys=["booking_id"])
         return union_labelled(feeds, "feed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.groupBy("booking_id").agg(F.bool_or(F.col("feed") == "bookings").alias("booked"))) as ids:
             self.known.commit(ids.where("booked"), version=batch_id)
-            waited = self.waiting.read(as_of=batch_id - 1)
-            released = lookup(waited, self.known.added(batch_id), "booking_id", "left_semi")
+            booked = self.known.added(batch_id)
+            waited = self.waiting.matching(booked, "booking_id", as_of=batch_id - 1)
+            released = lookup(waited, booked, "booking_id", "left_semi").select(ROW_ID, "booking_id")
             with cached(self._never_booked(ids.where("NOT booked"), batch_id)) as missing:
                 payments = _from_feed(batch, "payments")
                 unmatched = lookup(payments, missing, "booking_id", "left_semi")
                 without_id = payments.where(F.isnull("booking_id"))
-                self.waiting.commit(unmatched.unionByName(without_id), released.select(ROW_ID), batch_id)
+                self.waiting.commit(unmatched.unionByName(without_id), released, batch_id)
 
     def result(self) -> DataFrame:
         return self.waiting.read()
 
     def _never_booked(self, ids: DataFrame, batch_id: int) -> DataFrame:
         """The ids that no earlier batch brought. Picking those that one did spares the others a shuffle."""
-        candidates = likely_matches(self.known.read(as_of=batch_id - 1), ids, "booking_id")
+        candidates = self.known.matching(ids, "booking_id", as_of=batch_id - 1)
         return ids.join(candidates.join(ids, "booking_id", "left_semi"), "booking_id", "left_anti")

@@ -9,7 +9,7 @@ from flightmart.plans.incremental.gold import BookingMart
 from flightmart.plans.incremental.silver import merge_delivery
 from flightmart.sources.versioned import VersionedTable
 from flightmart.sql_definitions import definition
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, shuffled_plans
 from tests.failures import stopped_at_commit
 from tests.odd_data import odd_tables, write_rows
 
@@ -37,6 +37,24 @@ def test_versions_snapshots_and_replays(spark, tmp_path):
     assert rows_of(table.removed(4)) == [("always", None)]
 
 
+def test_appended_rows_are_merged_in_tiers_and_versions_may_be_skipped(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), spark.range(0).schema, identity=(), snapshot_interval=2)
+    versions = [0, 1, 3, 4, 5, 6]
+    for version in versions:
+        table.commit(spark.range(version, version + 1, numPartitions=1), version=version)
+        assert table.version() == version
+    latest = VersionedTable.open(spark, str(tmp_path)).read()
+    assert_same_rows(latest, [(version,) for version in versions])
+    assert len({file.rpartition("/")[0] for file in latest.inputFiles()}) == 3
+    assert table.read(as_of=4).count() == 4
+
+
+def test_redacted_facts_hold_no_contact_name(spark, odd_dir, tmp_path):
+    assert main(["upsert", "bookings", f"{odd_dir}/bookings.parquet", str(tmp_path), "--redact"]) == 0
+    stored = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "fact_bookings"))
+    assert "status" in stored.columns and "emergency_contact_name" not in stored.columns
+
+
 @pytest.mark.parametrize(("sheet", "source"), [("payments", "payments"), ("flights", "flights_clock")])
 def test_merged_silver_equals_a_rebuild(spark, odd_dir, tmp_path, as_if_large, sheet, source):
     first, second, third = deliveries(spark, tmp_path, source)
@@ -57,7 +75,8 @@ def test_merged_silver_equals_a_rebuild(spark, odd_dir, tmp_path, as_if_large, s
     assert_same_rows(spark.read.parquet(str(tmp_path / "plain")), table.read())
 
 
-def test_a_small_delivery_to_a_large_table_writes_only_its_changes(spark, tmp_path, as_if_large):
+def test_a_small_delivery_to_a_large_table_moves_only_its_changes(spark, tmp_path, as_if_large, setting):
+    setting("spark.sql.maxMetadataStringLength", "2000")
     history = [(10 + n, f"Y{n}" if n else None, None, str(n), None) for n in range(20_000)]
     late = [(row_id, key, None, "1", None) for row_id, key in {1: "Y7", 2: None, 3: "new", 10**6: "Y8"}.items()]
     for name, rows in {"history": history, "late": late}.items():
@@ -67,6 +86,13 @@ def test_a_small_delivery_to_a_large_table_writes_only_its_changes(spark, tmp_pa
     assert {row.row_id for row in table.removed(1).collect()} == {10, 17}
     assert table.read().count() == 20_001
 
+    late = spark.read.parquet(str(tmp_path / "late.parquet"))
+    rivals = table.matching(late, "payment_id").join(late, "payment_id", "left_semi")
+    of_stored_rows = [plan for plan in shuffled_plans(rivals) if "0000000000/change=added" in plan]
+    assert of_stored_rows
+    assert all("_set_bits" in plan and "LessThanOrEqual(payment_id" in plan for plan in of_stored_rows)
+    assert {row.row_id for row in rivals.collect()} == {1, 3, 18}
+
 
 def test_late_flights_reach_their_bookings(spark, odd_dir, tmp_path, as_if_large):
     flights, bookings = (deliveries(spark, tmp_path, table) for table in ("flights_clock", "bookings"))

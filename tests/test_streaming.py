@@ -3,11 +3,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from flightmart.catalog import QUERIES
 from flightmart.cli import main
+from flightmart.plans.layered.gold import build_gold, kpi_overview
 from flightmart.sources.versioned import VersionedTable
 from flightmart.sql_definitions import definition
 from flightmart.streaming.kpis import CancellationRate, DailyRouteTraffic, RevenueByMethod
@@ -15,7 +17,7 @@ from flightmart.streaming.layers import SilverBookings, WorkbookIngest
 from flightmart.streaming.monitors import AnomalyCounts, OrphanPayments
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import stopped_at_commit
-from tests.odd_data import PASSPORTS, PHONES, odd_tables, write_rows
+from tests.odd_data import PASSPORTS, PHONES, odd_tables, read_rows, write_rows, write_tables
 
 # Per query: its job, the SQL that defines its result, and the last table that a batch writes.
 JOBS = {
@@ -107,6 +109,35 @@ def test_workbooks_are_ingested_exactly_once(spark, tmp_path, caplog):
     assert_same_rows(problems, [("missing_sheet", 1), ("unreadable", 4)])
 
 
+def test_watched_files_feed_silver_and_gold(spark, sample_dir, tmp_path):
+    inbox, bronze, silver, gold = (str(tmp_path / name) for name in ("inbox", "bronze", "silver", "gold"))
+    os.mkdir(inbox)
+    files = list(enumerate(sorted(read_rows(sample_dir, "workbooks"), key=lambda file: file["workbook_id"])))
+    for wave in (files[1::2], files[::2]):
+        for position, file in wave:
+            path = Path(inbox, f"{position}.xlsx")
+            path.write_bytes(file["content"])
+            os.utime(path, (10**9 + position,) * 2)
+        assert main(["stream", "workbook-ingest", inbox, bronze]) == 0
+    assert main(["silver", bronze, silver]) == 0
+    assert_same_rows(kpi_overview(build_gold(spark, silver, gold)), QUERIES["layered_run"](spark, sample_dir))
+
+
+def test_streams_store_personal_values_only_for_findings_and_masked_on_request(spark, tmp_path):
+    # These people are made up.
+    passengers = [
+        (1, "P1", "Blameless", "A", "clean@x.test", None, "0" * 12),
+        (2, "P1", "Late", "B", "late@x.test", None, None),
+    ]
+    bookings = [(1, "B1", "F1", "P1", "PENDING", None, "Kim Contact", None)]
+    inbox = write_tables(tmp_path / "in", {"passengers": passengers, "bookings": bookings, "payments": []})
+    for job in ("anomaly-counts", "silver-bookings"):
+        assert main(["stream", job, inbox, str(tmp_path / "out" / job), "--redact"]) == 0
+    stored = str([pq.read_table(file).to_pylist() for file in (tmp_path / "out").rglob("*.parquet")])
+    assert "PENDING" in stored and "name=Late B, email=l**e@x.test" in stored
+    assert not any(secret in stored for secret in ("Blameless", "clean@", "late@", "Kim Contact"))
+
+
 def test_a_run_without_new_files_changes_nothing(spark, odd_dir, tmp_path):
     for _ in range(2):
         assert main(["stream", "revenue-by-method", odd_dir, str(tmp_path)]) == 0
