@@ -11,8 +11,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A hash join needs no sort; it is chosen only when every partition of one side is measured this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The salt is a literal of the hashing expression; keep it out of plans in logs.
-    "spark.sql.redaction.string.regex": r"(?<=sha2\(cast\(concat\().*?(?=, \w+#\d+\))",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -10,13 +10,21 @@ from flightmart.errors import ConfigurationError
 SALT_SETTING = "spark.flightmart.secret.salt"
 SALT_VARIABLE = "FLIGHTMART_MASK_SALT"
 
+REDACTION_SETTING = "spark.sql.redaction.string.regex"
+# The salt is a literal of the hashing expression. This finds it in a plan by its place, without naming it.
+SALT_IN_PLANS = r"(?<=sha2\(cast\(concat\().*?(?=, \w+#\d+\))|(?<='sha2\('concat\().*?(?=, '\w+\))"
+
 
 def mask_salt(spark: SparkSession) -> str:
     """The secret salt for hashing passports and national ids.
 
-    There is deliberately no default: with a known salt, every possible id could be hashed and looked up.
+    There is deliberately no default: with a known salt, every possible id could be hashed and looked up. From here on,
+    the session hides the salt in the plans that it prints or logs.
     """
     salt = spark.conf.get(SALT_SETTING, os.environ.get(SALT_VARIABLE, ""))
     if not salt:
         raise ConfigurationError(f"The masking salt is unset or empty; set {SALT_SETTING} or {SALT_VARIABLE}")
+    hidden = spark.conf.get(REDACTION_SETTING, None)
+    if SALT_IN_PLANS not in (hidden or ""):
+        spark.conf.set(REDACTION_SETTING, f"{hidden}|{SALT_IN_PLANS}" if hidden else SALT_IN_PLANS)
     return salt
