@@ -1,6 +1,6 @@
 """Deterministic deduplication. "First" is the lowest ``row_id``, and nulls equal each other."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import hot_keys, lookup
@@ -11,6 +11,7 @@ from flightmart.schemas import ROW_ID, data_columns
 
 COLLISION_SUFFIX = "-DUP"
 FIRST_ROW_ID = "first_row_id"
+COPIES = "copies"
 
 
 def keep_first(table: DataFrame, key: str) -> DataFrame:
@@ -45,10 +46,23 @@ def later_rows(table: DataFrame, key: str) -> DataFrame:
     return rows_of_repeated_keys(table, key).where(F.col(ROW_ID) > F.col(FIRST_ROW_ID)).drop(FIRST_ROW_ID)
 
 
-def drop_exact_copies(table: DataFrame) -> DataFrame:
-    """One row per distinct content, under its first ``row_id``. Copies collapse before the shuffle."""
+def drop_exact_copies(table: DataFrame, *, note_copies: bool = False) -> DataFrame:
+    """One row per distinct content, under its first ``row_id``. Copies collapse before the shuffle.
+
+    ``note_copies`` adds a column ``copies`` for ``dropped_copies``, which is null for a row that had none.
+    """
     content = data_columns(table)
-    return table.groupBy(*content).agg(F.min(ROW_ID).alias(ROW_ID)).select(ROW_ID, *content)
+    distinct = table.groupBy(*content).agg(F.min(ROW_ID).alias(ROW_ID), F.count("*").alias("_rows"))
+    copies = F.when(F.col("_rows") > 1, F.struct(F.struct(*content).alias("_content"), "_rows")).alias(COPIES)
+    return distinct.select(ROW_ID, *content, *([copies] if note_copies else []))
+
+
+def dropped_copies(table: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows that ``drop_exact_copies`` dropped. Only the repeated contents, as a rule few, are joined back."""
+    repeated = reusable(without_nulls(kept, COPIES).select(F.col(ROW_ID).alias(FIRST_ROW_ID), f"{COPIES}.*"))
+    keyed = table.withColumn("_content", F.struct(*data_columns(table)))
+    matched = lookup(keyed, repeated, "_content", "inner", hot=hot_keys(repeated, ["_content"], counted="_rows"))
+    return matched.where(F.col(ROW_ID) > F.col(FIRST_ROW_ID)).select(*table.columns)
 
 
 def dropped_rows(table: DataFrame, kept: DataFrame) -> DataFrame:
@@ -67,7 +81,7 @@ def key_collisions(table: DataFrame, key: str) -> DataFrame:
     return with_running_total(colliding, [key], [ROW_ID], integer_block(F.col(ROW_ID))).select(
         ROW_ID,
         F.col(key).alias("original_key"),
-        F.concat(key, F.lit(COLLISION_SUFFIX), (F.col(BEFORE) + 1).cast("string")).alias("new_key"),
+        _numbered(key, F.col(BEFORE) + 1).alias("new_key"),
         F.col(GROUP_TOTAL).alias("rows_sharing_key"),
     )
 
@@ -79,3 +93,15 @@ def disambiguate_keys(table: DataFrame, key: str, collisions: DataFrame, origina
         .withColumns({original: F.col(key), key: F.coalesce("new_key", key)})
         .drop("new_key")
     )
+
+
+def disambiguate_first_rows(firsts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The same new keys for just the first few rows of a table: only their own keys are counted in it."""
+    sharing = table.join(F.broadcast(firsts.select(key)), key, "left_semi").groupBy(key).count()
+    new_key = _numbered(key, F.row_number().over(Window.partitionBy(key).orderBy(ROW_ID)))
+    counted = firsts.join(F.broadcast(sharing), key, "left")
+    return counted.withColumn(key, F.when(F.col("count") > 1, new_key).otherwise(F.col(key))).select(*firsts.columns)
+
+
+def _numbered(key: str, position: Column) -> Column:
+    return F.concat(key, F.lit(COLLISION_SUFFIX), position.cast("string"))

@@ -2,31 +2,53 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.operators.joins import lookup
 from flightmart.operators.missing import without_nulls
-from flightmart.operators.ordering import BEFORE, GROUP_TOTAL, double_block, with_running_total
-from flightmart.operators.sizing import for_sketching
+from flightmart.operators.sizing import for_sketching, reusable
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# The sketch behind the exact quantiles errs by one in so many ranks; a bracket reaches three times as far.
+SKETCH_ACCURACY = 10_000
+BRACKET = 3 / SKETCH_ACCURACY
+
 
 def exact_quantiles(
     table: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """Per group, the value at position ``level * (n - 1)`` of its sorted doubles, interpolated linearly.
 
-    Spark's ``percentile`` and ``median`` gather a group's distinct values in one task. This counts the
-    distinct values instead and finds the wanted positions with a distributed running total.
+    Spark's ``percentile`` and ``median`` gather a group's distinct values in one task. Here a sketch first brackets
+    each wanted position. The values between brackets are only counted; those inside, under a thousandth of the
+    rows per level, are counted by value and sorted.
     """
-    counts = without_nulls(table, value, *keys).groupBy(*keys, value).count()
-    placed = with_running_total(counts, keys, [value], double_block(F.col(value)), F.col("count"))
+    rows, number = reusable(without_nulls(table, value, *keys).select(*keys, value)), F.col(value)
+    ends = [min(max(level + side, 0.0), 1.0) for level in levels.values() for side in (-BRACKET, BRACKET)]
+    sketches = for_sketching(rows).groupBy(*keys).agg(F.percentile_approx(value, ends, SKETCH_ACCURACY).alias("_ends"))
+    bounded = lookup(rows, sketches, keys, spread_by=[value]) if keys else rows.withColumn("_ends", sketches.scalar())
+
+    lows, highs = ([F.col("_ends")[at] for at in range(side, len(ends), 2)] for side in (0, 1))
+    opened = sum((number >= low).cast("int") for low in lows)
+    closed = sum((number > high).cast("int") for high in highs)
+    stretches = bounded.groupBy(*keys, closed.alias("_passed"), F.when(opened > closed, number).alias("_inside")).agg(
+        F.count("*").alias("_rows"), F.min(value).alias("_lowest"), F.max(value).alias("_highest")
+    )
+    group = Window.partitionBy(*keys)
+    placed = stretches.withColumns(
+        {"_last": F.sum("_rows").over(group.orderBy("_lowest")) - 1, "_total": F.sum("_rows").over(group)}
+    )
+
+    def value_at(position: Column) -> Column:
+        """A wanted position lies in a bracket or right beside one, and so at an end of its stretch."""
+        is_reached = position > F.col("_last") - F.col("_rows")
+        return F.max(F.when(position >= F.col("_last"), F.col("_highest")).when(is_reached, F.col("_lowest")))
 
     def quantile(level: float) -> Column:
-        position = (F.col(GROUP_TOTAL) - 1) * level
-        below = F.max(F.when(F.col(BEFORE) <= F.floor(position), F.col(value)))
-        above = F.max(F.when(F.col(BEFORE) <= F.ceil(position), F.col(value)))
+        position = (F.col("_total") - 1) * level
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * F.max(position - F.floor(position))
 
     return placed.groupBy(*keys).agg(*[quantile(level).alias(name) for name, level in levels.items()])

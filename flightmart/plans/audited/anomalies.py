@@ -6,10 +6,10 @@ An entry has ``table_name``, ``row_id``, ``record_key`` (the row's own id), ``is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.numbers import parse_amount, round_half_even
-from flightmart.operators.dedup import dropped_rows
+from flightmart.functions.numbers import parse_amount, round_half_even, total
+from flightmart.operators.dedup import COPIES, dropped_copies
 from flightmart.operators.joins import union_all
-from flightmart.plans.audited.flights import INTACT
+from flightmart.plans.audited.flights import INTACT, distinct_flights
 from flightmart.plans.audited.records import NATIONAL_ID_LENGTH, national_id_length, status_is_missing
 from flightmart.schemas import ROW_ID, SHEET_KEYS
 from flightmart.sources.tables import Tables
@@ -44,7 +44,7 @@ def _detail(template: str, *values: Column | str) -> Column:
 
 def copy_findings(raw_flights: DataFrame, kept: DataFrame) -> DataFrame:
     """An entry per flight row that was dropped as an exact copy."""
-    return _entries(dropped_rows(raw_flights, kept), "flights", EXACT_COPY)
+    return _entries(dropped_copies(raw_flights, kept), "flights", EXACT_COPY)
 
 
 def kept_flight_findings(identified: DataFrame) -> DataFrame:
@@ -111,3 +111,31 @@ def anomaly_log(raw: Tables, flights: DataFrame, canonical: DataFrame, conflicts
             passenger_findings(canonical, conflicts),
         ]
     )
+
+
+def issue_counts(raw: Tables) -> DataFrame:
+    """The ``count`` of the log's entries per ``issue`` that occurs, from one scan per table and without the log."""
+    per_flight_id = (
+        distinct_flights(raw["flights"])
+        .groupBy("flight_id")
+        .agg(
+            F.sum(F.col(COPIES)["_rows"] - 1).alias(EXACT_COPY),
+            F.when(F.count("flight_id") > 1, F.count("*")).alias(SHARED_FLIGHT_ID),
+            F.count_if("airline_reported_missing").alias(MISSING_AIRLINE),
+            F.count_if(F.col("repair_status") != INTACT).alias(SHIFTED_ARRIVAL),
+        )
+    )
+    first_id_is_invalid = F.min_by(national_id_length(), ROW_ID) != NATIONAL_ID_LENGTH
+    per_passenger_id = (
+        raw["passengers"]
+        .groupBy("passenger_id")
+        .agg((F.count("*") - 1).alias(REUSED_PASSENGER_ID), first_id_is_invalid.alias(INVALID_NATIONAL_ID))
+    )
+    tallies = [
+        per_flight_id.drop("flight_id"),
+        per_passenger_id.drop("passenger_id"),
+        raw["bookings"].select(status_is_missing().alias(MISSING_STATUS)),
+        raw["payments"].select(parse_amount(F.col("amount")).isNull().alias(INVALID_AMOUNT)),
+    ]
+    sums = [tally.agg(*[total(F.col(issue).cast("long")).alias(issue) for issue in tally.columns]) for tally in tallies]
+    return union_all(row.unpivot([], row.columns, "issue", "count") for row in sums).where(F.col("count") > 0)

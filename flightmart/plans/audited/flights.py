@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.labels import UNKNOWN, route_label
 from flightmart.functions.times import add_days, days_to_plausible, hours_between, is_overnight
-from flightmart.operators.dedup import disambiguate_keys, drop_exact_copies, key_collisions
+from flightmart.operators.dedup import COPIES, disambiguate_keys, drop_exact_copies, key_collisions
 from flightmart.operators.outliers import with_outlier_flags
 from flightmart.operators.sizing import reusable
 
@@ -27,7 +27,7 @@ FACT_COLUMNS = (
     "route_std_hours",
     "duration_anomaly_flag",
 )
-WORKING_COLUMNS = ("duration", "original_flight_id", "reported_arrival", "days_added", "repair_status")
+WORKING_COLUMNS = ("duration", "original_flight_id", "reported_arrival", "days_added", "repair_status", COPIES)
 
 
 def reported_hours() -> Column:
@@ -77,7 +77,7 @@ def standardize(flights: DataFrame) -> DataFrame:
 
 def distinct_flights(flights: DataFrame) -> DataFrame:
     """Standardized flights without their exact copies. One shuffle, and all that most KPIs need."""
-    return standardize(drop_exact_copies(flights))
+    return standardize(drop_exact_copies(flights, note_copies=True))
 
 
 def flag_route_outliers(flights: DataFrame) -> DataFrame:

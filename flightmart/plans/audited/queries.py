@@ -7,7 +7,8 @@ hash personal data need the masking salt; see ``flightmart.settings``.
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.concurrency import together
-from flightmart.operators.ordering import preview
+from flightmart.operators.dedup import disambiguate_first_rows
+from flightmart.operators.ordering import largest_first, preview
 from flightmart.operators.sizing import reusable
 from flightmart.plans.audited import anomalies, flights, gates, kpis, records, reviews, run
 from flightmart.schemas import ROUTE, ROW_ID
@@ -121,8 +122,9 @@ def reported_duration_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five cleaned flights in delivery order, as a repeatable spot check."""
     times = ["departure_time", "arrival_time", "duration_hours", "is_overnight"]
-    identified = flights.identified_flights(read_delivered(spark, data_dir, "flights"))
-    return preview(identified, ["flight_id", "airline", *ROUTE, *times])
+    distinct = _distinct_flights(spark, data_dir)
+    firsts = materialize(preview(distinct, ["flight_id", "airline", *ROUTE, *times]))
+    return disambiguate_first_rows(firsts, distinct, "flight_id").orderBy(ROW_ID)
 
 
 def preview_masked_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +164,7 @@ def kpi_airline_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_anomalies_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly log entries per issue."""
-    return kpis.anomalies_summary(_log_entries(spark, data_dir))
+    return largest_first(anomalies.issue_counts(read_sheets(spark, data_dir)), "count", "issue")
 
 
 def kpi_booking_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,16 +112,12 @@ def run_audit(raw: Tables, output_root: str, redact: bool = False) -> AuditRun:
         "fact_payments": records.fact_payments(raw["payments"]),
         "dim_passengers": records.dim_passengers(canonical, salt),
     }
-    bundles = {
-        CLEANED_DATASET: cleaned,
-        KPI_SUMMARY: kpi_summary(cleaned, anomaly_log),
-        ANOMALY_LOGS: {
-            LOG_TABLE: anomaly_log,
-            CONFLICTS_TABLE: records.mask_passengers(conflicts, salt) if redact else conflicts,
-        },
-    }
-    passed = gates.report(violations)
-    return AuditRun(raw, _publish(spark, bundles, output_root) if passed else bundles, violations, passed)
+    exported_conflicts = records.mask_passengers(conflicts, salt) if redact else conflicts
+    logs = {LOG_TABLE: anomaly_log, CONFLICTS_TABLE: exported_conflicts}
+    if gates.report(violations):
+        return AuditRun(raw, _publish(spark, cleaned, logs, output_root), violations, published=True)
+    bundles = {CLEANED_DATASET: cleaned, KPI_SUMMARY: kpi_summary(cleaned, anomaly_log), ANOMALY_LOGS: logs}
+    return AuditRun(raw, bundles, violations, published=False)
 
 
 def kpi_summary(cleaned: Tables, anomaly_log: DataFrame) -> Tables:
@@ -144,13 +140,15 @@ def export_for_governance(spark: SparkSession, tables: Tables, output_root: str)
     return tables
 
 
-def _publish(spark: SparkSession, bundles: dict[str, Tables], output_root: str) -> dict[str, Tables]:
-    def write(bundle: str) -> Tables:
-        if bundle == ANOMALY_LOGS:
-            return export_for_governance(spark, bundles[bundle], output_root)
-        return write_tables(spark, bundles[bundle], join_path(output_root, bundle))
-
-    return for_each(spark, bundles, write)
+def _publish(spark: SparkSession, cleaned: Tables, logs: Tables, output_root: str) -> dict[str, Tables]:
+    """The KPIs come last and read the published tables, so nothing is cleaned twice."""
+    stored, _ = together(
+        spark,
+        lambda: write_tables(spark, cleaned, join_path(output_root, CLEANED_DATASET)),
+        lambda: export_for_governance(spark, logs, output_root),
+    )
+    summary = write_tables(spark, kpi_summary(stored, logs[LOG_TABLE]), join_path(output_root, KPI_SUMMARY))
+    return {CLEANED_DATASET: stored, KPI_SUMMARY: summary, ANOMALY_LOGS: logs}
 
 
 def accept_workbooks(workbooks: DataFrame, report_dir: str) -> Tables:

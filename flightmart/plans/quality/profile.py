@@ -1,15 +1,21 @@
 """The profile of the four raw tables, so that cleaning rules rest on evidence."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators import profiling
-from flightmart.operators.joins import union_labelled
+from flightmart.operators.joins import union_all, union_labelled
+from flightmart.operators.missing import without_nulls
 from flightmart.operators.sketches import distinct_estimates
-from flightmart.reporting import log_report
 from flightmart.schemas import RELATIONSHIPS, SHEET_KEYS, data_columns
 from flightmart.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
+TALLIES = ("rows", "references", "nulls")
+
 
 def key_profile(raw: Tables) -> DataFrame:
     """Each table's shape, and how many of its rows repeat a key."""
@@ -47,8 +53,50 @@ def dedup_loss_profile(raw: Tables) -> DataFrame:
     return union_labelled(losses, "table_name")
 
 
+def combined_profile(raw: Tables) -> DataFrame:
+    """Rows, repeated keys, orphans and nulls together, from one scan per table and one shuffle of each key.
+
+    A row without a ``column_name`` describes a table and counts the orphans that refer to it; the others count nulls.
+    """
+
+    def tally(table: str, column: str | None, key: Column, measure: str) -> Column:
+        subject = [F.lit(table).alias("table_name"), F.lit(column).cast("string").alias("column_name")]
+        ones = [F.lit(int(name == measure)).alias(name) for name in TALLIES]
+        return F.struct(*subject, key.cast("string").alias("key"), *ones)
+
+    def tallies(name: str, table: DataFrame) -> DataFrame:
+        parents = [parent for child, parent in RELATIONSHIPS if child == name]
+        of_row = [
+            tally(name, None, F.col(SHEET_KEYS[name]), "rows"),
+            *[tally(parent, None, F.col(SHEET_KEYS[parent]), "references") for parent in parents],
+            *[F.when(F.isnull(column), tally(name, column, F.lit(None), "nulls")) for column in data_columns(table)],
+        ]
+        return without_nulls(table.select(F.inline(F.array(*of_row))), "table_name")
+
+    is_orphaned = F.isnull("key") | (F.col("rows") == 0)
+    return (
+        union_all(tallies(name, table) for name, table in raw.items())
+        .groupBy("table_name", "column_name", "key")
+        .agg(*[F.sum(name).alias(name) for name in TALLIES])
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.greatest(F.col("rows") - 1, F.lit(0))).alias("duplicate_count"),
+            F.sum(F.when(is_orphaned, F.col("references")).otherwise(0)).alias("orphan_count"),
+            F.sum("nulls").alias("null_count"),
+        )
+    )
+
+
 def log_profile(raw: Tables) -> None:
-    """Log shapes, repeated keys, nulls and orphans."""
-    log_report("Raw shape and keys", key_profile(raw))
-    log_report("Raw nulls", null_profile(raw))
-    log_report("Raw orphans", orphan_profile(raw))
+    """Log shapes, repeated keys, nulls and orphans. The profile has at most one row per table and column."""
+    child_of = {parent: child for child, parent in RELATIONSHIPS}
+    for row in sorted(combined_profile(raw).collect(), key=lambda row: (row.table_name, row.column_name or "")):
+        name = row.table_name
+        if row.column_name:
+            log.info("Raw nulls: table_name=%s, column_name=%s, null_count=%s", name, row.column_name, row.null_count)
+            continue
+        shape = (name, row.row_count, len(data_columns(raw[name])), row.duplicate_count)
+        log.info("Raw shape and keys: table_name=%s, row_count=%s, column_count=%s, duplicate_count=%s", *shape)
+        if name in child_of:
+            log.info("Raw orphans: relationship=%s_to_%s, orphan_count=%s", child_of[name], name, row.orphan_count)

@@ -12,9 +12,13 @@ from pyspark.sql.types import StructType
 from flightmart.catalog import QUERIES
 from flightmart.cli import main
 from flightmart.errors import ConfigurationError
+from flightmart.plans.dashboard import routes
+from flightmart.plans.quality import profile
+from flightmart.reporting import log_report
 from flightmart.schemas import SHEET_COLUMNS
-from flightmart.settings import SALT_SETTING, SALT_VARIABLE, mask_salt
+from flightmart.settings import REDACTION_SETTING, SALT_SETTING, SALT_VARIABLE, mask_salt
 from flightmart.sources.csv_export import read_csv
+from flightmart.sources.tables import read_sheets
 from flightmart.sql_definitions import definition
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.conftest import SALT
@@ -125,6 +129,21 @@ def test_audit_publishes_masked_bundles_and_replaces_them(inbox, tmp_path, caplo
     assert stored(root / "kpi_summary") == kpis
 
 
+def test_the_logged_profile_equals_the_separate_ones_and_reads_each_table_once(spark, odd_dir, caplog, capsys):
+    caplog.set_level(logging.INFO, "flightmart")
+    raw = read_sheets(spark, odd_dir)
+    profile.log_profile(raw)
+    combined = sorted(caplog.messages)
+    caplog.clear()
+    log_report("Raw shape and keys", profile.key_profile(raw))
+    log_report("Raw nulls", profile.null_profile(raw))
+    log_report("Raw orphans", profile.orphan_profile(raw))
+    assert combined == sorted(caplog.messages)
+    profile.combined_profile(raw).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (4, 2)
+
+
 @pytest.mark.parametrize(
     ("flights", "check"),
     [
@@ -152,10 +171,15 @@ def test_audit_needs_all_inputs_and_a_salt(spark, setting, tmp_path, monkeypatch
     assert mask_salt(spark) == "made-up"
 
 
-def test_the_salt_is_hidden_in_plans(spark, odd_dir, capsys):
-    QUERIES["audited_bookings"](spark, odd_dir).explain("formatted")
+@pytest.mark.parametrize("own_secret", [None, "INVALID"])
+def test_the_salt_is_hidden_in_the_plans_of_any_session(spark, odd_dir, capsys, own_secret):
+    plain = spark.newSession()
+    plain.conf.unset(REDACTION_SETTING)
+    if own_secret:
+        plain.conf.set(REDACTION_SETTING, own_secret)
+    QUERIES["audited_bookings"](plain, odd_dir).explain("formatted")
     plan = capsys.readouterr().out
-    assert "sha2" in plan and SALT not in plan
+    assert "sha2" in plan and SALT not in plan and ("INVALID" in plan) == (not own_secret)
 
 
 @pytest.mark.parametrize(
@@ -183,10 +207,27 @@ def test_wide_matrices_hold_the_same_cells(spark, odd_dir, tmp_path):
     cells = sorted(QUERIES["route_matrix"](spark, odd_dir, str(tmp_path)).collect())
     for measure in ("total_bookings", "total_revenue"):
         wide = spark.read.parquet(str(tmp_path / f"route_matrix_{measure}.parquet"))
-        assert {"source", "source_", "AAA", "aaa_"} <= set(wide.columns)
+        assert {"source", "_s_o_u_r_c_e", "AAA", "_a_a_a", "A__2dB", "_"} <= set(wide.columns)
+        assert list(map(routes.destination_of, wide.columns[1:])) == sorted({cell.destination for cell in cells})
         assert [value for row in sorted(wide.collect()) for value in row[1:]] == [cell[measure] for cell in cells]
 
 
+def test_a_matrix_has_no_limit_on_destinations(spark, setting):
+    setting("spark.sql.pivotMaxValues", "3")
+    codes = sorted(["JRO", "JRO ", "JRO_", "jro", "_j", "SOURCE", "é"])
+    rows = [(f"S{n % 2}", code, n + 1, 1.0) for n, code in enumerate(codes)]
+    totals = spark.createDataFrame(rows, ["source", "destination", *routes.MEASURES])
+    pages = [table for name, table in routes.wide_matrices(totals, width=3).items() if "bookings" in name]
+    wide_cells = [
+        (row.source, routes.destination_of(name.lower()), row[name])
+        for page in pages
+        for row in page.collect()
+        for name in page.columns[1:]
+    ]
+    assert (len(pages), len(wide_cells)) == (3, 2 * len(codes))
+    assert_same_rows(routes.matrix_cells(totals).drop("total_revenue"), wide_cells)
+
+
 def test_queries_can_be_listed_and_run(spark, tmp_path, capsys):
     assert run("list") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -61,6 +62,22 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert Path(file).parents[1].name == Path(scratch.shared_root(spark)).name
 
 
+def test_only_intermediate_tables_can_be_released(spark, odd_dir):
+    tables = [scratch.materialize(spark.range(1)), spark.read.parquet(f"{odd_dir}/payments.parquet")]
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    scratch.release(*tables, *tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
+@pytest.mark.parametrize(
+    ("name", "most_scans", "most_shuffles"),
+    [("kpi_anomalies_summary", 4, 8), ("describe_amounts", 2, 4), ("preview_clean_flights", 4, 4)],
+)
+def test_small_results_have_small_plans(plan_of, name, most_scans, most_shuffles):
+    main_plan = re.sub(r"(?m)^([ :]*):  \+- Subquery.*\n(\1: .*\n)*", "", plan_of(name))
+    assert main_plan.count("FileScan") <= most_scans and main_plan.count("- Exchange") <= most_shuffles
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
