@@ -5,4 +5,5 @@
 - ``sources``: workbook ingestion, Parquet layers, CSV exports and incrementally kept tables.
 - ``plans``: the airline jobs and reports, composed from the above.
 - ``streaming``: the same cleaning and KPIs, kept current as files arrive.
+- ``llm``: optional operators that prepare text corpora for training language models.
 """
