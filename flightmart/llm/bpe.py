@@ -33,9 +33,22 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 def id_bytes(ids: Column | str) -> Column:
     """Ids as little-endian unsigned 32-bit integers, the form in which trainers read them; empty for null."""
+    return F.arrow_udf(_as_bytes, "binary")(ids)
 
-    def pack(id_lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        return from_bytes(id_lists.flatten().to_numpy().astype("<i4", copy=False), offsets * BYTES_PER_ID)
 
-    return F.arrow_udf(pack, "binary")(ids)
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A text's ``id_bytes``, and the text ``decoded`` from its ids, to see what a tokenizer preserves.
+
+    Use this rather than feeding ``encode`` to two other functions of this module: Spark would run it for each.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([_as_bytes(ids), vocabulary.decode(ids)], ["id_bytes", "decoded"])
+
+    return in_slices(there_and_back, "id_bytes binary, decoded string", ENCODING_SLICE_BYTES)(clean_text(text))
+
+
+def _as_bytes(id_lists: pa.Array) -> pa.Array:
+    offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+    return from_bytes(id_lists.flatten().to_numpy().astype("<i4", copy=False), offsets * BYTES_PER_ID)

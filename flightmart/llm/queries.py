@@ -90,11 +90,11 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Each document's number of byte-level BPE tokens, and digests of its ids and of the text they decode to."""
     vocabulary = Vocabulary(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     documents = read_corpus_table(spark, data_dir, "documents")
-    return documents.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
+    return documents.select("doc_id", bpe.round_trip("text", vocabulary).alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        (F.octet_length("trip.id_bytes") / bpe.BYTES_PER_ID).cast("long").alias("n_tokens"),
+        F.sha2("trip.id_bytes", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -35,6 +35,11 @@ def test_query_gives_the_ids_of_the_library_and_the_text_back(spark, request, da
     assert_same_rows(token_round_trip(spark, folder), [expected(*row) for row in rows])
 
 
+def test_the_round_trip_encodes_once_and_shuffles_nothing(spark, odd_corpus):
+    plan = token_round_trip(spark, odd_corpus)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("makeValid") == 1 and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_hostile_texts(name):
     chance, path = random.Random(10), tokenizer_path(name)
