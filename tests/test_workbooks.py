@@ -1,11 +1,13 @@
 """Reading workbooks. The files are made up for the tests, and some are corrupted on purpose."""
 
+import html
 import io
 import logging
 import os
 import random
 import re
 import zipfile
+from collections import Counter
 from contextlib import suppress
 from datetime import datetime
 
@@ -180,6 +182,28 @@ def test_odd_values_survive_the_round_trip(spark, odd_dir):
     assert_same_rows(cells.where(f"workbook_id = {2**62}").drop("workbook_id"), expected)
 
 
+def test_decoded_texts_are_those_that_a_plain_search_of_the_sample_files_finds(sample_dir):
+    """Patterns over the raw XML give every string cell without the decoder, on which the tests below rely."""
+
+    def text_of(item: str) -> str:
+        return html.unescape("".join(re.findall(r"<t(?: [^>]*)?>([^<]*)", re.sub("(?s)<rPh.*?</rPh>", "", item))))
+
+    compared = 0
+    for file in read_rows(sample_dir, "workbooks"):
+        with suppress(zipfile.BadZipFile, KeyError):
+            archive = zipfile.ZipFile(io.BytesIO(file["content"]))
+            tabs = re.findall(r'<sheet [^>]*?name="([^"]*)"', archive.read("xl/workbook.xml").decode())
+            xml = "".join(archive.read(part).decode() for part in archive.namelist())
+            shared = list(map(text_of, re.findall("(?s)<si>(.*?)</si>", xml)))
+            cells = re.findall(r'(?s)<c [^>]*?t="(s|inlineStr)"[^>/]*>(.*?)</c>', xml)
+            texts = [shared[int(re.sub("<.*?>", "", body))] if kind == "s" else text_of(body) for kind, body in cells]
+            sheets = read_sheets(file["content"], [tab.lower() for tab in tabs])
+            decoded = Counter(text for rows in sheets.values() for _, row in rows for text in row.values())
+            assert not Counter(filter(None, texts)) - decoded
+            compared += len(texts)
+    assert compared > 1000
+
+
 def extract(data_dir: str, complete_only: bool) -> dict[str, list[tuple]]:
     """The workbooks' rows in delivery order, each led by its workbook and sheet row, without Spark."""
     tables = {sheet: [] for sheet in SHEETS}
