@@ -13,7 +13,7 @@ from flightmart.llm.texts import clean_text, from_bytes, in_slices, offsets_of
 from flightmart.llm.vocabulary import Vocabulary
 
 # Larger slices repeat fewer words and ranks, and need about ten times their size in memory.
-ENCODING_SLICE_BYTES = 12 * 2**20
+ENCODING_SLICE_BYTES = 6 * 2**20
 BYTES_PER_ID = 4
 
 

@@ -3,12 +3,14 @@
 The statistics need no word lists, so one model serves any language that separates its words.
 """
 
+import math
 import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from flightmart.llm.shingles import shingle_sets, word_hashes
 from flightmart.llm.texts import (
@@ -107,13 +109,18 @@ class TextClassifier:
         weights = _regress(terms, good, base_rate) if has_both_kinds else np.zeros(terms.shape[1])
         return cls(centre, spread, knots, weights, base_rate)
 
-    def evidence(self, features: Column | str) -> Column:
-        """The logarithm of how much likelier such features are in a good text than in a bad one."""
-
-        def weigh(rows: pa.Array) -> pa.Array:
-            return pa.array(_terms((_matrix(rows) - self.centre) / self.spread, self.knots) @ self.weights)
-
-        return in_slices(weigh, "double")(features)
+    def evidence(self, features: str) -> Column:
+        """The logarithm of how much likelier the features in that column are in a good text than in a bad one.
+
+        This is ``_terms`` as a Spark expression, so that scoring a text takes no second Python worker.
+        """
+        slopes, *bends = self.weights[1:].reshape(-1, len(FEATURES)).tolist()
+        evidence = F.lit(float(self.weights[0]))
+        for at, slope in enumerate(slopes):
+            value = (F.col(features)[at].cast("double") - float(self.centre[at])) / float(self.spread[at])
+            beyond = [math.copysign(1, knot) * (value - knot) for knot in self.knots[:, at].tolist()]
+            evidence += sum((bend[at] * F.greatest(far, F.lit(0.0)) for bend, far in zip(bends, beyond)), slope * value)
+        return evidence
 
 
 def _terms(standardized: np.ndarray, knots: np.ndarray) -> np.ndarray:

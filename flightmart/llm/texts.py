@@ -27,11 +27,16 @@ def in_slices(function: Callable[..., pa.Array], returns: str, slice_bytes: int
     """A column function that hands ``function`` a few rows at a time, as Arrow arrays.
 
     Working memory then follows ``slice_bytes``, or the longest single row, rather than the size of Spark's batches.
+    It is handed back after each slice: Spark reuses its workers, which would otherwise stay as large as they ever were.
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
         sizes = sum(_row_bytes(column) for column in columns)
-        results = [function(*(column[rows] for column in columns)) for rows in _slices(sizes, slice_bytes)]
+        results = []
+        for rows in _slices(sizes, slice_bytes):
+            results.append(function(*(column[rows] for column in columns)))
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
         return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, returns)
