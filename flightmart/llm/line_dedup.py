@@ -49,16 +49,21 @@ def without_repeated_lines(
 
 def _cut_lines(documents: DataFrame, columns: Column, min_length: int, max_filter_bytes: int) -> DataFrame:
     cuts = _lines_to_drop(documents.select("doc_id", "text"), min_length, max_filter_bytes)
-    text, lines = F.col(f"{CARRIED}.text"), F.col("lines")
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-    kept_text = F.array_join(F.transform(kept_numbers, lambda number: lines[number]), "\n")
+    text = F.col(f"{CARRIED}.text")
+    all_lines = F.split(F.coalesce(text, F.lit("")), "\n")
+
+    def rejoined(lines: Column) -> Column:
+        kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(kept_numbers, lambda number: lines[number]), "\n")
+
+    # The array of one only names the lines. A column would be inlined by a later filter, and split anew for each line.
+    kept_text = F.when(F.isnull("dropped"), text).otherwise(F.transform(F.array(all_lines), rejoined)[0])
     return (
         documents.select(document_key(), columns)
         .join(cuts, "document", "left")
-        .withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n"))
         .select(
-            F.col(CARRIED).withField("text", F.when(F.isnull("dropped"), text).otherwise(kept_text)).alias(CARRIED),
-            F.size(lines).cast("long").alias("n_lines"),
+            F.col(CARRIED).withField("text", kept_text).alias(CARRIED),
+            F.size(all_lines).cast("long").alias("n_lines"),
             F.zeroifnull(F.array_size("dropped")).cast("long").alias("n_dropped"),
         )
     )

@@ -38,6 +38,13 @@ def test_documents_left_blank_go(table):
     assert_same_rows(kept.select("doc_id", "text"), [(1, FOOTER), (3, "ok"), (4, None), (5, " ")])
 
 
+def test_a_text_of_very_many_lines_is_split_once(table):
+    lines = "\n".join(f"line number {n}" for n in range(200_000))
+    kept = without_repeated_lines(table("documents", [(1, FOOTER), (2, f"{lines}\n{FOOTER}")]))
+    assert "lambdafunction(split" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert kept.where("doc_id = 2").first().text == lines
+
+
 def test_a_folded_filter_suspects_every_repeat_and_little_else(spark):
     twice_in_one_task = spark.range(20_000).selectExpr("id div 2")
     numbers = spark.range(10_000, 1_000_000).union(spark.range(10_000, 30_000)).union(twice_in_one_task)
