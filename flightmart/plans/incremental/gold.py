@@ -14,7 +14,7 @@ from flightmart.sources.versioned import VersionedTable
 
 
 class BookingMart:
-    """The stored flight dimension and booking facts under one folder. ``redact`` withholds contact names."""
+    """The stored flight dimension and booking facts under one folder. ``redact`` withholds emergency contacts."""
 
     def __init__(self, spark: SparkSession, folder: str, redact: bool = False):
         def nothing(table: str) -> DataFrame:

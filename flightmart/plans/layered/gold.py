@@ -7,13 +7,14 @@ from flightmart.operators.joins import hot_keys, lookup, union_labelled
 from flightmart.operators.sizing import reusable
 from flightmart.plans.layered import kpis
 from flightmart.schemas import ROUTE
-from flightmart.sources.tables import Tables, read_layer, table_path, write_tables
+from flightmart.sources.tables import Tables, read_layer, read_table, write_tables
 from flightmart.sources.workbooks import EXTRA_COLUMNS
 
 LONG_HAUL_HOURS = 4.0
 
 STAR_TABLES = ("dim_flight", "dim_passenger", "fact_bookings", "fact_payments")
 FLIGHT_ATTRIBUTES = ("airline", "source", "destination", "calculated_duration_hours")
+EMERGENCY_CONTACT = ("emergency_contact_name", "emergency_contact_phone")
 
 
 def is_long_haul() -> Column:
@@ -46,12 +47,12 @@ def fact_payments(payments: DataFrame) -> DataFrame:
 
 
 def redacted_columns(redact: bool) -> list[str]:
-    """The personal columns that no mask covers, if they are to be withheld."""
-    return ["emergency_contact_name"] if redact else []
+    """The emergency contact, if it is to be withheld: no mask covers the name, nor all of a short phone number."""
+    return list(EMERGENCY_CONTACT) if redact else []
 
 
 def star_schema(silver: Tables, redact: bool = False) -> Tables:
-    """The dimensions and facts. ``redact`` also leaves out the emergency contact's name.
+    """The dimensions and facts. ``redact`` also leaves out the emergency contact.
 
     Cells under unexpected headers stop at silver: no mask covers them, and they may be personal.
     """
@@ -83,8 +84,8 @@ def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str, redact: bool
 
 
 def read_star(spark: SparkSession, gold_dir: str) -> Tables:
-    """The stored dimensions and facts."""
-    return {name: spark.read.parquet(table_path(gold_dir, name)) for name in STAR_TABLES}
+    """The stored dimensions and facts, of the batch job or of the stream."""
+    return {name: read_table(spark, gold_dir, name) for name in STAR_TABLES}
 
 
 def kpi_overview(gold: Tables) -> DataFrame:

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark's readers report it: absolute, and with its scheme."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in order."""
     file_system, location = _resolve(spark, pattern)
@@ -30,7 +36,7 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` of every file below a folder, without opening any. Spark's own readers hide files of zero bytes."""
+    """The ``path`` of every file now below a folder, without opening any. Spark's own readers hide empty files."""
     jvm = spark._jvm
     settings = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
     settings.set("mapreduce.input.fileinputformat.input.dir.recursive", "true")
@@ -38,6 +44,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     package = "org.apache.spark.input"
     classes = (f"{package}.StreamInputFormat", "java.lang.String", f"{package}.PortableDataStream")
     files = spark._jsc.newAPIHadoopFile(str(path), *map(jvm.java.lang.Class.forName, classes), settings)
+    # This fixes the listing, which would otherwise be made only when the table is first read.
+    files.getNumPartitions()
     paths = spark._jsparkSession.createDataset(files.keys().rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(paths.toDF(), spark).toDF("path")
 

@@ -43,6 +43,22 @@ def require_columns(table: DataFrame, name: str, columns: Sequence[str]) -> Data
     return table
 
 
+def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """A folder's table, whether it was written whole or is kept current; None if there is none."""
+    if storage.exists(spark, table_path(folder, name)):
+        return spark.read.parquet(table_path(folder, name))
+    kept_current = VersionedTable.find(spark, storage.join_path(folder, name))
+    return kept_current.read() if kept_current else None
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like ``find_table``, for a table that must exist."""
+    table = find_table(spark, folder, name)
+    if table is None:
+        raise MissingInputError(f"Table {name} is missing: no {table_path(folder, name)}")
+    return table
+
+
 def read_layer(
     spark: SparkSession, folder: str, *, require_all: bool = True, flights_table: str = "flights"
 ) -> Tables:
@@ -56,15 +72,10 @@ def read_layer(
 
     def read(sheet: str) -> DataFrame | None:
         name = flights_table if sheet == "flights" else sheet
-        path = table_path(folder, name)
-        if storage.exists(spark, path):
-            return spark.read.parquet(path)
-        if kept_current := VersionedTable.find(spark, storage.join_path(folder, name)):
-            return kept_current.read()
-        if require_all:
-            raise MissingInputError(f"Table {sheet} is missing: no {path}")
-        log.warning("Table %s is skipped: no %s", sheet, path)
-        return None
+        table = (read_table if require_all else find_table)(spark, folder, name)
+        if table is None:
+            log.warning("Table %s is skipped: no %s", sheet, table_path(folder, name))
+        return table
 
     return {
         sheet: require_columns(table, sheet, TABLE_SCHEMAS[sheet].names)

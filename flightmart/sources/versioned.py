@@ -39,7 +39,7 @@ _IDENTITY = "identifies_row"
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """``identity`` names non-null columns that tell the table's rows apart.
+    """``identity`` names the columns that tell the table's rows apart; in them, null is a value like any other.
 
     ``keys`` are the columns by which ``matching`` finds rows. Files are sorted by the first, and withdrawn rows must
     carry them all.
@@ -164,7 +164,11 @@ class VersionedTable:
             return
         target = self.version() + 1 if version is None else version
         self._write(rows, CHANGES, target, partition_by=[_CHANGE])
-        if version is not None or self._change_folders(target, "*"):
+        has_changes = bool(self._change_folders(target, "*"))
+        if version == 0 and not has_changes:
+            # A snapshot has a file even without rows, from which readers learn the schema.
+            self.replace(self._scan([]), version)
+        elif version is not None or has_changes:
             self._mark(CHANGES, target)
             if (target + 1) % self.snapshot_interval == 0:
                 self.take_snapshot()
@@ -199,7 +203,7 @@ class VersionedTable:
     def _assemble(self, added: list[str], removed: list[str], scan: Callable[[list[str]], DataFrame]) -> DataFrame:
         rows = scan(added)
         if removed:
-            same_row = [F.col(f"stored.{name}") == F.col(f"withdrawn.{name}") for name in self.identity]
+            same_row = [F.col(f"stored.{name}").eqNullSafe(F.col(f"withdrawn.{name}")) for name in self.identity]
             is_older = F.col(f"stored.{_VERSION}") < F.col(f"withdrawn.{_VERSION}")
             rows = rows.alias("stored").join(scan(removed).alias("withdrawn"), [*same_row, is_older], "left_anti")
         return rows.drop(_VERSION)
