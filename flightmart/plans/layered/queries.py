@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmart.operators.missing import drop_empty_rows, null_missing_words
 from flightmart.operators.profiling import row_counts
 from flightmart.plans.layered import bronze, gold, kpis, silver
+from flightmart.plans.layered.privacy_gate import publish_cleared_gold
 from flightmart.plans.layered.run import run_layers
 from flightmart.sources.scratch import output_folder
 from flightmart.sources.storage import join_path
-from flightmart.sources.tables import read_delivered
+from flightmart.sources.tables import read_delivered, read_sheets
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, bronze_dir: str | None = None) -> DataFrame:
@@ -37,6 +38,13 @@ def gold_build(spark: SparkSession, data_dir: str, output_root: str | None = Non
     return row_counts(gold.build_gold(spark, join_path(root, "silver"), join_path(root, "gold")))
 
 
+def gold_privacy_gate(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """Write the star schema without any raw personal value, and count what was removed from each text column."""
+    raw = read_sheets(spark, data_dir, ["bookings", "payments", "passengers"])
+    raw["flights"] = read_delivered(spark, data_dir, "flights_clock")
+    return publish_cleared_gold(raw, output_folder(spark, "cleared-gold", gold_dir))
+
+
 def layered_run(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Take the workbooks through bronze, silver and gold, and list the gold KPIs."""
     workbooks = read_delivered(spark, data_dir, "workbooks")
