@@ -103,7 +103,11 @@ def identified_flights(flights: DataFrame) -> DataFrame:
 
 def audit_flights(flights: DataFrame) -> DataFrame:
     """Every cleaning step, with the working columns from which the anomaly log is derived."""
-    distinct = reusable(distinct_flights(flights))
+    return annotate_flights(reusable(distinct_flights(flights)))
+
+
+def annotate_flights(distinct: DataFrame) -> DataFrame:
+    """Distinct flights with their outlier flags, each under an id of its own. Reads them several times."""
     return split_shared_ids(flag_route_outliers(distinct), key_collisions(distinct, "flight_id"))
 
 

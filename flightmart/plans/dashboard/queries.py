@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmart.operators.profiling import row_counts
 from flightmart.operators.sizing import reusable
 from flightmart.plans.audited.flights import distinct_flights
-from flightmart.plans.dashboard import bookings, overview, revenue, routes
+from flightmart.plans.dashboard import bookings, cross_check, overview, revenue, routes, views
 from flightmart.plans.dashboard.run import build_dashboard
-from flightmart.plans.layered.gold import fact_bookings
+from flightmart.plans.layered.gold import EMERGENCY_CONTACT, fact_bookings
 from flightmart.plans.layered.kpis import avg_duration
 from flightmart.plans.layered.queries import (
     gold_build,
@@ -20,7 +20,7 @@ from flightmart.plans.layered.queries import (
 from flightmart.schemas import ROUTE
 from flightmart.sources.scratch import materialize, output_folder
 from flightmart.sources.storage import join_path
-from flightmart.sources.tables import read_delivered, write_tables
+from flightmart.sources.tables import read_delivered, read_sheets, write_table, write_tables
 
 
 def dashboard_build(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -30,6 +30,27 @@ def dashboard_build(spark: SparkSession, data_dir: str, output_root: str | None
     return row_counts(build_dashboard(spark, join_path(root, "gold"), join_path(root, "dashboard"), data_dir))
 
 
+def dashboard_views_publish(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the booking facts, then the managers' views, outlier scatter and airline trends, and count their slices."""
+    root = output_folder(spark, "views", output_root)
+    flights, managers = (read_delivered(spark, data_dir, name) for name in ("flights", "hub_managers"))
+    write_table(gold_fact_bookings(spark, data_dir).drop(*EMERGENCY_CONTACT), join_path(root, "gold"), "fact_bookings")
+    stored = views.publish_views(spark, join_path(root, "gold"), flights, managers, join_path(root, "dashboard"))
+    return views.views_manifest(stored, managers)
+
+
+def kpi_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audited KPIs beside the same measures from gold, and whether they agree."""
+    # The facts have the rows of silver, and no compared measure needs the columns that they add.
+    star = {
+        "dim_flight": reusable(gold_dim_flight(spark, data_dir)),
+        "fact_bookings": silver_bookings(spark, data_dir),
+        "fact_payments": silver_payments(spark, data_dir),
+    }
+    raw = read_sheets(spark, data_dir, ["flights", "bookings", "payments"])
+    return cross_check.compare_kpis(cross_check.unpublished_summary(raw), star)
+
+
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI cards: total bookings, revenue, mean flight duration and cancellation rate."""
     return overview.executive_cards(

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators.sizing import reusable
-from flightmart.plans.audited.flights import distinct_flights
-from flightmart.plans.audited.reviews import duration_outliers
 from flightmart.plans.dashboard import bookings, overview, revenue, routes
+from flightmart.plans.dashboard.views import publish_views
 from flightmart.plans.layered.gold import FLIGHT_ATTRIBUTES, read_star
 from flightmart.plans.layered.kpis import avg_duration
 from flightmart.schemas import ROUTE, ROW_ID
@@ -33,21 +32,10 @@ def dashboard_tables(star: Tables) -> Tables:
     }
 
 
-def tables_beyond_gold(facts: DataFrame, flights: DataFrame, hub_managers: DataFrame) -> Tables:
-    """The visuals that need what gold lacks: flights with full timestamps, and who manages which hub."""
-    distinct = reusable(distinct_flights(flights))
-    return {
-        "airline_monthly_trends": overview.monthly_trends(distinct),
-        "route_duration_outliers": duration_outliers(distinct),
-        "hub_scoped_bookings": bookings.visible_to_managers(facts, hub_managers),
-    }
-
-
 def build_dashboard(spark: SparkSession, gold_dir: str, dashboard_dir: str, data_dir: str | None = None) -> Tables:
     """Replace the dashboard's tables from the stored star schema, and from the delivered tables if they are given."""
-    star = read_star(spark, gold_dir)
-    tables = dashboard_tables(star)
+    stored = write_tables(spark, dashboard_tables(read_star(spark, gold_dir)), dashboard_dir)
     if data_dir:
-        delivered = (read_delivered(spark, data_dir, name) for name in ("flights", "hub_managers"))
-        tables |= tables_beyond_gold(star["fact_bookings"], *delivered)
-    return write_tables(spark, tables, dashboard_dir)
+        flights, hub_managers = (read_delivered(spark, data_dir, name) for name in ("flights", "hub_managers"))
+        stored |= publish_views(spark, gold_dir, flights, hub_managers, dashboard_dir)
+    return stored

@@ -9,6 +9,6 @@ UNION ALL SELECT 'route_matrix_total_revenue', count(DISTINCT source) FROM route
 UNION ALL SELECT 'route_passengers', count(*) + count(DISTINCT source) + 1 FROM routes
 UNION ALL SELECT 'booking_slicer_cube', count(*) FROM ${booking_slicer_cube}
 UNION ALL SELECT 'passenger_activity', count(*) FROM ${passenger_activity}
-UNION ALL SELECT 'airline_monthly_trends', count(*) FROM ${airline_monthly_trends}
-UNION ALL SELECT 'route_duration_outliers', count(*) FROM ${route_duration_outliers}
-UNION ALL SELECT 'hub_scoped_bookings', count(*) FROM ${hub_scoped_bookings}
+UNION ALL SELECT 'airline_trends', count(*) FROM ${airline_monthly_trends}
+UNION ALL SELECT 'duration_scatter', count(*) FROM ${duration_scatter}
+UNION ALL SELECT 'hub_bookings', count(*) FROM ${hub_scoped_bookings}
