@@ -11,27 +11,31 @@ from flightmart.catalog import QUERIES
 from flightmart.errors import FlightmartError
 from flightmart.operators.profiling import row_counts
 from flightmart.plans.audited import gates
-from flightmart.plans.audited.run import AuditRun, run_audit, run_audit_on_workbooks
+from flightmart.plans.audited.run import KPI_SUMMARY, AuditRun, run_audit, run_audit_on_workbooks
+from flightmart.plans.dashboard.cross_check import COMPARED_KPIS, compare_kpis
 from flightmart.plans.dashboard.run import build_dashboard
+from flightmart.plans.dashboard.views import publish_views, views_manifest
 from flightmart.plans.incremental.gold import BookingMart
 from flightmart.plans.incremental.silver import merge_delivery
 from flightmart.plans.layered.bronze import build_bronze
-from flightmart.plans.layered.gold import build_gold
+from flightmart.plans.layered.gold import build_gold, read_star
+from flightmart.plans.layered.privacy_gate import publish_cleared_gold
 from flightmart.plans.layered.run import STAGES, run_layers
 from flightmart.plans.layered.silver import build_silver
 from flightmart.reporting import log_report
 from flightmart.schemas import SHEETS
 from flightmart.session import build_session
-from flightmart.sources.tables import read_layer
+from flightmart.sources.tables import read_delivered, read_layer, read_table, write_table
 from flightmart.sources.versioned import VersionedTable
 from flightmart.sources.workbooks import read_workbooks
 from flightmart.streaming.kpis import CancellationRate, DailyRouteTraffic, RevenueByMethod
-from flightmart.streaming.layers import SilverBookings, WorkbookIngest
+from flightmart.streaming.layers import LayeredStream, SilverBookings, WorkbookIngest
 from flightmart.streaming.monitors import AnomalyCounts, OrphanPayments
 
 log = logging.getLogger("flightmart")
 
 STREAMING_JOBS = {
+    "layers": LayeredStream,
     "workbook-ingest": WorkbookIngest,
     "silver-bookings": SilverBookings,
     "revenue-by-method": RevenueByMethod,
@@ -74,6 +78,12 @@ def gold(spark: SparkSession, args: Namespace) -> None:
     log_report("Gold", row_counts(build_gold(spark, args.silver_dir, args.gold_dir, args.redact)))
 
 
+def cleared_gold(spark: SparkSession, args: Namespace) -> None:
+    """Build the star schema from raw tables, without any raw personal value."""
+    raw = read_layer(spark, args.data_dir, flights_table=args.flights_table)
+    log_report("Privacy gate", publish_cleared_gold(raw, args.gold_dir))
+
+
 def layers(spark: SparkSession, args: Namespace) -> None:
     """Run bronze, silver and gold in order."""
     workbooks = read_workbooks(spark, args.workbooks)
@@ -86,6 +96,21 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     log_report("Dashboard", row_counts(build_dashboard(spark, args.gold_dir, args.dashboard_dir, args.data_dir)))
 
 
+def views(spark: SparkSession, args: Namespace) -> None:
+    """Publish the managers' views, the outlier scatter and the airline trends, with their manifest."""
+    flights, managers = (read_delivered(spark, args.data_dir, name) for name in ("flights", "hub_managers"))
+    stored = publish_views(spark, args.gold_dir, flights, managers, args.dashboard_dir)
+    write_table(views_manifest(stored, managers), args.dashboard_dir, "views_manifest")
+    log_report("Views", row_counts(stored))
+
+
+def cross_check(spark: SparkSession, args: Namespace) -> None:
+    """Compare a published audit's KPIs with gold."""
+    summary = {name: read_table(spark, args.audit_root, f"{KPI_SUMMARY}/{name}") for name in COMPARED_KPIS}
+    report = write_table(compare_kpis(summary, read_star(spark, args.gold_dir)), args.report_dir, "kpi_cross_check")
+    log_report("Cross-check", report.groupBy("measure", "verdict").count().orderBy("measure", "verdict"))
+
+
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Run the audited job on four extracted tables."""
     _conclude(run_audit(read_layer(spark, args.data_dir), args.output_root, args.redact))
@@ -138,8 +163,11 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     bronze: ("workbooks", "bronze_dir"),
     silver: ("bronze_dir", "silver_dir", "--flights-table", "--clock-format"),
     gold: ("silver_dir", "gold_dir", "--redact"),
+    cleared_gold: ("data_dir", "gold_dir", "--flights-table"),
     layers: ("workbooks", "output_root", "--start-at", "--redact", "--clock-format"),
     dashboard: ("gold_dir", "dashboard_dir", "--data-dir"),
+    views: ("gold_dir", "data_dir", "dashboard_dir"),
+    cross_check: ("audit_root", "gold_dir", "report_dir"),
     audit: ("data_dir", "output_root", "--redact"),
     audit_workbooks: ("workbooks", "output_root", "--redact"),
     merge: ("sheet", "delivery", "table_dir"),
