@@ -111,12 +111,13 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among 24 shuffled shards of equal bytes.
+    """Each document's shard and slot among 24 shuffled shards of equal bytes, however often a row repeats.
 
     ``law`` names what is balanced. ``grown_shard`` is null: adding a shard moves every boundary.
     """
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return sharding.assign_shards(documents, SHARDS, sharding.shuffled_order(), sharding.document_bytes()).select(
+    order, size = sharding.shuffled_order(), sharding.document_bytes()
+    return sharding.assign_shards(documents, SHARDS, order, size, split_ties=True).select(
         "doc_id",
         "size",
         F.crc32(whole_text()).alias("text_crc32"),

@@ -6,6 +6,8 @@ boundary is still too far from its target. The rounds read 16 bytes per row and
 rows themselves are exchanged once, when the boundaries are known.
 
 Each shard is cut into several parts by the same rounds, so the number of shards does not limit the number of tasks.
+Where many rows of one key keep a boundary from its target, those rows are tagged and the rounds repeated on key and
+tag. So even a key with a third of the rows fills neither a shard nor a task.
 """
 
 import math
@@ -23,13 +25,19 @@ ROW_OVERHEAD_BYTES = 8
 # A round has at most this many new candidates per boundary, and about this many in all.
 MAX_PROBES_PER_TARGET = 64
 MAX_PROBES = 2**19
+# The rows of a crowded key are spread over this many tags, which leaves room in a bigint for millions of parts.
+TAGS = 2**40
 
 
 class Splitters(NamedTuple):
-    """The first key of every part but the first, and the exact number of rows before it."""
+    """The first key of every part but the first, and the exact number of rows before it.
+
+    A key is ``crowded`` if a boundary would have to run between its rows to meet the tolerance.
+    """
 
     keys: np.ndarray
     rows_before: np.ndarray
+    crowded: np.ndarray
 
 
 def document_bytes() -> Column:
@@ -42,12 +50,15 @@ def shuffled_order(seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
-def assign_shards(table: DataFrame, shards: int, key: Column, size: Column, tolerance: float = 0.001) -> DataFrame:
+def assign_shards(
+    table: DataFrame, shards: int, key: Column, size: Column, tolerance: float = 0.001, split_ties: bool = False
+) -> DataFrame:
     """Add each row's ``size``, its ``shard`` and its ``slot`` there, gapless from 0 in the order of ``key``.
 
-    ``key`` is a whole number; all keys of a shard lie below those of the next. Every boundary is within
-    ``tolerance`` of a shard's bytes from its ideal place, or as near as whole keys allow. Rows of one key,
-    repeated rows among them, stay together in consecutive slots, so choose a key that tells rows apart.
+    ``key`` is a whole number; no key of a shard lies above one of the next. Every boundary is within
+    ``tolerance`` of a shard's bytes from its ideal place, or as near as whole keys allow: rows of one key, repeated
+    rows among them, stay together. Where a key may have very many rows, set ``split_ties``. Its rows may then go on
+    in the next shards, as near the ideal as whole rows allow; which of them do depends on the input's partitions.
 
     A null key comes first; a null or negative size counts as 0. Few or very large rows may leave shards empty,
     and no rows give no rows. Other columns pass through, except those named like the three new ones.
@@ -58,12 +69,13 @@ def assign_shards(table: DataFrame, shards: int, key: Column, size: Column, tole
         carried(table, "size", "shard", "slot"),
         F.coalesce(key.cast("long"), F.lit(-(2**63))).alias("key"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-    )
+    ).withColumn("order", F.col("key"))
     parts_per_shard = math.ceil(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
     parts = shards * parts_per_shard
-    weights = store(rows.select("key", "size"))
-    splitters = find_splitters(weights, parts, tolerance)
-    release(weights)
+    splitters = _split(rows, parts, tolerance)
+    if split_ties and len(splitters.crowded):
+        rows = _with_tagged_keys(rows, splitters)
+        splitters = _split(rows, parts, tolerance)
 
     rows_before = np.append(0, splitters.rows_before)
     numbers = np.arange(len(rows_before))
@@ -71,7 +83,7 @@ def assign_shards(table: DataFrame, shards: int, key: Column, size: Column, tole
     placed = rows.withColumns(
         {"part": by_range(splitters.keys, numbers).cast("int"), "first_slot": by_range(splitters.keys, first_slots)}
     )
-    in_part = F.row_number().over(Window.partitionBy("part").orderBy("key", "size")) - 1
+    in_part = F.row_number().over(Window.partitionBy("part").orderBy("order", "size")) - 1
     return placed.repartitionById(parts, "part").select(
         f"{CARRIED}.*",
         "size",
@@ -80,6 +92,28 @@ def assign_shards(table: DataFrame, shards: int, key: Column, size: Column, tole
     )
 
 
+def _split(rows: DataFrame, parts: int, tolerance: float) -> Splitters:
+    weights = store(rows.select("key", "size"))
+    splitters = find_splitters(weights, parts, tolerance)
+    release(weights)
+    return splitters
+
+
+def _with_tagged_keys(rows: DataFrame, splitters: Splitters) -> DataFrame:
+    """Replace ``key`` by one that can be cut at the same splitters, and also between the rows of a crowded key.
+
+    There are fewer crowded keys than parts. Their rows are stored with their tags, so a retry cannot change these.
+    """
+    crowded = splitters.crowded
+    is_crowded = F.col("key").isin(crowded.tolist())
+    tag = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(TAGS))
+    tagged = store(rows.where(is_crowded).withColumn("tag", tag))
+    untagged = rows.where(~is_crowded).withColumn("tag", F.lit(0))
+    boundaries = np.unique(np.concatenate([splitters.keys, crowded, crowded[crowded < 2**63 - 1] + 1]))
+    range_start = by_range(boundaries, np.arange(len(boundaries) + 1) * TAGS)
+    return tagged.union(untagged).withColumn("key", range_start + F.col("tag"))
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write the result of ``assign_shards`` to a new folder, as ``shard=N`` folders of files in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
@@ -92,7 +126,7 @@ def find_splitters(weights: DataFrame, parts: int, tolerance: float) -> Splitter
     while True:
         lowest, highest, rows, sizes = _histogram(weights, probes)
         if not len(rows):
-            return Splitters(lowest, rows)
+            return Splitters(lowest, rows, lowest)
         size_before = np.append(0, np.cumsum(sizes))
         targets = np.arange(1, parts) / parts * size_before[-1]
         holder = np.searchsorted(size_before[:-1], targets, "right") - 1
@@ -101,7 +135,8 @@ def find_splitters(weights: DataFrame, parts: int, tolerance: float) -> Splitter
         to_refine, demand = np.unique(holder[too_far & (lowest[holder] < highest[holder])], return_counts=True)
         if not len(to_refine):
             chosen = nearest[nearest < len(rows)]
-            return Splitters(lowest[chosen], (np.cumsum(rows) - rows)[chosen])
+            crowded = np.unique(lowest[holder[too_far & (rows[holder] > 1)]])
+            return Splitters(lowest[chosen], (np.cumsum(rows) - rows)[chosen], crowded)
         brackets = lowest[np.minimum(np.append(holder, holder + 1), len(rows) - 1)]
         counts = (demand * probes_per_target).tolist()
         finer = map(_spaced, lowest[to_refine].tolist(), highest[to_refine].tolist(), counts)

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.llm.queries import shard_manifest
-from flightmart.llm.sharding import assign_shards, write_shards
+from flightmart.llm.sharding import assign_shards, document_bytes, write_shards
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import read_rows
+from tests.llm.corpus import read_rows, write_corpus
 
 
 def shards_of(rows):
@@ -53,3 +53,24 @@ def test_rows_of_one_key_stay_together(spark):
     shards = shards_of(assign_shards(rows, 10, F.col("k"), F.col("s")).collect())
     assert sum(map(len, shards)) == 900 and shards[0][0].k is None
     assert sum(any(row.k == 450 for row in shard) for shard in shards) == 1
+
+
+@pytest.mark.parametrize("crowded_ids", [[500], [None], [2**63 - 1], [700, 701]])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_even_shards(table, crowded_ids):
+    rows = [(n, "x" * (n % 25)) for n in range(1600)] + [(n, "y" * 12) for n in crowded_ids] * 800
+    sharded = assign_shards(table("documents", rows), 12, F.col("doc_id"), document_bytes(), split_ties=True)
+    shards = shards_of(sharded.collect())
+    placed = [row for shard in shards for row in shard]
+    assert_same_rows([(row.doc_id, row.text) for row in placed], rows)
+    keys = [-1 if row.doc_id is None else row.doc_id for row in placed]
+    assert keys == sorted(keys)
+    sizes = [row.size for row in placed]
+    shard_sizes = [sum(row.size for row in shard) for shard in shards]
+    assert shard_sizes == pytest.approx([sum(sizes) / 12] * 12, abs=max(sizes))
+
+
+def test_a_much_repeated_row_leaves_the_manifest_even(spark, tmp_path, setting):
+    setting("spark.sql.shuffle.partitions", "48")
+    rows = [(n, "other") for n in range(960)] + [(None, "again")] * 480
+    shards = shards_of(shard_manifest(spark, write_corpus(tmp_path, documents=rows)).collect())
+    assert [len(shard) for shard in shards] == [60] * 24
