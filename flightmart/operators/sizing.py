@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import has_shared_root, materialize
 
 MAX_SKETCHING_TASKS = 10_000
 
@@ -39,8 +39,8 @@ def has_small_inputs(table: DataFrame) -> bool:
 
 
 def reusable(table: DataFrame) -> DataFrame:
-    """Prepare a table for several readers: store it once, unless recomputing it is cheaper."""
-    return table if has_small_inputs(table) else materialize(table)
+    """Prepare a table for several readers: store it once, unless recomputing it is cheaper or no folder is shared."""
+    return table if has_small_inputs(table) or not has_shared_root(table.sparkSession) else materialize(table)
 
 
 def for_sketching(table: DataFrame) -> DataFrame:

@@ -22,16 +22,22 @@ log = logging.getLogger(__name__)
 _folders: WeakKeyDictionary[DataFrame, storage.TemporaryFolder] = WeakKeyDictionary()
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
+def has_shared_root(spark: SparkSession) -> bool:
+    """Whether tables can be stored: a folder is named, or all tasks run in the application's own process."""
+    return bool(_configured_root(spark)) or spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    if not has_shared_root(spark):
         raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="flightmart-"))
-    return context.getCheckpointDir()
+    if not _configured_root(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flightmart-"))
+    return _configured_root(spark)
 
 
 def output_folder(spark: SparkSession, job: str, requested: str | None = None) -> str:

@@ -9,6 +9,7 @@ import pytest
 
 from flightmart.catalog import QUERIES
 from flightmart.errors import ConfigurationError
+from flightmart.operators.sizing import reusable
 from flightmart.sources import scratch
 
 
@@ -78,8 +79,18 @@ def test_small_results_have_small_plans(plan_of, name, most_scans, most_shuffles
     assert main_plan.count("FileScan") <= most_scans and main_plan.count("- Exchange") <= most_shuffles
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(ConfigurationError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_root(cluster)
+
+
+def test_without_a_shared_folder_a_reused_table_is_recomputed(spark, as_if_large, monkeypatch):
+    table = spark.range(3)
+    assert reusable(table).inputFiles()
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.a.setting.that.nobody.sets")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert reusable(table) is table
