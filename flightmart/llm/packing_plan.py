@@ -81,7 +81,8 @@ def _linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, deque
 def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
     """Configurations, as a count per size, and how often to use each: the linear program's optimum, rounded down."""
     basis = np.diag(capacity // sizes)
-    inverse = np.linalg.inv(basis)
+    # Written out, since a threaded ``np.linalg.inv`` can hang in the process that has started Spark.
+    inverse = np.diag(1 / basis.diagonal())
     for _ in range(MAX_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
         entering = _most_valuable(sizes, prices, capacity)
