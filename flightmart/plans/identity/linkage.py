@@ -4,16 +4,18 @@
    the profile's earliest record, which stands for it from there on.
 2. Every contact detail gives keys that survive the usual damage: the last digits of a number, the mailbox of an
    email, and the value with any one character left out. Profiles that share a key form a block.
-3. All profiles of a block are compared with each other.
+3. The profiles of a block are compared with each other.
 4. Every field adds or subtracts evidence. A shared value counts for less the more profiles have it.
 
-A detail is *crowded*, like an agency's address, if so many profiles have it that even equal names cannot make a
-match likely. Crowded details go together, so only the best of them counts. A likely pair therefore shares a detail
-that is not crowded: leaving out the crowded blocks loses none, and all other blocks are small.
+A block is *crowded*, like that of an agency's address, if its detail and two equal names do not suffice to make a
+match likely. Such a block is split by name keys that survive the allowed edits, and parts that are still large are
+tiled over tasks. Its pairs are scored if their names are alike, and with any other names if their crowded details
+could add up to a likely match. So no likely pair that shares a detail is missed, whatever the size of the block.
 """
 
 import math
 import unicodedata
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,10 @@ NAMES = ("first_name", "last_name")
 MAX_NAME_EDITS = 2
 NUMBER_TAIL_DIGITS = 8
 
+# These two only divide the work: the letters of a name that its keys are made of, and the profiles on a tile's side.
+NAME_KEY_LETTERS = 5
+TILE_PROFILES = 500
+
 # The assumptions behind the scores: the share of records that repeat an earlier person, how often two
 # records of one person agree on each contact detail, how much rarer agreeing only in part is, and the
 # evidence in bits that each kind of name comparison gives.
@@ -90,7 +96,11 @@ def score_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     for side, own, other in (("later", ROW_ID, FIRST_ROW_ID), ("earlier", FIRST_ROW_ID, ROW_ID)):
         details = records.select(F.col(ROW_ID).alias(own), F.struct("*").alias(side))
         pairs = lookup(pairs, details, own, spread_by=[other])
-    return _score(pairs, max(records.count(), MIN_POPULATION))
+    return _score(pairs, _population(records))
+
+
+def _population(records: DataFrame) -> int:
+    return max(records.count(), MIN_POPULATION)
 
 
 def _profiles(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -148,8 +158,13 @@ def _block_keys(field: str) -> Column:
 def _blocks(profiles: DataFrame) -> DataFrame:
     """One row per profile and ``block`` that it shares with others, with the block's ``count`` of profiles."""
     keys = F.flatten(F.array_compact(F.array(*map(_block_keys, CONTACT_AGREEMENT))))
-    members = profiles.select("profile", F.inline(keys))
-    counts = reusable(members.groupBy("block").count().where(F.col("count") > 1))
+    return _in_shared_blocks(profiles.select("profile", F.inline(keys)))
+
+
+def _in_shared_blocks(members: DataFrame) -> DataFrame:
+    """The members of blocks that have several, with the block's ``count`` and its ``roster``, a hash of them all."""
+    roster = F.bit_xor(F.xxhash64("profile")).alias("roster")
+    counts = reusable(members.groupBy("block").agg(F.count("*").alias("count"), roster).where(F.col("count") > 1))
     hot = hot_keys(counts, ["block"], counted="count")
     return lookup(members, counts, "block", "inner", spread_by=["profile"], hot=hot)
 
@@ -160,15 +175,95 @@ def _crowd_size(field: str) -> float:
 
 
 def _candidate_pairs(records: DataFrame, blocks: DataFrame) -> DataFrame:
-    members = blocks.where(F.col("count") <= max(map(_crowd_size, CONTACT_AGREEMENT))).select("block", "profile")
+    is_crowded = F.col("count") > max(map(_crowd_size, CONTACT_AGREEMENT))
+    members = blocks.where(~is_crowded).select("block", "profile")
     in_blocks = members.toDF("block", ROW_ID).join(members.toDF("block", FIRST_ROW_ID), "block")
+    in_crowds = _pairs_in_crowds(records, blocks.where(is_crowded))
     conflicts = rows_of_repeated_keys(without_nulls(records, "passenger_id"), "passenger_id")
     pairs = records.select(ROW_ID, F.col("profile").alias(FIRST_ROW_ID))
-    for found in (in_blocks, conflicts):
+    for found in (in_blocks, in_crowds, conflicts):
         pairs = pairs.union(found.select(ROW_ID, FIRST_ROW_ID))
     return pairs.where(F.col(ROW_ID) > F.col(FIRST_ROW_ID)).distinct()
 
 
+def _pairs_in_crowds(records: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The pairs of crowded blocks whose names are alike, or that crowded details alone could make likely."""
+    members = _crowd_members(crowds, _population(records)).join(
+        records.select(F.col(ROW_ID).alias("profile"), *NAMES), "profile"
+    )
+    details = ["profile", "ceiling", *NAMES]
+    keyed = (
+        members.select(*details, "rosters", F.explode(_split_keys()).alias("key"))
+        .select(*details, "key", F.explode("rosters").alias("crowd"))
+        .select(*details, F.xxhash64("crowd", "key").alias("block"))
+    )
+    parts = materialize(_in_shared_blocks(keyed).drop("block").distinct())
+
+    first, last = (_agreement(name).isin(SAME, SIMILAR) for name in NAMES)
+    no_first, no_last = (F.coalesce(f"later.{name}", f"earlier.{name}").isNull() for name in NAMES)
+    alike = first & (last | no_last) | no_first & last
+    at_best = sum((_name_evidence(_agreement(name)) for name in NAMES), F.least("later.ceiling", "earlier.ceiling"))
+    pairs = _tiled_pairs(parts).where(alike | _may_be_likely(at_best))
+    found = materialize(pairs.select("later.profile", "earlier.profile").toDF(ROW_ID, FIRST_ROW_ID).distinct())
+    release(parts)
+    return found
+
+
+def _crowd_members(crowds: DataFrame, population: int) -> DataFrame:
+    """Per profile, the ``rosters`` of its crowded blocks and its ``ceiling``.
+
+    Names aside, no pair of that profile weighs more than the ceiling unless it also shares a block that is not crowded.
+    """
+    ceiling = F.lit(math.log2(REPEAT_SHARE / population))
+    for field in CONTACT_AGREEMENT:
+        evidence = _contact_evidence(field, F.col("kind"), F.col("count"), population)
+        ceiling += F.greatest(F.max(F.when(F.col("field") == field, evidence)), F.lit(0.0))
+    return crowds.groupBy("profile").agg(F.collect_set("roster").alias("rosters"), ceiling.alias("ceiling"))
+
+
+def _may_be_likely(weight: Column) -> Column:
+    # The margin allows for a score that adds up the same evidence in another order.
+    return weight >= math.log2(LIKELY / (1 - LIKELY)) - 1e-9
+
+
+def _name_keys(name: str) -> Column:
+    """Keys of which two names share one whenever they are the same, similar or both missing.
+
+    Each edit spoils at most one of the leading letters, so the others occur in both names, in the same order.
+    """
+    start = F.rpad(F.coalesce(name, F.lit("")), NAME_KEY_LETTERS, " ")
+    letters = [F.substring(start, at + 1, 1) for at in range(NAME_KEY_LETTERS)]
+    choices = combinations(letters, NAME_KEY_LETTERS - MAX_NAME_EDITS)
+    return F.array(*[F.xxhash64(F.lit(name), *chosen) for chosen in choices])
+
+
+def _split_keys() -> Column:
+    """Keys of both names together; also of either, or of neither, where the ``ceiling`` lets a match do with that."""
+    firsts, lasts = map(_name_keys, NAMES)
+    of_both = F.flatten(F.transform(firsts, lambda first: F.transform(lasts, lambda last: F.xxhash64(first, last))))
+    unmatched = max(NAME_EVIDENCE[UNKNOWN], NAME_EVIDENCE[DIFFERENT])
+    of_either = F.when(_may_be_likely(F.col("ceiling") + NAME_EVIDENCE[SAME] + unmatched), F.concat(firsts, lasts))
+    of_neither = F.when(_may_be_likely(F.col("ceiling") + 2 * unmatched), F.array(F.lit(0).cast("long")))
+    return F.array_distinct(F.flatten(F.array_compact(F.array(of_both, of_either, of_neither))))
+
+
+def _tiled_pairs(members: DataFrame) -> DataFrame:
+    """Every ``later`` and ``earlier`` member of one roster. Its square of pairs is dealt out in tiles."""
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strips, tile = F.ceil(F.col("count") / TILE_PROFILES), ["roster", "later_strip", "earlier_strip"]
+
+    def side(own: str, other: str) -> DataFrame:
+        return members.select(
+            "roster",
+            F.struct("*").alias(own),
+            F.pmod(F.xxhash64("profile"), strips).alias(f"{own}_strip"),
+            F.explode(F.sequence(F.lit(0), strips - 1)).alias(f"{other}_strip"),
+        ).repartition(partitions, *tile)
+
+    pairs = side("later", "earlier").join(side("earlier", "later").hint("merge"), tile)
+    return pairs.where(F.col("later.profile") > F.col("earlier.profile"))
+
+
 def _agreement(field: str) -> Column:
     later, earlier = F.col("later")[field], F.col("earlier")[field]
     if field in NAMES:
@@ -182,19 +277,26 @@ def _agreement(field: str) -> Column:
     return F.when(later == earlier, SAME).when(similar, SIMILAR).when(~similar, DIFFERENT).otherwise(UNKNOWN)
 
 
+def _name_evidence(agreement: Column) -> Column:
+    return F.create_map(*[F.lit(part) for entry in NAME_EVIDENCE.items() for part in entry])[agreement]
+
+
+def _contact_evidence(field: str, agreement: Column, sharing: Column, population: int) -> Column:
+    """In bits, what it tells to agree on a detail that so many profiles share; null without agreement."""
+    rarity = F.when(agreement == SAME, 1.0).when(agreement == SIMILAR, PARTIAL_AGREEMENT)
+    return F.log2(CONTACT_AGREEMENT[field] * rarity * population / (sharing - 1))
+
+
 def _weight(population: int) -> Column:
     """In bits, the odds that two records are one person, from the agreement of each field."""
-    name_evidence = F.create_map(*[F.lit(part) for entry in NAME_EVIDENCE.items() for part in entry])
-    weight = sum((name_evidence[F.col(name)] for name in NAMES), math.log2(REPEAT_SHARE / population))
-    of_crowds = []
+    weight = sum((_name_evidence(F.col(name)) for name in NAMES), math.log2(REPEAT_SHARE / population))
     for field, for_one_person in CONTACT_AGREEMENT.items():
-        for kind, rarity in ((SAME, 1), (SIMILAR, PARTIAL_AGREEMENT)):
+        for kind in (SAME, SIMILAR):
             sharing = F.greatest(f"later.frequency.{kind}_{field}", f"earlier.frequency.{kind}_{field}", F.lit(2))
-            evidence = F.when(F.col(field) == kind, F.log2(for_one_person * rarity * population / (sharing - 1)))
-            weight += F.coalesce(F.when(sharing <= _crowd_size(field), evidence), F.lit(0.0))
-            of_crowds.append(F.when(sharing > _crowd_size(field), evidence))
+            evidence = _contact_evidence(field, F.lit(kind), sharing, population)
+            weight += F.when(F.col(field) == kind, evidence).otherwise(0.0)
         weight += F.when(F.col(field) == DIFFERENT, math.log2(1 - for_one_person)).otherwise(0.0)
-    return weight + F.coalesce(F.greatest(*of_crowds), F.lit(0.0))
+    return weight
 
 
 def _score(compared: DataFrame, population: int) -> DataFrame:

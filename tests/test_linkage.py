@@ -2,9 +2,11 @@
 
 import random
 import string
+from itertools import combinations, product
 
 import pytest
 
+from flightmart.plans.identity import linkage
 from flightmart.plans.identity.linkage import described_records, score_pairs
 from flightmart.plans.identity.queries import passenger_fuzzy_linkage
 from flightmart.sources.tables import read_delivered
@@ -60,11 +62,41 @@ def people_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("people"), tables)
 
 
+@pytest.fixture(scope="module")
+def agency_dir(tmp_path_factory):
+    """Made-up customers of two agencies, among 60,000 records of which the others are blank.
+
+    Rows 0 to 299 share only an email and a phone, and row ``1000 + n`` repeats customer ``n`` under another id.
+    Rows 300 to 599 share all four details, which makes some matches likely without any agreeing name.
+    """
+    chance = random.Random(7)
+    names = {n: ["".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(2)] for n in range(600)}
+    names |= {1000: names[0], 1001: ["xy" + names[1][0], names[1][1][2:]], 1002: [names[2][0], None]}
+    names |= {301: [names[300][0], "other"], 302: [None, None], 303: ["single", None]}
+
+    def contacts(n):
+        if 300 <= n < 600:
+            return "desk@tours.test", "+99-7777700002", "999900001111"
+        return "groups@agency.test", "+99-5555512341", "".join(chance.choices(string.digits, k=12)) if n < 300 else None
+
+    rows = [(n, f"P{n}", *name, *contacts(n)) for n, name in names.items()]
+    tables = {
+        "passengers": rows + [(n, f"P{n}", *[None] * 5) for n in range(60_000) if n not in names],
+        "bookings": [(n, f"B{n}", None, f"P{n}", None, "Z00000001", None, None) for n in range(300, 600)],
+    }
+    return write_tables(tmp_path_factory.mktemp("agency"), tables)
+
+
 @pytest.fixture(scope="module")
 def links(spark, people_dir):
     return passenger_fuzzy_linkage(spark, people_dir).collect()
 
 
+@pytest.fixture(scope="module")
+def agency_links(spark, agency_dir):
+    return passenger_fuzzy_linkage(spark, agency_dir).collect()
+
+
 @pytest.mark.parametrize("data", ["people_dir", "sample_dir"])
 def test_scoring_all_pairs_of_profiles_finds_no_further_likely_match(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -83,6 +115,33 @@ def test_repeats_are_found_and_nothing_else(links):
     assert likely == {(1000 + n, n) for n in range(REPEATS)} | {(2006, 2005), (2008, 2007), (2009, 509)}
 
 
+def test_repeats_that_share_only_the_email_and_phone_of_an_agency_are_found(agency_links):
+    findings = {(link.row_id, link.matched_row_id): link.finding for link in agency_links if link.matched_row_id < 300}
+    assert findings == {(1000 + n, n): "one_person_several_ids" for n in range(3)}
+
+
+def test_splitting_crowds_by_name_loses_no_likely_match(spark, agency_dir, agency_links):
+    records, _ = described_records(*(read_delivered(spark, agency_dir, name) for name in ("passengers", "bookings")))
+    customers = records.where("email is not null").select("row_id")
+    all_pairs = customers.repartition(8).crossJoin(customers.toDF("first_row_id")).where("row_id > first_row_id")
+    likely = score_pairs(all_pairs, records).where("match_probability >= 0.5").select("row_id", "matched_row_id")
+    found = {(link.row_id, link.matched_row_id) for link in agency_links if link.match_probability >= 0.5}
+    assert found == set(likely.collect()) >= {(301, 300), (302, 300), (303, 300)}
+
+
+def test_all_alike_names_on_a_crowded_address_are_scored_across_tiles(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(linkage, "TILE_PROFILES", 40)
+    # Made-up names of two letters, so that every kind of edit occurs at every place.
+    words = ["".join(letters) for length in range(1, 8) for letters in product("ab", repeat=length)]
+    names = [(word, "solano") for word in words] + [(None, word) for word in words]
+    rows = [(n, f"P{n}", *name, "groups@agency.test", None, None) for n, name in enumerate(names)]
+    data_dir = write_tables(tmp_path, {"passengers": rows, "bookings": []})
+    pairs = spark.createDataFrame([(*a, *b) for a, b in combinations(enumerate(words), 2)], ["i", "a", "j", "b"])
+    alike = pairs.where("levenshtein(a, b) <= least(length(a), length(b)) / 3").collect()
+    found = passenger_fuzzy_linkage(spark, data_dir).select("row_id", "matched_row_id").collect()
+    assert sorted(found) == sorted((pair.j + at, pair.i + at) for pair in alike for at in (0, len(words)))
+
+
 def test_a_shared_address_costs_pairs_in_proportion_to_its_records(links):
     assert len(links) < 2 * (PEOPLE + REPEATS)
 
