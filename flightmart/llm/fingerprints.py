@@ -6,9 +6,11 @@ any two spans are compared in constant time, and the longest common extension of
 
 Two primes of 32 bits make a chance collision negligible; the hashes do not resist forgery. Positions count code
 points from 0, and a null text is an empty one. These are column functions: nothing is shuffled, every row gets
-its own result, and no other column matters. A task needs about 50 bytes per code point of its longest row.
+its own result, and no other column matters. A task needs about 80 bytes per code point of its longest row.
 """
 
+from base64 import b64encode
+from collections.abc import Callable
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightmart.llm.texts import clean_text, in_slices, offsets_of, to_bytes, to_lists
+from flightmart.llm.texts import clean_text, in_slices, offsets_of, run_offsets, to_bytes, to_lists
 
 # The two largest primes below 2^32, and an arbitrary base for each.
 PRIMES = (4_294_967_291, 4_294_967_279)
@@ -29,6 +31,10 @@ BLOCK = 2048
 # A fingerprint samples the prefixes and suffixes of these lengths: four per doubling.
 CHECKPOINTS = sorted({int(2 ** (step / 4)) for step in range(4 * 31)})
 CHECKPOINT_DIGITS = 4
+# It also samples this many inner spans, the anchors. Each is stored as a short hash and one byte for its place.
+ANCHORS, ANCHOR_LENGTH = 48, 16
+ANCHOR = np.dtype([("hash", f">u{CHECKPOINT_DIGITS // 2}"), ("place", "u1")])
+PLACES = 255
 
 
 def _powers(exponent: int, count: int) -> np.ndarray:
@@ -50,6 +56,7 @@ class PrefixHashes:
         self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
         self._starts = offsets_of(self.lengths)
         code_points = np.frombuffer(to_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        self._code_points = code_points
         blocks = np.pad(code_points + 1, (0, BLOCK - len(code_points) % BLOCK)).reshape(-1, BLOCK)
         self._within = np.zeros((len(PRIMES), len(blocks), BLOCK + 1), np.uint64)
         for sums, powers in zip(self._within, POWERS):
@@ -70,6 +77,50 @@ class PrefixHashes:
         high, low = difference * self._unscale[:, block] % MODULI * INVERSE_POWERS[:, place] % MODULI
         return high << np.uint64(32) | low
 
+    def anchors(self) -> np.ndarray:
+        """For each text, its ``ANCHORS``. Places count from 1 to ``PLACES`` along the text; 0 means no anchor.
+
+        Every span of ``ANCHOR_LENGTH`` is dealt into a lot and ranked there by its content, and the first of each lot
+        is kept (Li, Owen and Zhang, "One permutation hashing", 2012). So two texts share about as large a part of
+        their anchors as of their spans, wherever these lie.
+        """
+        contents = self._code_points
+        for step in range(ANCHOR_LENGTH.bit_length() - 1):
+            contents = _mixed(contents[: -(2**step)] + np.uint32(step + 1)) + contents[2**step :]
+        unused = np.iinfo(np.uint64).max
+        firsts = np.full((len(self.lengths), ANCHORS), unused, np.uint64)
+        for text in np.flatnonzero(self.lengths >= ANCHOR_LENGTH):
+            rank, start = _ranked(contents[self._starts[text] : self._starts[text + 1] - ANCHOR_LENGTH + 1])
+            np.minimum.at(firsts[text], rank % np.uint32(ANCHORS), _packed(rank, start))
+        text, lot = np.nonzero(firsts != unused)
+        rank, start = _unpacked(firsts[text, lot])
+        anchors = np.zeros(firsts.shape, ANCHOR)
+        anchors["hash"][text, lot] = self.spans(text, start, ANCHOR_LENGTH) ^ rank
+        anchors["place"][text, lot] = 1 + start.astype(np.int64) * PLACES // self.lengths[text]
+        return anchors
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint32(BASES[0])
+    return (values ^ values >> np.uint32(15)) * np.uint32(BASES[1])
+
+
+def _packed(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high.astype(np.uint64) << np.uint64(32) | low
+
+
+def _unpacked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (values >> np.uint64(32)).astype(np.uint32), values.astype(np.uint32)
+
+
+def _ranked(contents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks and starts of one text's spans. Each repeat has its own rank, so a repeated passage weighs in full."""
+    numbers = np.arange(len(contents), dtype=np.uint32)
+    content, start = _unpacked(np.sort(_packed(contents, numbers)))
+    runs = run_offsets(content)
+    repeat = numbers - np.repeat(numbers[runs[:-1]], np.diff(runs))
+    return _mixed(_mixed(content) + repeat), start
+
 
 def span_hashes(text: Column | str, starts: Column | str, lengths: Column | str) -> Column:
     """A hash for each span of a text. Equal spans have equal hashes, in any text and at any place.
@@ -121,10 +172,10 @@ def _rows_of(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: Column | str) -> Column:
-    """``length:hash:prefixes:suffixes``: the hash of the whole text, and short hashes at the ``CHECKPOINTS``.
+    """``length:hash:prefixes:suffixes:anchors``: the hash of the whole text, and short hashes of parts in Base64.
 
     Equal texts, and in practice only those, have equal fingerprints. The size grows with the logarithm of the
-    text's: about 300 characters for a page, and 600 for a book.
+    text's: about 420 characters for a page, and 600 for a book.
     """
     return in_slices(_fingerprints, "string")(clean_text(text))
 
@@ -135,37 +186,99 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     row, offsets = np.repeat(rows, counts), offsets_of(counts)
     length = np.array(CHECKPOINTS)[np.arange(len(row)) - offsets[row]]
     prefixes, suffixes = (
-        hashes.spans(row, start, length).astype(f">u{CHECKPOINT_DIGITS // 2}").tobytes().hex()
+        hashes.spans(row, start, length).astype(f">u{CHECKPOINT_DIGITS // 2}")
         for start in (0, hashes.lengths[row] - length)
     )
     wholes = hashes.spans(rows, 0, hashes.lengths)
-    parts = zip(hashes.lengths.tolist(), wholes.tolist(), pairwise((offsets * CHECKPOINT_DIGITS).tolist()))
-    return pa.array([f"{size}:{whole:016x}:{prefixes[a:b]}:{suffixes[a:b]}" for size, whole, (a, b) in parts])
+    parts = zip(hashes.lengths.tolist(), wholes.tolist(), pairwise(offsets.tolist()), hashes.anchors())
+
+    def coded(*samples: np.ndarray) -> str:
+        return ":".join(b64encode(sample.tobytes()).decode() for sample in samples)
+
+    return pa.array(
+        [f"{size}:{whole:016x}:{coded(prefixes[a:b], suffixes[a:b], inner)}" for size, whole, (a, b), inner in parts]
+    )
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """From two fingerprints alone, the share of the longer text that lies in a common beginning or end.
+    """From two fingerprints alone, the share of the longer text that the other has too, at any place.
 
-    Each is found by binary search over the checkpoints, which understates it by up to a sixth. Equal texts give
-    1, all others less; a null fingerprint gives null.
+    The common beginning and end are found by binary search over the checkpoints, and extended by the shared anchors
+    before the next checkpoint. What the texts share in between is estimated from the other anchors, with a standard
+    error of up to about 0.08; there, a run shorter than ``ANCHOR_LENGTH`` is not taken for shared text. Equal texts
+    give 1, all others less; a null fingerprint gives null.
     """
 
+    def parts(value: Column | str) -> Column:
+        coded = F.split(value, ":")
+        return F.transform(coded, lambda part, at: F.when(at < 2, part).otherwise(F.hex(F.unbase64(part))))
+
     def compare(pair: Column) -> Column:
         ours, theirs = pair[0], pair[1]
         lengths = [ours[0].cast("long"), theirs[0].cast("long")]
-        shared = _agreeing_length(ours[2], theirs[2]) + _agreeing_length(ours[3], theirs[3])
+        compared = F.struct(
+            _agreeing_length(ours[2], theirs[2]).alias("head"),
+            _agreeing_length(ours[3], theirs[3]).alias("tail"),
+            _compared_anchors(ours[4], theirs[4], lengths).alias("anchors"),
+        )
+        shared = _named(compared, lambda found: _shared_length(found, lengths))
         share = F.least(shared, *lengths, F.greatest(*lengths) - 1) / F.greatest(*lengths)
         return F.when(ours == theirs, 1.0).when(ours != theirs, share)
 
-    # The array of one pair only names the split fingerprints, so that each is computed once.
-    return F.transform(F.array(F.array(F.split(left, ":"), F.split(right, ":"))), compare)[0]
+    return _named(F.array(parts(left), parts(right)), compare)
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed only once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _compared_anchors(ours: Column, theirs: Column, lengths: list[Column]) -> Column:
+    """Per lot that either text uses: null if the anchors differ, or else how far they reach from either end."""
+    digits = 2 * ANCHOR.itemsize
+
+    def compare(pair: Column) -> Column:
+        hashes = [F.substring(pair[side], 1, CHECKPOINT_DIGITS) for side in (0, 1)]
+        places = [F.conv(F.substring(pair[side], -2, 2), 16, 10).cast("long") for side in (0, 1)]
+        heads = [(place - 1) * length / PLACES + ANCHOR_LENGTH for place, length in zip(places, lengths)]
+        tails = [(PLACES - place) * length / PLACES for place, length in zip(places, lengths)]
+        reach = F.struct(F.array(*heads).alias("head"), F.array(*tails).alias("tail"))
+        return F.when((hashes[0] == hashes[1]) & (F.least(*places) > 0), reach)
+
+    starts = F.sequence(F.lit(1), F.lit(ANCHORS * digits), F.lit(digits))
+    pairs = F.transform(starts, lambda at: F.array(F.substring(ours, at, digits), F.substring(theirs, at, digits)))
+    return F.transform(F.filter(pairs, lambda pair: F.array_max(pair) != "0" * digits), compare)
+
+
+def _shared_length(found: Column, lengths: list[Column]) -> Column:
+    shared = F.filter(found["anchors"], lambda anchor: anchor.isNotNull())
+
+    def lies_in(end: str, anchor: Column) -> Column:
+        return F.array_max(anchor[end]) < found[end]["below"]
+
+    def common(end: str) -> Column:
+        reaches = F.transform(shared, lambda anchor: F.when(lies_in(end, anchor), F.array_min(anchor[end])))
+        return F.greatest(found[end]["at_least"], F.array_max(reaches))
+
+    at_ends = common("head") + common("tail")
+    inner = F.size(F.filter(shared, lambda anchor: ~lies_in("head", anchor) & ~lies_in("tail", anchor)))
+    differing = F.size(found["anchors"]) - F.size(shared)
+    between = sum(F.greatest(length - at_ends, F.lit(0)) for length in lengths)
+    # A shared anchor stands for spans of both texts, any other lot for spans of one.
+    return at_ends + between * inner / F.greatest(2 * inner + differing, F.lit(1))
 
 
 def _agreeing_length(ours: Column, theirs: Column) -> Column:
+    """The checkpoints between which the common length lies: ``at_least`` and ``below``."""
+
     def advance(count: Column, step: Column) -> Column:
         digits = (count + step) * CHECKPOINT_DIGITS
         agree = (F.length(ours) >= digits) & (F.left(ours, digits) == F.left(theirs, digits))
         return F.when(agree, count + step).otherwise(count)
 
+    def bounds(count: Column) -> Column:
+        lengths = F.lit(np.array([0, *CHECKPOINTS, 2**31]))
+        return F.struct(lengths[count].alias("at_least"), lengths[count + 1].alias("below"))
+
     steps = [2**bit for bit in reversed(range(len(CHECKPOINTS).bit_length()))]
-    return F.lit(np.array([0, *CHECKPOINTS]))[F.aggregate(F.lit(steps), F.lit(0), advance)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance, bounds)

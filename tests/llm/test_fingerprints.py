@@ -60,3 +60,23 @@ def test_likeness_follows_the_common_beginning_and_end(spark):
     for found, exact in pairs.select(likeness(fingerprint("a"), fingerprint("b")), "exact").collect():
         assert exact * 5 / 6 <= found <= exact and (found == 1) == (exact == 1)
     assert pairs.select(likeness(fingerprint("a"), F.lit(None))).first()[0] is None
+
+
+def test_likeness_counts_what_is_shared_between_the_first_and_last_difference(spark):
+    # Made-up texts, edited for the test.
+    chance, cases = random.Random(9), []
+    for _ in range(20):
+        text, other = (prose(chance, 900)[:4000] for _ in range(2))
+        cases += [
+            ("reframed", f"Home | News\n{text}\nImprint", f"Archive copy\n{text}\nBack to top.", 0.99),
+            ("reordered", text, text[2000:] + text[:2000], 1.0),
+            ("quoted", text, other[:500] + text[1000:3000] + other[2500:], 0.5),
+            ("edited twice", text, text[:1000] + "#" + text[1001:3000] + other[:1000], 0.75),
+            ("repeated", "<" + text[:100] * 40 + ">", "[" + text[:100] * 40 + "]", 1.0),
+            ("padded", "<" + text[:400] + "x" * 3600, "[" + text[:400] + "y" * 3600, 0.1),
+            ("unrelated", text, other, 0.0),
+        ]
+    pairs = spark.createDataFrame(cases, "kind string, a string, b string, exact double")
+    errors = pairs.withColumn("error", likeness(fingerprint("a"), fingerprint("b")) - F.col("exact"))
+    for kind, mean, worst in errors.groupBy("kind").agg(F.avg("error"), F.max(F.abs("error"))).collect():
+        assert abs(mean) < 0.05 and worst < 0.25, kind
