@@ -142,7 +142,10 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
     job = STREAMING_JOBS[args.job](spark, args.data_dir, args.output_root, redact=args.redact)
-    job.start(args.interval).awaitTermination()
+    if args.interval:
+        job.start(args.interval).awaitTermination()
+    else:
+        job.catch_up()
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
