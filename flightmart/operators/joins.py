@@ -88,6 +88,18 @@ def salted_join(
     return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
+def rows_of_hot_keys(table: DataFrame, keys: Sequence[str], min_rows_per_slice: int = MIN_ROWS_PER_SLICE) -> DataFrame:
+    """The rows of the table's ``hot_keys``. Only the keys' hashes are shuffled."""
+    hot = hot_keys(table, keys, min_rows_per_slice=min_rows_per_slice)
+    return table.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left_semi")
+
+
+def with_hot_slice(table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add the ``hot_slice`` into which a row of one of the ``hot_keys`` falls; it is null for all other rows."""
+    sliced = table.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+    return sliced.select(*table.columns, F.pmod(F.hash(*spread_by), "_slices").alias("hot_slice"))
+
+
 def likely_matches(table: DataFrame, wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
     """All rows whose key, null included, occurs in ``wanted``, and some others; without shuffling the table.
 

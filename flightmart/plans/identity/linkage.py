@@ -15,17 +15,17 @@ could add up to a likely match. So no likely pair that shares a detail is missed
 
 import math
 import unicodedata
-from itertools import combinations
+from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import or_false
 from flightmart.functions.text import null_if_missing_word, strip, strip_id_symbols
 from flightmart.operators.dedup import FIRST_ROW_ID, rows_of_repeated_keys
-from flightmart.operators.joins import hot_keys, lookup
+from flightmart.operators.joins import MIN_ROWS_PER_SLICE, hot_keys, lookup, rows_of_hot_keys, with_hot_slice
 from flightmart.operators.missing import without_nulls
-from flightmart.operators.sizing import reusable
+from flightmart.operators.sizing import reusable, task_count
 from flightmart.plans.identity.clusters import usable_email
 from flightmart.schemas import ROW_ID
 from flightmart.sources.scratch import materialize, release
@@ -36,9 +36,12 @@ NAMES = ("first_name", "last_name")
 MAX_NAME_EDITS = 2
 NUMBER_TAIL_DIGITS = 8
 
-# These two only divide the work: the letters of a name that its keys are made of, and the profiles on a tile's side.
+# These only divide the work: the letters of a name that its keys are made of, the profiles on a tile's side, the
+# members of a block that one task counts, and the bytes of stored profiles whose keys one task sorts.
 NAME_KEY_LETTERS = 5
 TILE_PROFILES = 500
+SLICE_PROFILES = MIN_ROWS_PER_SLICE
+PROFILE_BYTES_PER_TASK = 2 * 2**20
 
 # The assumptions behind the scores: the share of records that repeat an earlier person, how often two
 # records of one person agree on each contact detail, how much rarer agreeing only in part is, and the
@@ -49,9 +52,15 @@ PARTIAL_AGREEMENT = 0.25
 NAME_EVIDENCE = {SAME: 6.0, SIMILAR: 4.0, DIFFERENT: -5.0, UNKNOWN: 0.0}
 FIELDS = (*NAMES, *CONTACT_AGREEMENT)
 
+# The lowest bits of a block's key tell its field and kind of agreement, so that these need not be shuffled.
+BLOCK_TYPES = tuple(product(CONTACT_AGREEMENT, (SAME, SIMILAR)))
+TYPE_BITS = (len(BLOCK_TYPES) - 1).bit_length()
+
 LIKELY = 0.5
 # Fewer records are taken to come from this many people, so that equal names alone never make a match likely.
 MIN_POPULATION = 1000
+# A detail on which a pair agrees is taken to be shared by at least so many, so only higher frequencies are kept.
+MIN_SHARING = 2
 
 # Latin letters with accents, and the same letters without.
 ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if len(unicodedata.normalize("NFD", c)) > 1)
@@ -70,22 +79,22 @@ def link_passengers(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def described_records(passengers: DataFrame, bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records with their ``profile`` and the ``frequency`` of their details, and the profiles' blocks."""
+    """The records with their ``profile`` and the ``frequency`` of their common details, and the profiles' blocks."""
     records = materialize(_profiles(passengers, bookings))
-    reachable = records.where(F.coalesce(*CONTACT_AGREEMENT).isNotNull())
-    copies = rows_of_repeated_keys(reachable.select(ROW_ID, F.struct(*FIELDS).alias("fields")), "fields")
+    copies = _copies(records.where(F.coalesce(*CONTACT_AGREEMENT).isNotNull()))
     profiled = reusable(
         records.join(copies.select(ROW_ID, FIRST_ROW_ID), ROW_ID, "left").select(
             *records.columns, F.coalesce(FIRST_ROW_ID, ROW_ID).alias("profile")
         )
     )
-    blocks = materialize(_blocks(profiled.where(F.col(ROW_ID) == F.col("profile"))))
+    blocks = _blocks(profiled.where(F.col(ROW_ID) == F.col("profile")))
     largest_blocks = [
         F.max(F.when((F.col("field") == field) & (F.col("kind") == kind), F.col("count"))).alias(f"{kind}_{field}")
         for field in CONTACT_AGREEMENT
         for kind in (SAME, SIMILAR)
     ]
-    frequencies = blocks.groupBy("profile").agg(F.struct(*largest_blocks).alias("frequency"))
+    common = _members(blocks).where(F.col("count") > MIN_SHARING)
+    frequencies = common.groupBy("profile").agg(F.struct(*largest_blocks).alias("frequency"))
     described = materialize(lookup(profiled, frequencies, "profile"))
     release(records, profiled)
     return described, blocks
@@ -93,10 +102,18 @@ def described_records(passengers: DataFrame, bookings: DataFrame) -> tuple[DataF
 
 def score_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Score pairs of a ``row_id`` and an earlier ``first_row_id`` among ``described_records``."""
+    compared = pairs
     for side, own, other in (("later", ROW_ID, FIRST_ROW_ID), ("earlier", FIRST_ROW_ID, ROW_ID)):
-        details = records.select(F.col(ROW_ID).alias(own), F.struct("*").alias(side))
-        pairs = lookup(pairs, details, own, spread_by=[other])
-    return _score(pairs, _population(records))
+        details = records.select(F.col(ROW_ID).alias(own), F.struct("passenger_id", *FIELDS, "frequency").alias(side))
+        compared = lookup(compared, details, own, spread_by=[other], hot=hot_keys(pairs, [own]))
+    return _score(compared, _population(records))
+
+
+def _copies(records: DataFrame) -> DataFrame:
+    """The records that equal another in every field. Only those whose hash repeats are compared in full."""
+    hashed = records.select(ROW_ID, F.struct(*FIELDS).alias("fields"), F.xxhash64(*FIELDS).alias("digest"))
+    suspects = reusable(rows_of_repeated_keys(hashed, "digest").select(ROW_ID, "fields"))
+    return rows_of_repeated_keys(suspects, "fields")
 
 
 def _population(records: DataFrame) -> int:
@@ -141,24 +158,73 @@ def _lasting_part(field: str, value: Column) -> Column:
     return F.right(value, F.lit(NUMBER_TAIL_DIGITS)) if field in ("national_id", "phone") else value
 
 
-def _block_keys(field: str) -> Column:
-    """Keys of which two values share one whenever ``_agreement`` calls them the same or similar."""
-    value, lasting = F.col(field), _lasting_part(field, F.col(field))
-    spelling = lasting if field == "email" else value
+def _spellings(profiles: DataFrame) -> DataFrame:
+    """Per profile and ``type`` of block, the ``text`` that its keys are made of, and that text's ``lasting`` part."""
+
+    def spelling(number: int, field: str, kind: str) -> Column:
+        value = F.col(field)
+        lasting = value if kind == SAME else _lasting_part(field, value)
+        text = lasting if field == "email" else value
+        return F.struct(F.lit(number).alias("type"), text.alias("text"), lasting.alias("lasting"))
+
+    spellings = F.array(*[spelling(number, *block_type) for number, block_type in enumerate(BLOCK_TYPES)])
+    return without_nulls(profiles.select("profile", F.inline(spellings)), "text")
+
+
+def _block_type(number: Column) -> dict[str, Column]:
+    return {name: F.lit(list(values))[number] for name, values in zip(("field", "kind"), zip(*BLOCK_TYPES))}
 
-    def key(kind: str, text: Column) -> Column:
-        block = F.xxhash64(F.lit(f"{kind} {field}"), text)
-        return F.struct(F.lit(field).alias("field"), F.lit(kind).alias("kind"), block.alias("block"))
 
-    places = F.sequence(F.lit(1), F.length(spelling) + 1)
-    shortened = F.transform(places, lambda at: key(SIMILAR, F.overlay(spelling, F.lit(""), at, 1)))
-    return F.when(value.isNotNull(), F.array_union(shortened, F.array(key(SIMILAR, lasting), key(SAME, value))))
+def _block_keys(spellings: DataFrame) -> DataFrame:
+    """Each ``profile`` in every ``block``: two values share one whenever ``_agreement`` calls them same or similar."""
+    text, at = F.col("text"), F.col("at")
+    # Place 0 stands for the whole text, -1 for its lasting part, and any other for the text without that character.
+    places = F.sequence(
+        F.when(text == F.col("lasting"), 0).otherwise(-1),
+        F.when(_block_type(F.col("type"))["kind"] == SAME, 0).otherwise(F.length(text)),
+    )
+    variant = F.when(at == 0, text).when(at < 0, F.col("lasting")).otherwise(F.overlay(text, F.lit(""), at, 1))
+    is_repeat = (at > 1) & (F.substring(text, at, 1) == F.substring(text, at - 1, 1))
+    is_repeat |= (at > 0) & (F.length(text) == F.length("lasting") + 1) & (variant == F.col("lasting"))
+    block = F.shiftleft(F.xxhash64(variant), TYPE_BITS).bitwiseOR(F.col("type"))
+    return spellings.withColumn("at", F.explode(places)).where(~is_repeat).select("profile", block.alias("block"))
 
 
 def _blocks(profiles: DataFrame) -> DataFrame:
-    """One row per profile and ``block`` that it shares with others, with the block's ``count`` of profiles."""
-    keys = F.flatten(F.array_compact(F.array(*map(_block_keys, CONTACT_AGREEMENT))))
-    return _in_shared_blocks(profiles.select("profile", F.inline(keys)))
+    """The ``type`` and ``profiles`` of each block that has several. Blocks that are equal in both are kept as one.
+
+    There are dozens of keys per profile, so they are shuffled only once, as bare numbers, over as many tasks as they
+    need. A block too large for one task, which is always crowded, comes in slices that name their ``hot_block``.
+    """
+    spellings = _spellings(profiles)
+    frequent = rows_of_hot_keys(spellings, ["type", "lasting"], SLICE_PROFILES)
+    hot = hot_keys(_block_keys(frequent), ["block"], min_rows_per_slice=SLICE_PROFILES)
+    is_hot = F.isnotnull("hot_slice")
+    members = with_hot_slice(_block_keys(spellings), ["block"], ["profile"], hot).select(
+        F.when(is_hot, F.xxhash64("block", "hot_slice")).otherwise(F.col("block")).alias("part"),
+        "profile",
+        F.when(is_hot, F.col("block")).alias("hot_block"),
+    )
+    shared = (
+        members.repartition(task_count(profiles, PROFILE_BYTES_PER_TASK), "part")
+        .withColumn("count", F.count("*").over(Window.partitionBy("part")))
+        .where((F.col("count") > 1) | F.isnotnull("hot_block"))
+        .groupBy("part")
+        .agg(F.max("hot_block").alias("hot_block"), F.sort_array(F.collect_list("profile")).alias("profiles"))
+    )
+    number = F.coalesce("hot_block", "part").bitwiseAND(2**TYPE_BITS - 1).cast("int")
+    return materialize(shared.select(number.alias("type"), "hot_block", "profiles").distinct())
+
+
+def _members(blocks: DataFrame) -> DataFrame:
+    """One row per ``profile`` and ``block``, with the block's ``field``, ``kind`` and ``count`` of profiles."""
+    totals = without_nulls(blocks, "hot_block").groupBy("hot_block").agg(F.sum(F.size("profiles")).alias("count"))
+    whole = {
+        "block": F.coalesce("hot_block", F.xxhash64("type", "profiles")),
+        "count": F.coalesce("count", F.size("profiles")),
+    }
+    counted = blocks.join(F.broadcast(totals), "hot_block", "left").withColumns(whole | _block_type(F.col("type")))
+    return counted.select(F.explode("profiles").alias("profile"), "field", "kind", *whole)
 
 
 def _in_shared_blocks(members: DataFrame) -> DataFrame:
@@ -175,10 +241,11 @@ def _crowd_size(field: str) -> float:
 
 
 def _candidate_pairs(records: DataFrame, blocks: DataFrame) -> DataFrame:
-    is_crowded = F.col("count") > max(map(_crowd_size, CONTACT_AGREEMENT))
-    members = blocks.where(~is_crowded).select("block", "profile")
-    in_blocks = members.toDF("block", ROW_ID).join(members.toDF("block", FIRST_ROW_ID), "block")
-    in_crowds = _pairs_in_crowds(records, blocks.where(is_crowded))
+    crowd = max(map(_crowd_size, CONTACT_AGREEMENT))
+    members = blocks.where(F.isnull("hot_block") & (F.size("profiles") <= crowd))
+    in_blocks = members.withColumn(ROW_ID, F.explode("profiles")).withColumn(FIRST_ROW_ID, F.explode("profiles"))
+    crowds = _in_shared_blocks(_members(blocks).where(F.col("count") > crowd).drop("count"))
+    in_crowds = _pairs_in_crowds(records, crowds)
     conflicts = rows_of_repeated_keys(without_nulls(records, "passenger_id"), "passenger_id")
     pairs = records.select(ROW_ID, F.col("profile").alias(FIRST_ROW_ID))
     for found in (in_blocks, in_crowds, conflicts):
@@ -290,9 +357,10 @@ def _contact_evidence(field: str, agreement: Column, sharing: Column, population
 def _weight(population: int) -> Column:
     """In bits, the odds that two records are one person, from the agreement of each field."""
     weight = sum((_name_evidence(F.col(name)) for name in NAMES), math.log2(REPEAT_SHARE / population))
+    fewest = F.lit(MIN_SHARING)
     for field, for_one_person in CONTACT_AGREEMENT.items():
         for kind in (SAME, SIMILAR):
-            sharing = F.greatest(f"later.frequency.{kind}_{field}", f"earlier.frequency.{kind}_{field}", F.lit(2))
+            sharing = F.greatest(f"later.frequency.{kind}_{field}", f"earlier.frequency.{kind}_{field}", fewest)
             evidence = _contact_evidence(field, F.lit(kind), sharing, population)
             weight += F.when(F.col(field) == kind, evidence).otherwise(0.0)
         weight += F.when(F.col(field) == DIFFERENT, math.log2(1 - for_one_person)).otherwise(0.0)

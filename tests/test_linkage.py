@@ -142,6 +142,20 @@ def test_all_alike_names_on_a_crowded_address_are_scored_across_tiles(spark, tmp
     assert sorted(found) == sorted((pair.j + at, pair.i + at) for pair in alike for at in (0, len(words)))
 
 
+def test_a_shared_detail_is_stored_once_and_not_once_per_character(spark, tmp_path):
+    # The address is made up.
+    rows = [(n, f"P{n}", name, "solano", "thesolanohousehold@mail.test", None, None) for n, name in enumerate("abc")]
+    data_dir = write_tables(tmp_path, {"passengers": rows, "bookings": []})
+    records, blocks = described_records(*(read_delivered(spark, data_dir, name) for name in ("passengers", "bookings")))
+    assert blocks.count() == 2
+    assert records.select("frequency.same_email", "frequency.similar_email").collect() == [(3, 3)] * 3
+
+
+def test_counting_hot_blocks_in_slices_changes_no_score(spark, agency_dir, agency_links, as_if_large, monkeypatch):
+    monkeypatch.setattr(linkage, "SLICE_PROFILES", 290)
+    assert sorted(passenger_fuzzy_linkage(spark, agency_dir).collect()) == sorted(agency_links)
+
+
 def test_a_shared_address_costs_pairs_in_proportion_to_its_records(links):
     assert len(links) < 2 * (PEOPLE + REPEATS)
 
