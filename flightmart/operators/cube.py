@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import total
+from flightmart.operators.sizing import task_count
+
+# A task holds its rows in several sorts, each many times their stored size, so it gets far less than a scan task.
+SORTED_BYTES_PER_TASK = 4 * 2**20
 
 
 def cube_with_distinct_count(
@@ -20,17 +24,17 @@ def cube_with_distinct_count(
     reduced to one per member and finest cell, so that even a hot member has fewer rows than the result. Each
     member's rows are then sorted to mark, for every subset, the row with which it enters a new cell. Marks
     add up like any other measure, so only the small table of finest cells goes through the cube.
+
+    The sorts are spread over more tasks as the table grows, and each hands on just one number per row.
     """
     rows = table.groupBy(member, *dimensions).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    rows = rows.repartition(task_count(table, SORTED_BYTES_PER_TASK), member)
     enters = {}
     for at, subsets in enumerate(_sort_orders(dimensions)):
-        order, previous = max(subsets.values(), key=len), f"_previous_{at}"
-        rows = rows.withColumn(previous, F.lag(F.struct(*order)).over(Window.partitionBy(member).orderBy(*order)))
+        shared = f"_shared_{at}"
+        rows = _with_shared_prefix(rows, member, max(subsets.values(), key=len), shared)
         for rolled_up, subset in subsets.items():
-            same_cell = F.isnotnull(previous)
-            for name in subset:
-                same_cell &= F.col(name).eqNullSafe(F.col(previous)[name])
-            enters[rolled_up] = F.isnotnull(member) & ~same_cell
+            enters[rolled_up] = F.isnotnull(member) & (F.col(shared) < len(subset))
 
     entries = [f"_entries_{rolled_up}" for rolled_up in sorted(enters)]
     finest = rows.groupBy(*dimensions).agg(
@@ -45,6 +49,16 @@ def cube_with_distinct_count(
     )
 
 
+def _with_shared_prefix(rows: DataFrame, member: str, order: Sequence[str], column: str) -> DataFrame:
+    """Add how many leading dimensions a row shares with its member's previous row in that order; -1 for the first."""
+    previous = F.col(column)
+    shared = F.when(F.isnull(previous), -1)
+    for length, name in enumerate(order):
+        shared = shared.when(~F.col(name).eqNullSafe(previous[name]), length)
+    lagged = rows.withColumn(column, F.lag(F.struct(*order)).over(Window.partitionBy(member).orderBy(*order)))
+    return lagged.withColumn(column, shared.otherwise(len(order)))
+
+
 def _sort_orders(dimensions: Sequence[str]) -> Iterator[dict[int, tuple[str, ...]]]:
     """All subsets by ``rolled_up``, in few groups, each of which are prefixes of one order and share a sort."""
     pending = set(range(2 ** len(dimensions)))

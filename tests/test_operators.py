@@ -1,6 +1,7 @@
 """The table operators against brute force."""
 
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -165,6 +166,17 @@ def test_cube_equals_the_built_in_one(spark, dimensions):
     assert_same_rows(cube.cube_with_distinct_count(table, dimensions, "member", {"ids": F.col("id")}), built_in)
 
 
+def test_cube_sorts_in_more_tasks_as_its_table_grows(spark):
+    def sorting_tasks(rows):
+        table = spark.range(rows).selectExpr("id", "id % 3 AS a", "id % 2 AS b", "id div 5 AS member")
+        result = cube.cube_with_distinct_count(table, ["a", "b"], "member", {"ids": F.col("id")})
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        [tasks] = re.findall(r"Exchange hashpartitioning\(member#\w+, (\d+)\)", plan)
+        return int(tasks)
+
+    assert sorting_tasks(2**33) == 8 * sorting_tasks(2**30)
+
+
 def test_null_keys_are_orphans_unless_nulls_match(spark):
     child = spark.createDataFrame([("a",), ("a",), ("b",), ("b",), (None,)], "key string")
     parent = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
