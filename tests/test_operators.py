@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from flightmart.operators import cube, dedup, joins, ordering, outliers, profiling, quantiles
 from flightmart.plans.audited.queries import route_outliers_clipped
+from flightmart.plans.dashboard.run import dashboard_tables
+from flightmart.plans.layered.gold import star_schema
+from flightmart.plans.layered.silver import CLEANERS
+from flightmart.sources.tables import read_layer
 from flightmart.sql_definitions import definition
 from tests.comparison import assert_same_rows, database_of, rows_of
 
@@ -177,6 +181,15 @@ def test_cube_sorts_in_more_tasks_as_its_table_grows(spark):
     assert sorting_tasks(2**33) == 8 * sorting_tasks(2**30)
 
 
+def test_the_dashboard_sorts_its_cube_in_tasks_sized_by_the_facts(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(cube, "SORTED_BYTES_PER_TASK", 1)
+    raw = read_layer(spark, odd_dir, flights_table="flights_clock")
+    star = star_schema({sheet: CLEANERS[sheet](table) for sheet, table in raw.items()})
+    plan = dashboard_tables(star)["booking_slicer_cube"]._jdf.queryExecution().executedPlan().toString()
+    [tasks] = re.findall(r"Exchange hashpartitioning\(passenger_id#\w+, (\d+)\)", plan)
+    assert int(tasks) > 1000
+
+
 def test_null_keys_are_orphans_unless_nulls_match(spark):
     child = spark.createDataFrame([("a",), ("a",), ("b",), ("b",), (None,)], "key string")
     parent = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
