@@ -51,6 +51,15 @@ def task_count(table: DataFrame, bytes_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, min(math.ceil(size / bytes_per_task), MAX_STAGE_TASKS))
 
 
+def task_count_by_rows(table: DataFrame, rows_per_task: int) -> int:
+    """Enough tasks to use every core and to give each at most so many rows.
+
+    This counts the table. It is for one that multiplies the rows of its sources, so that their size says little.
+    """
+    needed = math.ceil(table.count() / rows_per_task)
+    return max(table.sparkSession.sparkContext.defaultParallelism, min(needed, MAX_STAGE_TASKS))
+
+
 def reusable(table: DataFrame) -> DataFrame:
     """Prepare a table for several readers: store it once, unless recomputing it is cheaper or no folder is shared."""
     return table if has_small_inputs(table) or not has_shared_root(table.sparkSession) else materialize(table)

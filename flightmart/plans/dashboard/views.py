@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import together
 from flightmart.operators.joins import union_labelled
 from flightmart.operators.missing import without_nulls
-from flightmart.operators.sizing import reusable
+from flightmart.operators.sizing import reusable, task_count_by_rows
 from flightmart.plans.audited.flights import annotate_flights, distinct_flights
 from flightmart.plans.dashboard.bookings import visible_to_managers
 from flightmart.plans.dashboard.overview import monthly_trends
@@ -31,6 +31,9 @@ HUB_BOOKINGS, DURATION_SCATTER, AIRLINE_TRENDS = VIEWS = ("hub_bookings", "durat
 MANAGER_KEY = "manager_key"
 OUTLIER, NORMAL = "outlier", "normal"
 
+# A task sorts all its rows by folder before it writes any, at a few hundred bytes each.
+WRITTEN_ROWS_PER_TASK = 500_000
+
 SCATTER_COLUMNS = (
     ROW_ID,
     "flight_id",
@@ -96,9 +99,13 @@ def views_manifest(views: Tables, hub_managers: DataFrame) -> DataFrame:
 
 
 def _write_per_manager(visible: DataFrame, views_dir: str) -> DataFrame:
-    """Each task writes its own part of every folder, so the manager of the largest hub is no burden to any one."""
+    """Each task writes one range of managers and bookings, and there are more ranges as the rows grow.
+
+    A large hub's manager spans many ranges, so neither that nor a hub with many managers is a burden to any task.
+    """
     path = table_path(views_dir, HUB_BOOKINGS)
-    writer = visible.withColumn(MANAGER_KEY, F.sha2("manager", 256)).write.partitionBy(MANAGER_KEY)
+    ranges = visible.repartitionByRange(task_count_by_rows(visible, WRITTEN_ROWS_PER_TASK), "manager", ROW_ID)
+    writer = ranges.withColumn(MANAGER_KEY, F.sha2("manager", 256)).write.partitionBy(MANAGER_KEY)
     # Whatever the session's mode, the folder of a manager who has lost all hubs must go.
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return visible.sparkSession.read.schema(visible.schema).option("recursiveFileLookup", True).parquet(path)
