silver_payments_merge: shuffle and join each delivery once

Symptom: Every merge scanned and shuffled its cleaned delivery again and again, for the key ranges and for three joins.
Evidence: On 897,474 payments the plans held 30 cache scans, 56 exchanges and 13 sort-merge joins, with 84 MB shuffled and 20.5 CPU seconds.
Fix: One join, on the partitioning that deduplication leaves, gives both the added and the withdrawn rows; a large delivery gets its key range without shuffling its keys.
Effect: at 1 GB of input CPU 751 -> 439 s, shuffle 1.02 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 70 -> 69 MB; at 6 GB of input CPU 1782 -> 1026 s, shuffle 5.99 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 21.86 -> 12.88 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 787 -> 418 s, shuffle 1.02 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.17 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 70 -> 69 MB.

@@ -23,6 +23,8 @@ FILTER_BITS_PER_KEY = 3
 # It is used only on a table at least this many times the size of what is looked for.
 MIN_SIZE_RATIO = 4
 KEY_RANGES = 32
+# Ranges leave out just the gaps at their ends. Beyond this many keys, those are under 1% of all gaps between keys.
+MAX_KEYS_TO_SPLIT = 100 * KEY_RANGES
 
 
 def lookup(
@@ -123,9 +125,15 @@ def likely_matches(table: DataFrame, wanted: DataFrame, key: str, words: int = F
 
 
 def in_key_ranges(wanted: DataFrame, key: str) -> Column:
-    """A condition that all wanted keys meet, as a few ranges by which a scan skips the files and pages of others."""
-    parts = wanted.select(key).repartitionByRange(KEY_RANGES, key).groupBy(F.spark_partition_id())
-    ranges = parts.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).collect()
+    """A condition that all wanted keys meet, as a few ranges by which a scan skips the files and pages of others.
+
+    Many keys get a single range, which takes one pass and no shuffle of the keys.
+    """
+    bounds = F.min(key), F.max(key), F.bool_or(F.isnull(key))
+    ranges = wanted.agg(F.approx_count_distinct(key).alias("key_count"), *bounds).collect()
+    if 1 < ranges[0].key_count <= MAX_KEYS_TO_SPLIT:
+        parts = wanted.select(key).repartitionByRange(KEY_RANGES, key).groupBy(F.spark_partition_id())
+        ranges = parts.agg(*bounds).collect()
     conditions = [F.col(key).between(low, high) for _, low, high, _ in ranges if low is not None]
     return reduce(operator.or_, conditions, F.isnull(key) & any(has_null for *_, has_null in ranges))
 

@@ -129,6 +129,16 @@ class VersionedTable:
         only_if_added = {name: F.when(F.col(_CHANGE) == ADDED, F.col(name)) for name in values}
         self._commit_changes(twice.withColumns(only_if_added), version)
 
+    def supersede(self, rows: DataFrame, replaced: str, version: int | None = None) -> None:
+        """Like ``commit``, for rows whose column ``replaced`` holds the row to withdraw or null; computes them once."""
+        changes = F.when(F.isnull(replaced), F.lit([ADDED])).otherwise(F.lit([ADDED, REMOVED]))
+        old_values = {name: F.col(replaced)[name] for name in rows.schema[replaced].dataType.names}
+        values = [
+            F.when(F.col(_CHANGE) == ADDED, F.col(name)).otherwise(old_values.get(name)).alias(name)
+            for name in self.schema.names
+        ]
+        self._commit_changes(rows.withColumn(_CHANGE, F.explode(changes)).select(*values, _CHANGE), version)
+
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table, unless that version was already committed."""
         if self._advance_to(version):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from flightmart.cli import main
-from flightmart.operators.merge import upsert
+from flightmart.operators.merge import merge_first, upsert
 from flightmart.plans.incremental.gold import BookingMart
 from flightmart.plans.incremental.silver import merge_delivery
 from flightmart.sources.versioned import VersionedTable
@@ -94,6 +94,43 @@ def test_a_small_delivery_to_a_large_table_moves_only_its_changes(spark, tmp_pat
     assert {row.row_id for row in rivals.collect()} == {1, 3, 18}
 
 
+def test_a_merge_joins_its_delivery_once_and_does_not_shuffle_it_again(spark, tmp_path, as_if_large, monkeypatch):
+    first, second, _ = deliveries(spark, tmp_path, "payments")
+    merge_delivery("payments", first, str(tmp_path / "silver"))
+    write, writes = VersionedTable._write, []
+
+    def recorded_write(table, rows, *args, **options):
+        writes.append((rows._jdf.queryExecution().executedPlan().toString(), shuffled_plans(rows)))
+        write(table, rows, *args, **options)
+
+    monkeypatch.setattr(VersionedTable, "_write", recorded_write)
+    merge_delivery("payments", second, str(tmp_path / "silver"))
+    [(plan, shuffles)] = writes
+    assert plan.count("InMemoryTableScan") == plan.count("Join ") == 1
+    assert not any("InMemoryTableScan" in shuffled for shuffled in shuffles)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_null_and_empty_keys_are_merged_like_any_other(spark, tmp_path, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    schema = StructType.fromDDL("row_id long, key string, kept string, other string")
+    table = VersionedTable(spark, str(tmp_path), schema, keys=["key"])
+
+    def merge(*rows):
+        merge_first(table, spark.createDataFrame(list(rows), schema), "key", remember=["kept"])
+        return table.version()
+
+    assert merge((5, "", "e", "x"), (6, "a", None, None)) == 0
+    assert merge((7, None, "n", "x"), (8, "a", "later", "x")) == 1
+    assert (rows_of(table.added(1)), rows_of(table.removed(1))) == ([(7, None, "n", "x")], [])
+    assert merge((9, None, "later", "x")) == merge() == 1
+
+    earlier = (1, None, None, None), (2, "a", "b", "y")
+    assert merge(*earlier) == merge(*earlier) == 2
+    assert_same_rows(table.removed(2), [(7, None, "n", None), (6, "a", None, None)])
+    assert_same_rows(table.read(), [*earlier, (5, "", "e", "x")])
+
+
 def test_late_flights_reach_their_bookings(spark, odd_dir, tmp_path, as_if_large):
     flights, bookings = (deliveries(spark, tmp_path, table) for table in ("flights_clock", "bookings"))
     mart = BookingMart(spark, str(tmp_path / "mart"))

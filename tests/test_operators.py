@@ -87,6 +87,19 @@ def test_likely_matches_miss_nothing_however_full_the_filter(spark, as_if_large,
     assert len(kept) - 2000 <= most_strangers
 
 
+@pytest.mark.parametrize("keys", [[], [None], [7], [7, 7, None], [3, 500, 990, None]])
+def test_the_ranges_of_a_few_keys_hold_no_others(spark, keys):
+    table = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    in_range = joins.in_key_ranges(spark.createDataFrame([(key,) for key in keys], "key long"), "key")
+    assert {row.key for row in table.where(in_range).collect()} == set(keys)
+
+
+def test_many_keys_get_one_range(spark):
+    table = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    in_range = joins.in_key_ranges(table.where("key IS NULL OR key % 2 = 0 AND key BETWEEN 100 AND 19000"), "key")
+    assert {row.key for row in table.where(in_range).collect()} == {None, *range(100, 19_001)}
+
+
 def test_exact_quantiles_match_numpy(spark):
     chance = random.Random(2)
     groups = {
