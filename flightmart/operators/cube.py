@@ -3,41 +3,60 @@
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import total
 from flightmart.operators.sizing import task_count
+from flightmart.operators.sketches import heaviest_hashes
 
 # A task holds its rows in several sorts, each many times their stored size, so it gets far less than a scan task.
 SORTED_BYTES_PER_TASK = 4 * 2**20
+# A member with no more rows than this is a small part of such a task.
+MIN_HOT_ROWS = 1_000
+
+_HOT = "_hot"
 
 
 def cube_with_distinct_count(
-    table: DataFrame, dimensions: Sequence[str], member: str, sums: Mapping[str, Column]
+    table: DataFrame,
+    dimensions: Sequence[str],
+    member: str,
+    sums: Mapping[str, Column],
+    spread_by: Sequence[str] = (),
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """The ``sums``, and the ``distinct_count`` of non-null members, for every subset of the dimensions.
 
     ``rolled_up`` has a bit for each dimension outside the subset; the first dimension's is the highest.
 
-    Spark's own plan copies every row once per subset and shuffles all distinct copies. Here the rows are
-    reduced to one per member and finest cell, so that even a hot member has fewer rows than the result. Each
-    member's rows are then sorted to mark, for every subset, the row with which it enters a new cell. Marks
-    add up like any other measure, so only the small table of finest cells goes through the cube.
+    Spark's own plan copies every row once per subset and shuffles all distinct copies. Here the rows are shuffled
+    once, by member, which is a text or an integer. Each member's rows are then sorted to mark, for every subset, the
+    row with which it enters a new cell. Marks add up like any other measure, so only the small table of finest cells
+    goes through the cube. The sorts are spread over more tasks as the table grows.
 
-    The sorts are spread over more tasks as the table grows, and each hands on just one number per row.
+    Hot members, at most one per task, are spread over all tasks and counted by name in the cube instead. ``spread_by``
+    names columns that vary among a member's rows; by default all. Finding the hot members reads the table once more.
+    To spare that, pass as ``members`` something cheaper with the same column; it affects only the balance.
     """
-    rows = table.groupBy(member, *dimensions).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-    rows = rows.repartition(task_count(table, SORTED_BYTES_PER_TASK), member)
+    tasks = task_count(table, SORTED_BYTES_PER_TASK)
+    hot = heaviest_hashes(table if members is None else members, member, tasks, MIN_HOT_ROWS)
+    rows = _with_stand_ins(table, member, spread_by or table.columns, hot).repartition(tasks, member)
     enters = {}
     for at, subsets in enumerate(_sort_orders(dimensions)):
-        shared = f"_shared_{at}"
-        rows = _with_shared_prefix(rows, member, max(subsets.values(), key=len), shared)
+        shared, order = f"_shared_{at}", max(subsets.values(), key=len)
+        in_order = Window.partitionBy(member, _HOT).orderBy(*order)
+        rows = rows.withColumn(shared, _shared_prefix(order, in_order))
+        if len(order) == len(dimensions):
+            # The first sort also reduces the rows to one per member and finest cell.
+            same_cell = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+            rows = rows.withColumns({name: F.sum(value).over(same_cell) for name, value in sums.items()})
+            rows = rows.where(F.col(shared) < len(order))
         for rolled_up, subset in subsets.items():
-            enters[rolled_up] = F.isnotnull(member) & (F.col(shared) < len(subset))
+            enters[rolled_up] = F.isnotnull(member) & F.isnull(_HOT) & (F.col(shared) < len(subset))
 
     entries = [f"_entries_{rolled_up}" for rolled_up in sorted(enters)]
-    finest = rows.groupBy(*dimensions).agg(
+    finest = rows.groupBy(*dimensions, F.col(_HOT)[member].alias("_hot_member")).agg(
         *[F.sum(name).alias(name) for name in sums],
         *[F.count_if(enters[rolled_up]).alias(name) for rolled_up, name in enumerate(entries)],
     )
@@ -45,18 +64,25 @@ def cube_with_distinct_count(
     return finest.cube(*dimensions).agg(
         rolled_up.alias("rolled_up"),
         *[total(name).alias(name) for name in sums],
-        F.array(*map(F.sum, entries))[rolled_up].alias("distinct_count"),
+        (F.array(*map(F.sum, entries))[rolled_up] + F.count_distinct("_hot_member")).alias("distinct_count"),
+    )
+
+
+def _with_stand_ins(table: DataFrame, member: str, spread_by: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Replace a hot member by a stand-in that varies by row. The member, even a null one, moves to ``_hot``."""
+    is_hot = F.isnotnull("_value_hash")
+    stand_in = F.hash(*spread_by).cast(table.schema[member].dataType)
+    return table.join(F.broadcast(hot), F.xxhash64(member) == F.col("_value_hash"), "left").withColumns(
+        {member: F.when(is_hot, stand_in).otherwise(F.col(member)), _HOT: F.when(is_hot, F.struct(member))}
     )
 
 
-def _with_shared_prefix(rows: DataFrame, member: str, order: Sequence[str], column: str) -> DataFrame:
-    """Add how many leading dimensions a row shares with its member's previous row in that order; -1 for the first."""
-    previous = F.col(column)
-    shared = F.when(F.isnull(previous), -1)
+def _shared_prefix(order: Sequence[str], in_order: WindowSpec) -> Column:
+    """How many leading dimensions a row shares with its member's previous row in that order; -1 for the first."""
+    shared = F.when(F.row_number().over(in_order) == 1, -1)
     for length, name in enumerate(order):
-        shared = shared.when(~F.col(name).eqNullSafe(previous[name]), length)
-    lagged = rows.withColumn(column, F.lag(F.struct(*order)).over(Window.partitionBy(member).orderBy(*order)))
-    return lagged.withColumn(column, shared.otherwise(len(order)))
+        shared = shared.when(~F.col(name).eqNullSafe(F.lag(name).over(in_order)), length)
+    return shared.otherwise(len(order))
 
 
 def _sort_orders(dimensions: Sequence[str]) -> Iterator[dict[int, tuple[str, ...]]]:

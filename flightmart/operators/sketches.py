@@ -12,6 +12,10 @@ from flightmart.schemas import data_columns
 # HyperLogLog with 2^14 registers: 8 KB per sketch and a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+# A sketch of the heaviest values tracks this many for each that is asked for, up to a bound.
+TRACKED_PER_VALUE = 100
+MAX_TRACKED_VALUES = 10_000
+
 
 def distinct_sketch(column: str) -> Column:
     """Aggregate: a sketch of the distinct non-null values of any type.
@@ -54,3 +58,14 @@ def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float)
         .withColumn("total_rows", table.agg(F.count("*")).scalar())
         .where(F.col("approx_count") / F.col("total_rows") >= min_share)
     )
+
+
+def heaviest_hashes(table: DataFrame, column: str, most: int, min_rows: int) -> DataFrame:
+    """The ``_value_hash`` of the heaviest values, null included: at ``most`` so many, each on over ``min_rows`` rows.
+
+    This takes one pass. The counts are estimates, so values near either limit may differ from run to run.
+    """
+    tracked = min(most * TRACKED_PER_VALUE, MAX_TRACKED_VALUES)
+    heaviest = F.call_function("approx_top_k", F.xxhash64(column), F.lit(min(most, tracked)), F.lit(tracked))
+    counted = for_sketching(table).agg(heaviest.alias("heaviest")).select(F.inline("heaviest"))
+    return counted.where(F.col("count") > min_rows).select(F.col("item").alias("_value_hash"))

@@ -13,14 +13,16 @@ from flightmart.schemas import ROUTE, ROW_ID
 SLICERS = ("airline", "source", "destination", "status")
 
 
-def slicer_cube(facts: DataFrame) -> DataFrame:
+def slicer_cube(facts: DataFrame, raw_bookings: DataFrame | None = None) -> DataFrame:
     """Bookings, distinct passengers and revenue for every combination of the slicers.
 
     ``facts`` are booking facts with ``revenue``. ``rolled_up`` says which slicers a row leaves out: it adds 8
     for the airline, 4 for the source, 2 for the destination and 1 for the status.
+
+    If the facts are not stored, pass the raw bookings too: hot passengers are then found without joining twice.
     """
     sums = {"total_bookings": F.lit(1), "total_revenue": F.col("revenue")}
-    cube = cube_with_distinct_count(facts, SLICERS, "passenger_id", sums)
+    cube = cube_with_distinct_count(facts, SLICERS, "passenger_id", sums, [ROW_ID], raw_bookings)
     passengers = F.col("distinct_count").alias("passenger_count")
     return cube.select("rolled_up", *SLICERS, "total_bookings", passengers, "total_revenue")
 

@@ -105,7 +105,7 @@ def hub_scoped_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, passengers and revenue for every combination of airline, source, destination and status."""
-    return bookings.slicer_cube(_facts_with_revenue(spark, data_dir))
+    return bookings.slicer_cube(_facts_with_revenue(spark, data_dir), read_delivered(spark, data_dir, "bookings"))
 
 
 def passenger_activity(spark: SparkSession, data_dir: str) -> DataFrame:

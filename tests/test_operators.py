@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart.operators import cube, dedup, joins, ordering, outliers, profiling, quantiles
+from flightmart.operators import cube, dedup, joins, ordering, outliers, profiling, quantiles, sketches
 from flightmart.plans.audited.queries import route_outliers_clipped
 from flightmart.plans.dashboard.run import dashboard_tables
 from flightmart.plans.layered.gold import star_schema
@@ -183,6 +183,43 @@ def test_cube_equals_the_built_in_one(spark, dimensions):
     assert_same_rows(cube.cube_with_distinct_count(table, dimensions, "member", {"ids": F.col("id")}), built_in)
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        [(None, None, None, None)],
+        [("x", "y", None, 1.5), ("x", "y", "", None), ("x", None, "m", None), *[("x", "y", "m", -2.0)] * 2],
+    ],
+)
+def test_cube_of_null_empty_and_repeated_members(spark, rows):
+    table = spark.createDataFrame(rows, "a string, b string, member string, value double")
+    built_in = table.cube("a", "b").agg(
+        F.grouping_id(), F.count("*"), F.zeroifnull(F.sum("value")), F.count_distinct("member")
+    )
+    sums = {"rows": F.lit(1), "value": F.col("value")}
+    assert_same_rows(cube.cube_with_distinct_count(table, ["a", "b"], "member", sums), built_in)
+
+
+def test_cube_shuffles_its_members_once(spark):
+    table = spark.range(500).selectExpr("id", "id % 3 AS a", "id div 5 AS member")
+    result = cube.cube_with_distinct_count(table, ["a"], "member", {"ids": F.col("id")})
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(member#") == 1
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_cube_counts_a_hot_member_once_and_a_hot_null_never(skewed, kind):
+    table = skewed[0].selectExpr("row_id", "nullif(row_id % 7, 0) AS a", "row_id % 2 AS b", f"cast(key AS {kind}) key")
+    built_in = table.cube("a", "b").agg(F.grouping_id(), F.sum("row_id"), F.count_distinct("key"))
+    assert_same_rows(cube.cube_with_distinct_count(table, ["a", "b"], "key", {"ids": F.col("row_id")}), built_in)
+
+
+def test_a_sketch_finds_hot_and_null_keys(skewed):
+    facts = skewed[0]
+    heaviest = sketches.heaviest_hashes(facts, "key", most=8, min_rows=1000)
+    found = facts.join(heaviest, F.xxhash64("key") == F.col("_value_hash"), "left_semi")
+    assert_same_rows(found.select("key").distinct(), [(1,), (None,)])
+
+
 def test_cube_sorts_in_more_tasks_as_its_table_grows(spark):
     def sorting_tasks(rows):
         table = spark.range(rows).selectExpr("id", "id % 3 AS a", "id % 2 AS b", "id div 5 AS member")
